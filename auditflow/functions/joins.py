@@ -1,0 +1,25 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only after its row count has been measured against a bound;
+above the bound the join is left to the planner (sort-merge, or a runtime switch
+by adaptive execution). Dimension tables such as the database catalog stay far
+below the bound on any real estate, but the check keeps a surprise from sending
+an unbounded table to every executor.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast without asking the planner.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` holds at most ``max_rows`` rows, else ``df``.
+
+    The count reads only ``max_rows + 1`` rows, so a large side costs no full scan.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -7,8 +7,10 @@ reject, and how the stored tables stand against their rules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditflow.operators import capture, quality, rollup
+from auditflow.operators.ids import assign_ids
 from auditflow.sources.tables import audit_params, trace_events, trans_audit, trans_summary
 from auditflow.sources.trace_files import scan_trace_files as scan_files
 
@@ -16,7 +18,6 @@ from auditflow.sources.trace_files import scan_trace_files as scan_files
 CURRENT_BATCH_ID = 4367
 PURGE_CURRENT_BATCH_ID = 4368
 SCHEDULED_DAYS_TO_KEEP = 1
-DEFAULT_DAYS_TO_KEEP = 3
 # Statement text searched for when no term is given.
 SEARCH_TERM = "DELETE FROM"
 
@@ -76,11 +77,6 @@ def purge_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.purge_preview(trans_audit(spark, tables_dir), PURGE_CURRENT_BATCH_ID, SCHEDULED_DAYS_TO_KEEP)
 
 
-def purge_expired_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows a purge with the default retention keeps."""
-    return quality.retained_after_purge(trans_audit(spark, tables_dir), PURGE_CURRENT_BATCH_ID, DEFAULT_DAYS_TO_KEEP)
-
-
 def statement_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.statement_search(trans_audit(spark, tables_dir), SEARCH_TERM)
 
@@ -118,3 +114,10 @@ def late_trace_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_access_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = capture.loadable_events(trace_events(spark, tables_dir))
     return quality.new_access_pairs(loaded, trans_summary(spark, tables_dir), audit_params(spark, tables_dir))
+
+
+def assign_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadable rows of every pending file numbered after the largest stored ID."""
+    loaded = capture.loadable_events(trace_events(spark, tables_dir))
+    largest = trans_audit(spark, tables_dir).agg(F.max("ID").alias("largest"))
+    return assign_ids(loaded, largest)

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditflow.operators import noise, reports, rollup, usage
+from auditflow.operators import approx, graph, noise, patterns, reports, rollup, usage
 from auditflow.operators.capture import captured, complete, cut_to_audit_widths, loadable_events
 from auditflow.sources.tables import audit_params, database_catalog, trace_events, trans_audit, trans_summary
 
@@ -175,3 +175,34 @@ def login_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def loaded_trace_rows(spark: SparkSession, tables_dir: str, keep_trace_file: bool = False) -> DataFrame:
     """Rows an import of every pending file would load, cut to the audit widths."""
     return loadable_events(trace_events(spark, tables_dir), keep_trace_file=keep_trace_file)
+
+
+def approx_distinct_logins_per_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_logins_per_database(_legit(spark, tables_dir))
+
+
+def approx_hourly_hits_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_hourly_hits_quantiles(_legit(spark, tables_dir))
+
+
+def approx_heavy_hitter_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_heavy_hitter_hosts(loaded_trace_rows(spark, tables_dir))
+
+
+def shared_access_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.shared_access_groups(_legit(spark, tables_dir))
+
+
+def access_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending trace activity per login and hour, scored against the login's history."""
+    return patterns.access_anomaly_scores(
+        _legit(spark, tables_dir), loaded_trace_rows(spark, tables_dir), audit_params(spark, tables_dir)
+    )
+
+
+def login_peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.login_peer_groups(_legit(spark, tables_dir))
+
+
+def hourly_hits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.hourly_hits_forecast(_legit(spark, tables_dir))

@@ -57,10 +57,10 @@ def assign_ids(events: DataFrame, id_offset: int | DataFrame = 0, partitions: in
         (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__before"),
     ).fillna(0, subset=["__before"])
     if isinstance(id_offset, DataFrame):
-        base = id_offset.select(F.coalesce(F.col(id_offset.columns[0]).cast("long"), F.lit(0)).alias("__base"))
-        offsets = offsets.crossJoin(base)
+        base = id_offset.select(F.coalesce(F.col(id_offset.columns[0]).cast("long"), F.lit(0))).scalar()
     else:
-        offsets = offsets.withColumn("__base", F.lit(int(id_offset)).cast("long"))
+        base = F.lit(int(id_offset)).cast("long")
+    offsets = offsets.withColumn("__base", base)
     numbered = fixed.join(F.broadcast(offsets), "__part")
     ident = (F.col("__base") + F.col("__before") + F.col("__pos") + 1).cast("long")
     return numbered.select(ident.alias("ID"), *events.columns)

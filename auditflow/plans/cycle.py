@@ -35,17 +35,24 @@ def cycle_files(trace: DataFrame, hour: int) -> DataFrame:
 
 
 def run_cycle(
-    store: AuditStore, trace: DataFrame, batch_id: int, days_to_keep: int = SCHEDULED_DAYS_TO_KEEP
+    store: AuditStore,
+    trace: DataFrame,
+    batch_id: int,
+    days_to_keep: int = SCHEDULED_DAYS_TO_KEEP,
+    archive: bool = False,
 ) -> CycleCounts:
     """Import ``trace`` as ``batch_id``, summarize it, then purge.
 
     The purge keeps batch ids from ``batch_id + 1 - 24 * days_to_keep`` up, and
-    NULL batch ids.
+    NULL batch ids. With ``archive`` the imported rows are also copied to the
+    store's archive, which keeps them after the purge.
     """
     imported = added = None
     failure: BaseException | None = None
     try:
         imported = store.import_batch(trace, batch_id)
+        if archive:
+            store.archive_batch(batch_id)
         added = store.summarize_batch(batch_id)
     except Exception as exc:  # the purge below still runs, as the schedule requires
         failure = exc

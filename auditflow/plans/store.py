@@ -29,6 +29,7 @@ The design assumes one writer per store.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,8 @@ from auditflow.operators.rollup import latest_batch, merge_summary, rollup_event
 from auditflow.schemas import AUDIT, AUDIT_COLUMNS, SUMMARY, SUMMARY_COLUMNS, TRACE_COLUMNS
 
 BATCH = "TraceCollectBatchID"
+# Batch folders emptied at once by a catch-up purge.
+PURGE_PARALLELISM = 8
 
 BATCH_LOG = StructType(
     [
@@ -86,6 +89,7 @@ class AuditStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_cache: dict[int, dict] = {}
 
     # ---- paths and readers -------------------------------------------------
 
@@ -158,19 +162,37 @@ class AuditStore:
         empty_rejects.write.mode("overwrite").partitionBy(BATCH).parquet(store.path("rejects"))
         empty_delta = spark.createDataFrame([], DELTA)
         empty_delta.write.mode("overwrite").partitionBy(BATCH, "day").parquet(store.path("delta"))
+        spark.createDataFrame([], AUDIT).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("archive"))
         return store
 
     # ---- batch log ---------------------------------------------------------
 
     def _log_row(self, batch_id: int) -> dict | None:
+        if batch_id in self._log_cache:
+            return dict(self._log_cache[batch_id])
         rows = self.batch_log().where(F.col(BATCH) == F.lit(batch_id).cast("long")).collect()
         return rows[0].asDict() if rows else None
 
     def _write_log(self, batch_id: int, values: dict) -> None:
         row = {f.name: values.get(f.name) for f in BATCH_LOG.fields if f.name != BATCH}
+        self._log_cache[batch_id] = {**row, BATCH: batch_id}
         df = self.spark.createDataFrame([row], StructType([f for f in BATCH_LOG.fields if f.name != BATCH]))
         df.coalesce(1).write.mode("overwrite").parquet(self.batch_path("batch_log", batch_id))
 
+    def _write_logs(self, rows: list[dict]) -> None:
+        """Rewrite the log rows of several batches in one job."""
+        if not rows:
+            return
+        for r in rows:
+            self._log_cache[r[BATCH]] = dict(r)
+        df = self.spark.createDataFrame([{f.name: r.get(f.name) for f in BATCH_LOG.fields} for r in rows], BATCH_LOG)
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.path("batch_log"))
+        )
+
     def next_row_id_offset(self, batch_id: int) -> DataFrame:
         """Largest ID of every other logged batch (0 for an empty store), as a one-row DataFrame."""
         others = self.batch_log().where(F.col(BATCH).isNull() | (F.col(BATCH) != F.lit(batch_id).cast("long")))
@@ -226,17 +248,25 @@ class AuditStore:
     # ---- step 2: summarize -------------------------------------------------
 
     def summarize_batch(self, batch_id: int) -> int:
-        """Add batch ``batch_id``'s hourly counts to the summary; returns the hits added.
+        """Add batch ``batch_id``'s raw rows, counted hourly, to the summary; returns the hits added.
 
         The batch's counts are stored first (replacing an earlier run's), then
         each day they touch is rebuilt from the base history plus every stored
         batch's counts for that day, so a replay never counts twice.
         """
-        counts = rollup_events(latest_batch(self.audit(), batch_id)).withColumn("day", day_of("DateHour"))
-        counts.write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
+        return self.add_counts(batch_id, rollup_events(latest_batch(self.audit(), batch_id)))
+
+    def add_counts(self, batch_id: int, counts: DataFrame) -> int:
+        """Store ``counts`` (summary rows) as batch ``batch_id``'s delta and rebuild the days it touches.
+
+        Replaces an earlier delta of the same batch, so repeating it never
+        counts twice. Returns the hits of the delta.
+        """
+        self.write_counts(batch_id, counts)
         delta_b = self.deltas().where(F.col(BATCH) == F.lit(batch_id).cast("long"))
-        days = [r["day"] for r in delta_b.select("day").distinct().collect()]
-        added = delta_b.agg(F.coalesce(F.sum("Hits"), F.lit(0))).first()[0]
+        per_day = delta_b.groupBy("day").agg(F.sum("Hits").alias("hits")).collect()
+        days = [r["day"] for r in per_day]
+        added = sum(int(r["hits"] or 0) for r in per_day)
         if days:
             self._rebuild_days(days)
         row = self._log_row(batch_id) or {}
@@ -244,6 +274,22 @@ class AuditStore:
         self._write_log(batch_id, row)
         return int(added)
 
+    def write_counts(self, batch_id: int, counts: DataFrame) -> None:
+        """Store ``counts`` as batch ``batch_id``'s delta, replacing an earlier one; the summary is not rebuilt."""
+        dated = counts.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
+        dated.write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
+
+    def archive_batch(self, batch_id: int) -> None:
+        """Copy batch ``batch_id``'s raw rows to ``archive``, which purges never touch."""
+        rows = self.spark.read.schema(AUDIT).parquet(self.batch_path("audit", batch_id))
+        rows.select(*[c for c in AUDIT_COLUMNS if c != BATCH]).write.mode("overwrite").parquet(
+            self.batch_path("archive", batch_id)
+        )
+
+    def archive(self) -> DataFrame:
+        """Every archived raw row, purged batches included."""
+        return self._read("archive", AUDIT).select(*AUDIT_COLUMNS)
+
     def _rebuild_days(self, days: list[dt.date]) -> None:
         """Rewrite the summary of ``days`` as base history merged with all stored counts."""
         day_set = F.col("day").isin(days)
@@ -273,37 +319,41 @@ class AuditStore:
         not reached the summary is kept.
         """
         cutoff = retention_cutoff(current_batch_id, days_to_keep, batches_per_day)
-        b = F.col(BATCH)
-        log = self.batch_log().where(b.isNotNull() & (b < F.lit(cutoff)))
-        if spare_unsummarized:
-            log = log.where(F.col("summarized"))
-        log_rows = {r[BATCH]: r.asDict() for r in log.collect()}
-        expired = sorted(log_rows)
-        counts = (
-            self.audit().where(b.isin(expired)).groupBy(BATCH).count().collect() if expired else []
-        )
-        per_batch = {r[BATCH]: int(r["count"]) for r in counts}
-        purged = 0
+        log_rows = [r.asDict() for r in self.batch_log().collect()]
+        expired = [
+            r
+            for r in log_rows
+            if r[BATCH] is not None
+            and r[BATCH] < cutoff
+            and (r.get("rows_remaining") or 0) > 0
+            and (r.get("summarized") or not spare_unsummarized)
+        ]
         empty = self.spark.createDataFrame([], StructType([f for f in AUDIT.fields if f.name != BATCH]))
-        for batch in expired:
-            n = per_batch.get(batch, 0)
-            if n:
-                empty.write.mode("overwrite").parquet(self.batch_path("audit", batch))
+
+        def empty_batch(batch_id: int) -> None:
+            empty.write.mode("overwrite").parquet(self.batch_path("audit", batch_id))
+
+        # A catch-up purge empties many folders; they are independent small jobs.
+        with ThreadPoolExecutor(max_workers=PURGE_PARALLELISM) as pool:
+            list(pool.map(empty_batch, [r[BATCH] for r in expired]))
+        purged = 0
+        for row in expired:
+            n = int(row["rows_remaining"])
             purged += n
-            row = log_rows[batch]
-            if n or row.get("rows_remaining"):
-                row["rows_purged"] = int(row.get("rows_purged") or 0) + n
-                row["rows_remaining"] = 0
-                self._write_log(batch, row)
-        remaining = self.audit().count()
+            row["rows_purged"] = int(row.get("rows_purged") or 0) + n
+            row["rows_remaining"] = 0
+        self._write_logs(expired)
+        remaining = sum(int(r.get("rows_remaining") or 0) for r in log_rows)
         return PurgeCounts(cutoff, purged, remaining)
 
     # ---- reset -------------------------------------------------------------
 
     def reset(self) -> None:
         """Empty the raw and summary tables; batch and row numbering restart at 1."""
+        self._log_cache.clear()
         empty = self.spark.createDataFrame
         empty([], AUDIT).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("audit"))
+        empty([], AUDIT).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("archive"))
         empty([], REJECTS).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("rejects"))
         empty([], DELTA).write.mode("overwrite").partitionBy(BATCH, "day").parquet(self.path("delta"))
         empty([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(self.path("summary_base"))

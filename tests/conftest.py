@@ -7,11 +7,14 @@ environment variable ``TEST_DATA_DIR``.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -25,6 +28,7 @@ def spark():
         .appName("auditflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", os.path.join(work, "checkpoints"))
         .config("spark.sql.warehouse.dir", os.path.join(work, "warehouse"))
@@ -43,6 +47,6 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")
-    ) else os.path.join(data_root(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys, beside the sized folders."""
+    inside = os.path.join(data_root(), "odd")
+    return inside if os.path.isdir(inside) else os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")

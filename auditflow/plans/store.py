@@ -10,9 +10,10 @@ Tables live as partitioned Parquet under one root folder:
 ``delta/TraceCollectBatchID=<b>/day=<d>/``
     Each batch's hourly counts, kept so that re-running a batch replaces its
     counts instead of adding them twice.
-``summary_base/day=<d>/`` and ``summary/day=<d>/``
-    The hourly summary: the history the store was created with, and the
-    current summary, which for every day is the base plus all stored deltas.
+``summary/day=<d>/``, ``summary_base/day=<d>/`` and ``base_days``
+    The current hourly summary; for each day a batch has touched, a copy of
+    that day as it stood before any stored delta (its base) and a record that
+    the copy exists. A touched day is always its base plus all stored deltas.
 ``batch_log/TraceCollectBatchID=<b>/``
     One row per batch: rows read, loaded, rejected, purged and remaining, the
     ID and time range, and whether the batch reached the summary.
@@ -66,6 +67,7 @@ REJECTS = StructType([*[AUDIT[c] for c in AUDIT_VALUE_COLUMNS], StructField("Tra
                       StructField("reason", StringType()), StructField(BATCH, LongType())])
 DELTA = StructType([*SUMMARY.fields, StructField(BATCH, LongType()), StructField("day", DateType())])
 SUMMARY_DAYS = StructType([*SUMMARY.fields, StructField("day", DateType())])
+BASE_DAYS = StructType([StructField("day", DateType())])
 
 
 @dataclass
@@ -133,10 +135,11 @@ class AuditStore:
         audit = audit.select(*AUDIT_COLUMNS)
         audit.write.mode("overwrite").partitionBy(BATCH).parquet(store.path("audit"))
         days = summary.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
-        days.write.mode("overwrite").partitionBy("day").parquet(store.path("summary_base"))
-        store._read("summary_base", SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(
-            store.path("summary")
+        days.write.mode("overwrite").partitionBy("day").parquet(store.path("summary"))
+        spark.createDataFrame([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(
+            store.path("summary_base")
         )
+        spark.createDataFrame([], BASE_DAYS).write.mode("overwrite").parquet(store.path("base_days"))
         log = store.audit().groupBy(BATCH).agg(
             F.count(F.lit(1)).cast("long").alias("rows_loaded"),
             F.min("ID").alias("first_id"),
@@ -268,6 +271,7 @@ class AuditStore:
         days = [r["day"] for r in per_day]
         added = sum(int(r["hits"] or 0) for r in per_day)
         if days:
+            self._freeze_days(days)
             self._rebuild_days(days)
         row = self._log_row(batch_id) or {}
         row["summarized"] = True
@@ -290,6 +294,28 @@ class AuditStore:
         """Every archived raw row, purged batches included."""
         return self._read("archive", AUDIT).select(*AUDIT_COLUMNS)
 
+    def _freeze_days(self, days: list[dt.date]) -> None:
+        """Keep the summary of ``days`` as it stood before any stored counts reached it.
+
+        The first time a batch touches a day, that day's summary is copied to
+        ``summary_base`` and the day is recorded in ``base_days``; later
+        rebuilds start from the copy. Only touched days are ever copied.
+        """
+        frozen = {r["day"] for r in self.spark.read.schema(BASE_DAYS).parquet(self.path("base_days")).collect()}
+        fresh = sorted(set(days) - frozen)
+        if not fresh:
+            return
+        current = self._read("summary", SUMMARY_DAYS).where(F.col("day").isin(fresh))
+        (
+            current.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day")
+            .parquet(self.path("summary_base"))
+        )
+        self.spark.createDataFrame([(d,) for d in fresh], BASE_DAYS).coalesce(1).write.mode("append").parquet(
+            self.path("base_days")
+        )
+
     def _rebuild_days(self, days: list[dt.date]) -> None:
         """Rewrite the summary of ``days`` as base history merged with all stored counts."""
         day_set = F.col("day").isin(days)
@@ -358,6 +384,7 @@ class AuditStore:
         empty([], DELTA).write.mode("overwrite").partitionBy(BATCH, "day").parquet(self.path("delta"))
         empty([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(self.path("summary_base"))
         empty([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(self.path("summary"))
+        empty([], BASE_DAYS).write.mode("overwrite").parquet(self.path("base_days"))
         empty([], BATCH_LOG).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("batch_log"))
 
     def next_batch_id(self) -> int:

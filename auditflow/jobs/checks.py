@@ -121,3 +121,12 @@ def assign_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = capture.loadable_events(trace_events(spark, tables_dir))
     largest = trans_audit(spark, tables_dir).agg(F.max("ID").alias("largest"))
     return assign_ids(loaded, largest)
+
+
+def login_new_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    loaded = capture.loadable_events(trace_events(spark, tables_dir))
+    return quality.login_new_hosts(loaded, trans_summary(spark, tables_dir), audit_params(spark, tables_dir))
+
+
+def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.collection_gaps(trans_summary(spark, tables_dir))

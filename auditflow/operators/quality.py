@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_group
-from auditflow.functions.names import fold, hour_bucket, summary_login, ts_literal
+from auditflow.functions.names import day_of, fold, hour_bucket, summary_login, ts_literal
 from auditflow.functions.params import COUNT_PARAMETERS, DOCUMENTED_PARAMETERS
 from auditflow.operators.capture import HOST_TOO_LONG, cycle_hour, load_reason
 from auditflow.operators.noise import ADMIN_DATABASES, exclude_databases, exclude_noise_hosts
@@ -256,3 +256,53 @@ def new_access_pairs(loaded: DataFrame, summary: DataFrame, params: DataFrame) -
     )
     return fresh.select("LoginName", "DatabaseName", "first_seen", "events", "hosts")
 
+
+
+def login_new_hosts(loaded: DataFrame, summary: DataFrame, params: DataFrame) -> DataFrame:
+    """Logins of loaded trace rows seen from a host the summary never saw them use.
+
+    Noise hosts and admin databases are left out and logins take summary form,
+    as for new database pairs. A login new to the summary altogether is listed
+    with each of its hosts.
+    """
+    rows = exclude_databases(exclude_noise_hosts(loaded, params), ADMIN_DATABASES).withColumn(
+        "LoginName", summary_login("LoginName")
+    )
+    seen = (
+        summary.select("LoginName", "HostName")
+        .distinct()
+        .select(fold("LoginName").alias("lk"), fold("HostName").alias("hk"))
+        .distinct()
+    )
+    pairs = fold_group(
+        rows,
+        ["LoginName", "HostName"],
+        carry=["DatabaseName"],
+        pre=[F.min("StartTime").alias("f"), F.count(F.lit(1)).alias("n")],
+        post=[
+            F.min("f").alias("first_seen"),
+            F.sum("n").cast("long").alias("events"),
+            F.count_distinct(fold("DatabaseName")).cast("long").alias("databases"),
+        ],
+    )
+    fresh = pairs.join(
+        seen, (fold(pairs["LoginName"]) == seen["lk"]) & (fold(pairs["HostName"]) == seen["hk"]), "left_anti"
+    )
+    return fresh.select("LoginName", "HostName", "first_seen", "events", "databases")
+
+
+def collection_gaps(summary: DataFrame) -> DataFrame:
+    """Hours between the first and last summary hour that hold no summary row at all.
+
+    A gap marks a collection cycle that loaded nothing, for example while the
+    trace was stopped. The hour grid is bounded by the time span, not by the
+    data volume; the anti join against the distinct hours is a shuffle of
+    hours only.
+    """
+    hours = summary.select("DateHour").distinct()
+    span = summary.agg(F.min("DateHour").alias("lo"), F.max("DateHour").alias("hi"))
+    grid = span.select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("DateHour")
+    )
+    missing = grid.join(hours, "DateHour", "left_anti")
+    return missing.select("DateHour", day_of("DateHour").alias("day"), F.hour("DateHour").cast("int").alias("hour"))

@@ -39,3 +39,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run's intermediate tables."""
     root = checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def rebalance(df: DataFrame, *columns: str) -> DataFrame:
+    """Cluster ``df`` by the partition ``columns`` of a coming partitioned write.
+
+    Without it every task writes one file per partition value it holds, so a
+    table partitioned by day gets tasks x days small files. The ``REBALANCE``
+    hint shuffles rows by the columns, and adaptive execution then splits a
+    partition that holds a hot value (a busy day) and merges small ones, so
+    files come out of a sensible size either way.
+    """
+    return df.hint("rebalance", *columns)

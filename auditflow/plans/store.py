@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from auditflow.functions.names import day_of
+from auditflow.functions.session import rebalance
 from auditflow.operators.capture import AUDIT_VALUE_COLUMNS, HOST_TOO_LONG, classify_trace, cut_to_audit_widths
 from auditflow.operators.ids import assign_ids
 from auditflow.operators.quality import BATCHES_PER_DAY, retention_cutoff
@@ -133,9 +134,9 @@ class AuditStore:
         """
         store = cls(spark, root)
         audit = audit.select(*AUDIT_COLUMNS)
-        audit.write.mode("overwrite").partitionBy(BATCH).parquet(store.path("audit"))
+        rebalance(audit, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("audit"))
         days = summary.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
-        days.write.mode("overwrite").partitionBy("day").parquet(store.path("summary"))
+        rebalance(days, "day").write.mode("overwrite").partitionBy("day").parquet(store.path("summary"))
         spark.createDataFrame([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(
             store.path("summary_base")
         )
@@ -160,7 +161,7 @@ class AuditStore:
             F.lit(True).alias("summarized"),
             BATCH,
         )
-        log.write.mode("overwrite").partitionBy(BATCH).parquet(store.path("batch_log"))
+        rebalance(log, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("batch_log"))
         empty_rejects = spark.createDataFrame([], REJECTS)
         empty_rejects.write.mode("overwrite").partitionBy(BATCH).parquet(store.path("rejects"))
         empty_delta = spark.createDataFrame([], DELTA)
@@ -281,7 +282,7 @@ class AuditStore:
     def write_counts(self, batch_id: int, counts: DataFrame) -> None:
         """Store ``counts`` as batch ``batch_id``'s delta, replacing an earlier one; the summary is not rebuilt."""
         dated = counts.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
-        dated.write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
+        rebalance(dated, "day").write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
 
     def archive_batch(self, batch_id: int) -> None:
         """Copy batch ``batch_id``'s raw rows to ``archive``, which purges never touch."""
@@ -307,7 +308,8 @@ class AuditStore:
             return
         current = self._read("summary", SUMMARY_DAYS).where(F.col("day").isin(fresh))
         (
-            current.write.mode("overwrite")
+            rebalance(current, "day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path("summary_base"))
@@ -323,7 +325,8 @@ class AuditStore:
         stored = self.deltas().where(day_set).select(*SUMMARY_COLUMNS)
         merged = merge_summary(base, stored).withColumn("day", day_of("DateHour"))
         (
-            merged.write.mode("overwrite")
+            rebalance(merged, "day")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
             .parquet(self.path("summary"))
@@ -345,21 +348,19 @@ class AuditStore:
         not reached the summary is kept.
         """
         cutoff = retention_cutoff(current_batch_id, days_to_keep, batches_per_day)
-        log_rows = [r.asDict() for r in self.batch_log().collect()]
-        expired = [
-            r
-            for r in log_rows
-            if r[BATCH] is not None
-            and r[BATCH] < cutoff
-            and (r.get("rows_remaining") or 0) > 0
-            and (r.get("summarized") or not spare_unsummarized)
-        ]
+        b = F.col(BATCH)
+        log = self.batch_log()
+        due = log.where(b.isNotNull() & (b < F.lit(cutoff)) & (F.coalesce("rows_remaining", F.lit(0)) > 0))
+        if spare_unsummarized:
+            due = due.where(F.coalesce("summarized", F.lit(False)))
+        expired = [r.asDict() for r in due.collect()]
         empty = self.spark.createDataFrame([], StructType([f for f in AUDIT.fields if f.name != BATCH]))
 
         def empty_batch(batch_id: int) -> None:
             empty.write.mode("overwrite").parquet(self.batch_path("audit", batch_id))
 
-        # A catch-up purge empties many folders; they are independent small jobs.
+        # Normally one batch expires per cycle; a catch-up purge empties many
+        # folders, which are independent small jobs.
         with ThreadPoolExecutor(max_workers=PURGE_PARALLELISM) as pool:
             list(pool.map(empty_batch, [r[BATCH] for r in expired]))
         purged = 0
@@ -369,8 +370,8 @@ class AuditStore:
             row["rows_purged"] = int(row.get("rows_purged") or 0) + n
             row["rows_remaining"] = 0
         self._write_logs(expired)
-        remaining = sum(int(r.get("rows_remaining") or 0) for r in log_rows)
-        return PurgeCounts(cutoff, purged, remaining)
+        remaining = self.batch_log().agg(F.coalesce(F.sum("rows_remaining"), F.lit(0))).first()[0]
+        return PurgeCounts(cutoff, purged, int(remaining))
 
     # ---- reset -------------------------------------------------------------
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.functions.grouping import fold_group
 from auditflow.functions.names import day_of, fold, summary_login
-from auditflow.functions.session import reliable_checkpoint
+from auditflow.functions.session import rebalance, reliable_checkpoint
 from auditflow.operators.capture import TRACE_COLUMNS, loadable_events, quarantine
 from auditflow.operators.noise import ADMIN_DATABASES, exclude_databases, exclude_noise_hosts
 from auditflow.operators.rollup import live_hourly_calls, rollup_events
@@ -120,7 +120,9 @@ class EpochCounts:
 
     def add(self, epoch: int, counts: DataFrame) -> None:
         dated = counts.withColumn("day", day_of(self.time_col))
-        dated.write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/epochs/epoch={int(epoch)}")
+        rebalance(dated, "day").write.mode("overwrite").partitionBy("day").parquet(
+            f"{self.root}/epochs/epoch={int(epoch)}"
+        )
         days = [r["day"] for r in dated.select("day").distinct().collect()]
         if not days:
             return
@@ -133,7 +135,7 @@ class EpochCounts:
             post=[F.sum("__m").cast("long").alias(self.measure)],
         ).withColumn("day", day_of(self.time_col))
         (
-            merged.select(self.time_col, *self.names, self.measure, "day")
+            rebalance(merged.select(self.time_col, *self.names, self.measure, "day"), "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")

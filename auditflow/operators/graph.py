@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from auditflow.functions.names import fold
 from auditflow.functions.session import reliable_checkpoint
 
-# Upper bound on propagation rounds; access graphs have a small diameter, so the
-# loop normally stops after a few rounds.
+# Rounds after which an unsettled propagation is reported as an error rather
+# than returned; access graphs have a small diameter and settle in a few rounds.
 MAX_ROUNDS = 1000
 
 
@@ -56,6 +56,8 @@ def connected_databases(dbs: DataFrame, edges: DataFrame, max_rounds: int = MAX_
         labels = updated.select("db", "label")
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"access groups did not settle within {max_rounds} rounds")
     login_labels = edges.join(labels, "db").groupBy("login").agg(F.min("label").alias("label"))
     return labels, login_labels
 

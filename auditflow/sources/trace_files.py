@@ -18,5 +18,10 @@ def scan_trace_files(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """All rows of all trace files under ``path`` with the ten trace columns."""
     reader = spark.read.schema(TRACE_EVENTS).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Trailing spaces are part of a name's spelling, so they are never trimmed.
+        reader = (
+            reader.option("header", "true")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+        )
     return reader.load(path).select(*TRACE_EVENTS.fieldNames())

@@ -101,74 +101,92 @@ def legit_hourly_activity_from_trace(spark: SparkSession, tables_dir: str) -> Da
 
 
 def daily_database_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Noise-free hits per database and calendar day over the whole history."""
     return usage.daily_database_hits(_legit(spark, tables_dir))
 
 
 def database_last_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last active hour, total hits and active hours of every catalog database, any host."""
     return usage.database_last_activity(database_catalog(spark, tables_dir), trans_summary(spark, tables_dir))
 
 
 def databases_idle_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-system databases with no summary row since the cutoff, with their last active hour."""
     return usage.databases_idle_since(database_catalog(spark, tables_dir), trans_summary(spark, tables_dir), IDLE_CUTOFF)
 
 
 def login_database_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which login used which database: first and last hour, hits, active hours and hosts, noise removed."""
     return usage.login_database_access(_legit(spark, tables_dir))
 
 
 def week_over_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly noise-free hits per database and the change from the week before."""
     return usage.week_over_week_change(_legit(spark, tables_dir))
 
 
 def hourly_active_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estate-wide activity per hour: distinct databases and logins and total hits."""
     return usage.hourly_active_databases(_legit(spark, tables_dir))
 
 
 def off_hours_access(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Access outside business hours (07:00-19:00, Monday-Friday) per login and database."""
     return usage.off_hours_access(_legit(spark, tables_dir))
 
 
 def login_activity_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive active hours per login: start, end, length and hits."""
     return usage.login_activity_sessions(_legit(spark, tables_dir))
 
 
 def top_databases_by_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten databases with most noise-free hits, ranked."""
     return usage.top_databases_by_hits(_legit(spark, tables_dir))
 
 
 def top_logins_per_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per database, the logins ranked three or better by hits, ties included."""
     return usage.top_logins_per_database(_legit(spark, tables_dir))
 
 
 def monitoring_noise_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per database, the share of recorded hits sent by the monitoring server and the local instance."""
     return usage.monitoring_noise_share(trans_summary(spark, tables_dir), audit_params(spark, tables_dir))
 
 
 def usage_profile_hour_of_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Noise-free hits per database, weekday and hour of day: the weekly usage profile."""
     return usage.usage_profile_hour_of_week(_legit(spark, tables_dir))
 
 
 def daily_distinct_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct logins and hits per database and day, noise removed."""
     return usage.daily_distinct_logins(_legit(spark, tables_dir))
 
 
 def stale_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins whose last noise-free activity lies before the cutoff, candidates for review."""
     return usage.stale_logins(_legit(spark, tables_dir), STALE_CUTOFF)
 
 
 def host_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client host: databases and logins touched, hits and time range."""
     return usage.host_fanout(_legit(spark, tables_dir))
 
 
 def rolling_24h_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per database and active hour: that hour's hits and the trailing 24 hours' hits."""
     return usage.rolling_24h_hits(_legit(spark, tables_dir))
 
 
 def application_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per client application and day: hits, distinct logins and distinct databases."""
     return usage.application_daily_hits(_legit(spark, tables_dir))
 
 
 def login_daily_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per login and day: hits, distinct databases and distinct hosts."""
     return usage.login_daily_hits(_legit(spark, tables_dir))
 
 
@@ -178,18 +196,22 @@ def loaded_trace_rows(spark: SparkSession, tables_dir: str, keep_trace_file: boo
 
 
 def approx_distinct_logins_per_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct logins per database and day (HLL sketches), for dashboards."""
     return approx.approx_distinct_logins_per_database(_legit(spark, tables_dir))
 
 
 def approx_hourly_hits_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of each database's hourly load, for capacity and alert thresholds."""
     return approx.approx_hourly_hits_quantiles(_legit(spark, tables_dir))
 
 
 def approx_heavy_hitter_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hosts sending at least 1% of the events an import would load."""
     return approx.approx_heavy_hitter_hosts(loaded_trace_rows(spark, tables_dir))
 
 
 def shared_access_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of databases linked through shared logins (connected components)."""
     return graph.shared_access_groups(_legit(spark, tables_dir))
 
 
@@ -201,8 +223,10 @@ def access_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def login_peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins clustered by when, where and from which hosts they work; distance marks outliers."""
     return patterns.login_peer_groups(_legit(spark, tables_dir))
 
 
 def hourly_hits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next day's hourly hits per database from recent and same-weekday history."""
     return patterns.hourly_hits_forecast(_legit(spark, tables_dir))

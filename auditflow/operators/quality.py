@@ -46,29 +46,28 @@ def check_summary_constraints(summary: DataFrame) -> DataFrame:
     return counted.select(*SUMMARY_COLUMNS, F.explode(reasons).alias("reason"))
 
 
-def _variants(df: DataFrame, table: str, column: str) -> DataFrame:
-    per_spelling = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+def _variants(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """Spelling groups of every name column of one table, from a single scan."""
+    cells = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in columns])).alias("cell")
+    ).select("cell.column_name", "cell.v")
+    per_spelling = cells.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
     return (
-        per_spelling.groupBy(fold(column).alias("folded"))
-        .agg(F.sort_array(F.collect_list(column)).alias("spellings"), F.sum("n").cast("long").alias("rows"))
+        per_spelling.groupBy("column_name", fold("v").alias("folded"))
+        .agg(F.sort_array(F.collect_list("v")).alias("spellings"), F.sum("n").cast("long").alias("rows"))
         .where(F.size("spellings") >= 2)
-        .select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            "folded",
-            "spellings",
-            "rows",
-        )
+        .select(F.lit(table).alias("table_name"), "column_name", "folded", "spellings", "rows")
     )
 
 
 def name_spelling_variants(tables: dict[str, DataFrame], columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
     """Names stored in two or more spellings that compare equal, per table and column.
 
-    Distinct spellings are found by a map-side-combined count per exact value;
-    only then are the few spellings of one folded name collected into a list.
+    Each table is scanned once, its name columns unpivoted into cells. Distinct
+    spellings come from a map-side-combined count per exact value; only then
+    are the few spellings of one folded name collected into a sorted list.
     """
-    parts = [_variants(df, table, c) for table, df in tables.items() for c in columns]
+    parts = [_variants(df, table, columns) for table, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

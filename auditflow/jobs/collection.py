@@ -1,9 +1,10 @@
 """Collection jobs: import, summarize, purge and reset, run on a store.
 
-Each job creates a store in a fresh folder under the session's checkpoint
-folder, holding the given raw audit rows and summary as its history, runs the
-step and returns the resulting table. ``AuditStore`` and ``run_cycle`` run the
-same steps against a long-lived store.
+Each job opens a store in a fresh folder under the session's checkpoint
+folder over the given raw audit table and summary, which it reads in place as
+its history (nothing is copied), runs the step and returns the resulting
+table. ``AuditStore`` and ``run_cycle`` run the same steps against a
+long-lived store.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ DEFAULT_DAYS_TO_KEEP = 3
 
 
 def open_store(spark: SparkSession, tables_dir: str, name: str) -> AuditStore:
-    """A new store holding the stored raw rows and summary of ``tables_dir``."""
+    """A new store over the raw rows and summary of ``tables_dir``, read in place."""
     return AuditStore.create(
         spark, scratch_dir(spark, name), trans_audit(spark, tables_dir), trans_summary(spark, tables_dir)
     )

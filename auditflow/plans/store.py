@@ -1,30 +1,37 @@
 """The audit's stored tables and the steps of the hourly collection cycle.
 
-Tables live as partitioned Parquet under one root folder:
+A store has two layers. Its *history* is the raw audit table and the hourly
+summary it was opened over; they are read in place and never copied or
+changed. Everything the store does itself lives as partitioned Parquet under
+its root folder:
 
 ``audit/TraceCollectBatchID=<b>/``
-    Raw accepted events, one folder per import batch (NULL batch ids in Spark's
-    default partition). Selecting a batch prunes every other batch's files.
+    Raw events of the batches the store imported, one folder per batch.
+    Selecting a batch prunes every other batch's files.
 ``rejects/TraceCollectBatchID=<b>/``
     Rows an import refused, with the reason.
+``archive/TraceCollectBatchID=<b>/``
+    On request, a copy of an imported batch that purges never touch.
 ``delta/TraceCollectBatchID=<b>/day=<d>/``
     Each batch's hourly counts, kept so that re-running a batch replaces its
     counts instead of adding them twice.
-``summary/day=<d>/``, ``summary_base/day=<d>/`` and ``base_days``
-    The current hourly summary; for each day a batch has touched, a copy of
-    that day as it stood before any stored delta (its base) and a record that
-    the copy exists. A touched day is always its base plus all stored deltas.
+``summary/day=<d>/``
+    Every day some batch's counts reached: the history's summary of that day
+    merged with all stored counts of the day. Other days are read from the
+    history as they are.
 ``batch_log/TraceCollectBatchID=<b>/``
     One row per batch: rows read, loaded, rejected, purged and remaining, the
-    ID and time range, and whether the batch reached the summary.
-
-Every write replaces exactly what it owns: a batch's folder is written with a
-static overwrite of that folder, and summary days with a dynamic partition
-overwrite, so any step can be repeated after a crash and leaves the same
-tables. A purge empties expired batch folders the same way. Row identities
-continue from the largest ID in the batch log, which purges never shrink.
-
-The design assumes one writer per store.
+    ID and time range, whether the batch reached the summary, and whether its
+    rows are still read from the history. A purge of a history batch only
+    records that its rows are gone.
+``state``
+    One row; set when the store was reset, after which the history is hidden.
+
+Every write replaces exactly what it owns (a batch's folder with a static
+overwrite, summary days with a dynamic partition overwrite), so any step can
+be repeated after a crash and leaves the same tables. Row identities continue
+from the largest ID in the batch log, which purges never shrink. The design
+assumes one writer per store.
 """
 
 from __future__ import annotations
@@ -61,6 +68,7 @@ BATCH_LOG = StructType(
         StructField("first_start", AUDIT["StartTime"].dataType),
         StructField("last_start", AUDIT["StartTime"].dataType),
         StructField("summarized", BooleanType()),
+        StructField("in_history", BooleanType()),
         StructField(BATCH, LongType()),
     ]
 )
@@ -68,7 +76,8 @@ REJECTS = StructType([*[AUDIT[c] for c in AUDIT_VALUE_COLUMNS], StructField("Tra
                       StructField("reason", StringType()), StructField(BATCH, LongType())])
 DELTA = StructType([*SUMMARY.fields, StructField(BATCH, LongType()), StructField("day", DateType())])
 SUMMARY_DAYS = StructType([*SUMMARY.fields, StructField("day", DateType())])
-BASE_DAYS = StructType([StructField("day", DateType())])
+STATE = StructType([StructField("history_hidden", BooleanType())])
+_ROW_COLUMNS = [c for c in AUDIT_COLUMNS if c != BATCH]
 
 
 @dataclass
@@ -87,11 +96,19 @@ class PurgeCounts:
 
 
 class AuditStore:
-    """The stored audit tables under ``root``."""
+    """The audit tables: a read-only history plus the store's own folder under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        history_audit: DataFrame | None = None,
+        history_summary: DataFrame | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.history_audit = history_audit.select(*AUDIT_COLUMNS) if history_audit is not None else None
+        self.history_summary = history_summary.select(*SUMMARY_COLUMNS) if history_summary is not None else None
         self._log_cache: dict[int, dict] = {}
 
     # ---- paths and readers -------------------------------------------------
@@ -106,9 +123,27 @@ class AuditStore:
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
 
+    def _history_hidden(self) -> bool:
+        rows = self.spark.read.schema(STATE).parquet(self.path("state")).collect()
+        return bool(rows and rows[0]["history_hidden"])
+
+    def _history_batches(self) -> tuple[list[int], bool]:
+        """Batch ids whose rows are still read from the history, and whether NULL-batch rows are."""
+        rows = self.batch_log().where(F.col("in_history")).select(BATCH).collect()
+        ids = [r[BATCH] for r in rows]
+        return [b for b in ids if b is not None], None in ids
+
     def audit(self) -> DataFrame:
-        """Retained raw rows, all batches."""
-        return self._read("audit", AUDIT).select(*AUDIT_COLUMNS)
+        """Retained raw rows, all batches: the history's remaining batches and the store's own."""
+        own = self._read("audit", AUDIT).select(*AUDIT_COLUMNS)
+        if self.history_audit is None or self._history_hidden():
+            return own
+        ids, nulls = self._history_batches()
+        b = F.col(BATCH)
+        keep = b.isin(ids) if ids else F.lit(False)
+        if nulls:
+            keep = keep | b.isNull()
+        return self.history_audit.where(keep).unionByName(own)
 
     def rejects(self) -> DataFrame:
         return self._read("rejects", REJECTS)
@@ -116,57 +151,77 @@ class AuditStore:
     def deltas(self) -> DataFrame:
         return self._read("delta", DELTA)
 
+    def _own_summary_days(self) -> list[dt.date]:
+        return [r["day"] for r in self._read("summary", SUMMARY_DAYS).select("day").distinct().collect()]
+
     def summary(self) -> DataFrame:
-        """The current hourly summary."""
-        return self._read("summary", SUMMARY_DAYS).select(*SUMMARY_COLUMNS)
+        """The current hourly summary: rebuilt days from the store, every other day from the history."""
+        own = self._read("summary", SUMMARY_DAYS).select(*SUMMARY_COLUMNS)
+        if self.history_summary is None or self._history_hidden():
+            return own
+        rebuilt = self._own_summary_days()
+        history = self.history_summary
+        if rebuilt:
+            history = history.where(~day_of("DateHour").isin(rebuilt))
+        return history.unionByName(own)
 
     def batch_log(self) -> DataFrame:
         return self._read("batch_log", BATCH_LOG)
 
+    def archive(self) -> DataFrame:
+        """Every archived raw row, purged batches included."""
+        return self._read("archive", AUDIT).select(*AUDIT_COLUMNS)
+
     # ---- creation ----------------------------------------------------------
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str, audit: DataFrame, summary: DataFrame) -> "AuditStore":
-        """A store holding ``audit`` and ``summary`` as its history.
-
-        Existing raw batches are logged as already summarized, so the retention
-        purge may remove them.
+    def create(
+        cls,
+        spark: SparkSession,
+        root: str,
+        history_audit: DataFrame | None = None,
+        history_summary: DataFrame | None = None,
+    ) -> "AuditStore":
+        """A new store under ``root`` over the given history, which is read in place.
+
+        The history's batches are logged (one aggregate over its batch id, ID
+        and start time) as already summarized, so the retention purge may
+        retire them.
         """
-        store = cls(spark, root)
-        audit = audit.select(*AUDIT_COLUMNS)
-        rebalance(audit, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("audit"))
-        days = summary.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
-        rebalance(days, "day").write.mode("overwrite").partitionBy("day").parquet(store.path("summary"))
-        spark.createDataFrame([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(
-            store.path("summary_base")
-        )
-        spark.createDataFrame([], BASE_DAYS).write.mode("overwrite").parquet(store.path("base_days"))
-        log = store.audit().groupBy(BATCH).agg(
-            F.count(F.lit(1)).cast("long").alias("rows_loaded"),
-            F.min("ID").alias("first_id"),
-            F.max("ID").alias("last_id"),
-            F.min("StartTime").alias("first_start"),
-            F.max("StartTime").alias("last_start"),
-        )
-        log = log.select(
-            F.col("rows_loaded").alias("rows_read"),
-            "rows_loaded",
-            F.lit(0).cast("long").alias("rows_rejected"),
-            F.lit(0).cast("long").alias("rows_purged"),
-            F.col("rows_loaded").alias("rows_remaining"),
-            "first_id",
-            "last_id",
-            "first_start",
-            "last_start",
-            F.lit(True).alias("summarized"),
-            BATCH,
-        )
+        store = cls(spark, root, history_audit, history_summary)
+        empty = spark.createDataFrame
+        for table, schema, parts in [
+            ("audit", AUDIT, [BATCH]),
+            ("rejects", REJECTS, [BATCH]),
+            ("archive", AUDIT, [BATCH]),
+            ("delta", DELTA, [BATCH, "day"]),
+            ("summary", SUMMARY_DAYS, ["day"]),
+        ]:
+            empty([], schema).write.mode("overwrite").partitionBy(*parts).parquet(store.path(table))
+        empty([(False,)], STATE).coalesce(1).write.mode("overwrite").parquet(store.path("state"))
+        log = empty([], BATCH_LOG)
+        if store.history_audit is not None:
+            log = store.history_audit.groupBy(BATCH).agg(
+                F.count(F.lit(1)).cast("long").alias("rows_loaded"),
+                F.min("ID").alias("first_id"),
+                F.max("ID").alias("last_id"),
+                F.min("StartTime").alias("first_start"),
+                F.max("StartTime").alias("last_start"),
+            ).select(
+                F.col("rows_loaded").alias("rows_read"),
+                "rows_loaded",
+                F.lit(0).cast("long").alias("rows_rejected"),
+                F.lit(0).cast("long").alias("rows_purged"),
+                F.col("rows_loaded").alias("rows_remaining"),
+                "first_id",
+                "last_id",
+                "first_start",
+                "last_start",
+                F.lit(True).alias("summarized"),
+                F.lit(True).alias("in_history"),
+                BATCH,
+            )
         rebalance(log, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("batch_log"))
-        empty_rejects = spark.createDataFrame([], REJECTS)
-        empty_rejects.write.mode("overwrite").partitionBy(BATCH).parquet(store.path("rejects"))
-        empty_delta = spark.createDataFrame([], DELTA)
-        empty_delta.write.mode("overwrite").partitionBy(BATCH, "day").parquet(store.path("delta"))
-        spark.createDataFrame([], AUDIT).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("archive"))
         return store
 
     # ---- batch log ---------------------------------------------------------
@@ -178,20 +233,18 @@ class AuditStore:
         return rows[0].asDict() if rows else None
 
     def _write_log(self, batch_id: int, values: dict) -> None:
-        row = {f.name: values.get(f.name) for f in BATCH_LOG.fields if f.name != BATCH}
-        self._log_cache[batch_id] = {**row, BATCH: batch_id}
-        df = self.spark.createDataFrame([row], StructType([f for f in BATCH_LOG.fields if f.name != BATCH]))
-        df.coalesce(1).write.mode("overwrite").parquet(self.batch_path("batch_log", batch_id))
+        self._write_logs([{**values, BATCH: batch_id}])
 
     def _write_logs(self, rows: list[dict]) -> None:
-        """Rewrite the log rows of several batches in one job."""
+        """Rewrite the log rows of one or more batches in one job."""
         if not rows:
             return
-        for r in rows:
+        clean = [{f.name: r.get(f.name) for f in BATCH_LOG.fields} for r in rows]
+        for r in clean:
             self._log_cache[r[BATCH]] = dict(r)
-        df = self.spark.createDataFrame([{f.name: r.get(f.name) for f in BATCH_LOG.fields} for r in rows], BATCH_LOG)
         (
-            df.write.mode("overwrite")
+            self.spark.createDataFrame(clean, BATCH_LOG)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
             .parquet(self.path("batch_log"))
@@ -206,22 +259,29 @@ class AuditStore:
         row = self._log_row(batch_id)
         return bool(row and row.get("summarized"))
 
+    def next_batch_id(self) -> int:
+        """One above the largest logged batch id; 1 for an empty store."""
+        top = self.batch_log().agg(F.max(BATCH)).first()[0]
+        return 1 if top is None else int(top) + 1
+
+    def next_row_id(self) -> int:
+        top = self.batch_log().agg(F.max("last_id")).first()[0]
+        return 1 if top is None else int(top) + 1
+
     # ---- step 1: import ----------------------------------------------------
 
     def import_batch(self, trace: DataFrame, batch_id: int) -> ImportCounts:
         """Load ``trace`` as batch ``batch_id``: accepted rows to ``audit``, refused ones to ``rejects``.
 
         Rows are classified once; accepted rows are cut to the audit widths and
-        numbered in start-time order after the largest stored ID. Re-running a
+        numbered in start-time order after the largest logged ID. Re-running a
         batch replaces its rows. NULL logins and applications stay NULL.
         """
         classified = cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS)))
         accepted = classified.where(F.col("reason").isNull()).select(*AUDIT_VALUE_COLUMNS)
         refused = classified.where(F.col("reason") == HOST_TOO_LONG).select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason")
         numbered = assign_ids(accepted, self.next_row_id_offset(batch_id))
-        numbered.select(*[c for c in AUDIT_COLUMNS if c != BATCH]).write.mode("overwrite").parquet(
-            self.batch_path("audit", batch_id)
-        )
+        numbered.select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("audit", batch_id))
         refused.write.mode("overwrite").parquet(self.batch_path("rejects", batch_id))
         stored = self.spark.read.schema(AUDIT).parquet(self.batch_path("audit", batch_id))
         stats = stored.agg(
@@ -245,17 +305,23 @@ class AuditStore:
                 "rows_purged": 0,
                 "rows_remaining": result.rows_loaded,
                 "summarized": False,
+                "in_history": False,
             },
         )
         return result
 
+    def archive_batch(self, batch_id: int) -> None:
+        """Copy batch ``batch_id``'s imported rows to ``archive``, which purges never touch."""
+        rows = self.spark.read.schema(AUDIT).parquet(self.batch_path("audit", batch_id))
+        rows.select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))
+
     # ---- step 2: summarize -------------------------------------------------
 
     def summarize_batch(self, batch_id: int) -> int:
         """Add batch ``batch_id``'s raw rows, counted hourly, to the summary; returns the hits added.
 
         The batch's counts are stored first (replacing an earlier run's), then
-        each day they touch is rebuilt from the base history plus every stored
+        each day they touch is rebuilt from the history plus every stored
         batch's counts for that day, so a replay never counts twice.
         """
         return self.add_counts(batch_id, rollup_events(latest_batch(self.audit(), batch_id)))
@@ -272,9 +338,8 @@ class AuditStore:
         days = [r["day"] for r in per_day]
         added = sum(int(r["hits"] or 0) for r in per_day)
         if days:
-            self._freeze_days(days)
             self._rebuild_days(days)
-        row = self._log_row(batch_id) or {}
+        row = self._log_row(batch_id) or {"in_history": False}
         row["summarized"] = True
         self._write_log(batch_id, row)
         return int(added)
@@ -284,45 +349,13 @@ class AuditStore:
         dated = counts.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
         rebalance(dated, "day").write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
 
-    def archive_batch(self, batch_id: int) -> None:
-        """Copy batch ``batch_id``'s raw rows to ``archive``, which purges never touch."""
-        rows = self.spark.read.schema(AUDIT).parquet(self.batch_path("audit", batch_id))
-        rows.select(*[c for c in AUDIT_COLUMNS if c != BATCH]).write.mode("overwrite").parquet(
-            self.batch_path("archive", batch_id)
-        )
-
-    def archive(self) -> DataFrame:
-        """Every archived raw row, purged batches included."""
-        return self._read("archive", AUDIT).select(*AUDIT_COLUMNS)
-
-    def _freeze_days(self, days: list[dt.date]) -> None:
-        """Keep the summary of ``days`` as it stood before any stored counts reached it.
-
-        The first time a batch touches a day, that day's summary is copied to
-        ``summary_base`` and the day is recorded in ``base_days``; later
-        rebuilds start from the copy. Only touched days are ever copied.
-        """
-        frozen = {r["day"] for r in self.spark.read.schema(BASE_DAYS).parquet(self.path("base_days")).collect()}
-        fresh = sorted(set(days) - frozen)
-        if not fresh:
-            return
-        current = self._read("summary", SUMMARY_DAYS).where(F.col("day").isin(fresh))
-        (
-            rebalance(current, "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.path("summary_base"))
-        )
-        self.spark.createDataFrame([(d,) for d in fresh], BASE_DAYS).coalesce(1).write.mode("append").parquet(
-            self.path("base_days")
-        )
-
     def _rebuild_days(self, days: list[dt.date]) -> None:
-        """Rewrite the summary of ``days`` as base history merged with all stored counts."""
-        day_set = F.col("day").isin(days)
-        base = self._read("summary_base", SUMMARY_DAYS).where(day_set).select(*SUMMARY_COLUMNS)
-        stored = self.deltas().where(day_set).select(*SUMMARY_COLUMNS)
+        """Rewrite the summary of ``days`` as the history's rows merged with all stored counts."""
+        stored = self.deltas().where(F.col("day").isin(days)).select(*SUMMARY_COLUMNS)
+        if self.history_summary is not None and not self._history_hidden():
+            base = self.history_summary.where(day_of("DateHour").isin(days))
+        else:
+            base = self.spark.createDataFrame([], SUMMARY)
         merged = merge_summary(base, stored).withColumn("day", day_of("DateHour"))
         (
             rebalance(merged, "day")
@@ -341,16 +374,18 @@ class AuditStore:
         batches_per_day: int = BATCHES_PER_DAY,
         spare_unsummarized: bool = True,
     ) -> PurgeCounts:
-        """Empty the raw batches below ``current - batches_per_day * days_to_keep``.
+        """Remove the raw batches below ``current - batches_per_day * days_to_keep``.
 
         Age is counted in batch ids only; NULL batch ids and the summary are
         never touched. With ``spare_unsummarized`` a batch whose counts have
-        not reached the summary is kept.
+        not reached the summary is kept. An imported batch's folder is emptied;
+        a history batch is marked as gone in the log, so it is no longer read.
         """
         cutoff = retention_cutoff(current_batch_id, days_to_keep, batches_per_day)
         b = F.col(BATCH)
-        log = self.batch_log()
-        due = log.where(b.isNotNull() & (b < F.lit(cutoff)) & (F.coalesce("rows_remaining", F.lit(0)) > 0))
+        due = self.batch_log().where(
+            b.isNotNull() & (b < F.lit(cutoff)) & (F.coalesce("rows_remaining", F.lit(0)) > 0)
+        )
         if spare_unsummarized:
             due = due.where(F.coalesce("summarized", F.lit(False)))
         expired = [r.asDict() for r in due.collect()]
@@ -361,14 +396,16 @@ class AuditStore:
 
         # Normally one batch expires per cycle; a catch-up purge empties many
         # folders, which are independent small jobs.
+        own = [r[BATCH] for r in expired if not r.get("in_history")]
         with ThreadPoolExecutor(max_workers=PURGE_PARALLELISM) as pool:
-            list(pool.map(empty_batch, [r[BATCH] for r in expired]))
+            list(pool.map(empty_batch, own))
         purged = 0
         for row in expired:
             n = int(row["rows_remaining"])
             purged += n
             row["rows_purged"] = int(row.get("rows_purged") or 0) + n
             row["rows_remaining"] = 0
+            row["in_history"] = False
         self._write_logs(expired)
         remaining = self.batch_log().agg(F.coalesce(F.sum("rows_remaining"), F.lit(0))).first()[0]
         return PurgeCounts(cutoff, purged, int(remaining))
@@ -376,23 +413,19 @@ class AuditStore:
     # ---- reset -------------------------------------------------------------
 
     def reset(self) -> None:
-        """Empty the raw and summary tables; batch and row numbering restart at 1."""
+        """Empty the raw and summary tables; batch and row numbering restart at 1.
+
+        The store's own tables are emptied and the history is hidden from then on.
+        """
         self._log_cache.clear()
         empty = self.spark.createDataFrame
-        empty([], AUDIT).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("audit"))
-        empty([], AUDIT).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("archive"))
-        empty([], REJECTS).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("rejects"))
-        empty([], DELTA).write.mode("overwrite").partitionBy(BATCH, "day").parquet(self.path("delta"))
-        empty([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(self.path("summary_base"))
-        empty([], SUMMARY_DAYS).write.mode("overwrite").partitionBy("day").parquet(self.path("summary"))
-        empty([], BASE_DAYS).write.mode("overwrite").parquet(self.path("base_days"))
-        empty([], BATCH_LOG).write.mode("overwrite").partitionBy(BATCH).parquet(self.path("batch_log"))
-
-    def next_batch_id(self) -> int:
-        """One above the largest logged batch id; 1 for an empty store."""
-        top = self.batch_log().agg(F.max(BATCH)).first()[0]
-        return 1 if top is None else int(top) + 1
-
-    def next_row_id(self) -> int:
-        top = self.batch_log().agg(F.max("last_id")).first()[0]
-        return 1 if top is None else int(top) + 1
+        empty([(True,)], STATE).coalesce(1).write.mode("overwrite").parquet(self.path("state"))
+        for table, schema, parts in [
+            ("audit", AUDIT, [BATCH]),
+            ("archive", AUDIT, [BATCH]),
+            ("rejects", REJECTS, [BATCH]),
+            ("delta", DELTA, [BATCH, "day"]),
+            ("summary", SUMMARY_DAYS, ["day"]),
+            ("batch_log", BATCH_LOG, [BATCH]),
+        ]:
+            empty([], schema).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))

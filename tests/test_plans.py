@@ -8,7 +8,8 @@ from auditflow.functions.session import scratch_dir
 from auditflow.jobs import checks, reporting
 from auditflow.operators.rollup import latest_batch
 from auditflow.plans.store import AuditStore
-from auditflow.sources.tables import trans_audit, trans_summary
+from auditflow.plans.cycle import cycle_files
+from auditflow.sources.tables import trace_events, trans_audit, trans_summary
 
 
 def plan(df) -> str:
@@ -17,8 +18,10 @@ def plan(df) -> str:
 
 def test_batch_selection_prunes_partitions(spark, small_dir):
     store = AuditStore.create(spark, scratch_dir(spark, "plan"), trans_audit(spark, small_dir), trans_summary(spark, small_dir))
-    text = plan(latest_batch(store.audit(), 4367))
+    store.import_batch(cycle_files(trace_events(spark, small_dir), 0), 4369)
+    text = plan(latest_batch(store.audit(), 4369))
     assert "PartitionFilters: [isnotnull(TraceCollectBatchID" in text
+    assert "PushedFilters: [IsNotNull(TraceCollectBatchID)" in text
 
 
 def test_trend_range_is_pushed_to_the_scan(spark, small_dir):

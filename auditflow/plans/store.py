@@ -40,6 +40,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
@@ -121,10 +122,16 @@ class AuditStore:
         return f"{self.path(table)}/{BATCH}={value}"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+        """One of the store's tables; a table nothing was written to yet reads as empty."""
+        try:
+            return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def _history_hidden(self) -> bool:
-        rows = self.spark.read.schema(STATE).parquet(self.path("state")).collect()
+        rows = self._read("state", STATE).collect()
         return bool(rows and rows[0]["history_hidden"])
 
     def _history_batches(self) -> tuple[list[int], bool]:
@@ -190,14 +197,6 @@ class AuditStore:
         """
         store = cls(spark, root, history_audit, history_summary)
         empty = spark.createDataFrame
-        for table, schema, parts in [
-            ("audit", AUDIT, [BATCH]),
-            ("rejects", REJECTS, [BATCH]),
-            ("archive", AUDIT, [BATCH]),
-            ("delta", DELTA, [BATCH, "day"]),
-            ("summary", SUMMARY_DAYS, ["day"]),
-        ]:
-            empty([], schema).write.mode("overwrite").partitionBy(*parts).parquet(store.path(table))
         empty([(False,)], STATE).coalesce(1).write.mode("overwrite").parquet(store.path("state"))
         log = empty([], BATCH_LOG)
         if store.history_audit is not None:

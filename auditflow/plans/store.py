@@ -46,7 +46,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from auditflow.functions.names import day_of
-from auditflow.functions.session import rebalance
+from auditflow.functions.session import rebalance, reliable_checkpoint
 from auditflow.operators.capture import AUDIT_VALUE_COLUMNS, HOST_TOO_LONG, classify_trace, cut_to_audit_widths
 from auditflow.operators.ids import assign_ids
 from auditflow.operators.quality import BATCHES_PER_DAY, retention_cutoff
@@ -111,6 +111,7 @@ class AuditStore:
         self.history_audit = history_audit.select(*AUDIT_COLUMNS) if history_audit is not None else None
         self.history_summary = history_summary.select(*SUMMARY_COLUMNS) if history_summary is not None else None
         self._log_cache: dict[int, dict] = {}
+        self._hidden: bool | None = None
 
     # ---- paths and readers -------------------------------------------------
 
@@ -131,8 +132,11 @@ class AuditStore:
             return self.spark.createDataFrame([], schema)
 
     def _history_hidden(self) -> bool:
-        rows = self._read("state", STATE).collect()
-        return bool(rows and rows[0]["history_hidden"])
+        """Whether the store was reset; read once, as this object is the store's only writer."""
+        if self._hidden is None:
+            rows = self._read("state", STATE).collect()
+            self._hidden = bool(rows and rows[0]["history_hidden"])
+        return self._hidden
 
     def _history_batches(self) -> tuple[list[int], bool]:
         """Batch ids whose rows are still read from the history, and whether NULL-batch rows are."""
@@ -198,6 +202,7 @@ class AuditStore:
         store = cls(spark, root, history_audit, history_summary)
         empty = spark.createDataFrame
         empty([(False,)], STATE).coalesce(1).write.mode("overwrite").parquet(store.path("state"))
+        store._hidden = False
         log = empty([], BATCH_LOG)
         if store.history_audit is not None:
             log = store.history_audit.groupBy(BATCH).agg(
@@ -276,7 +281,10 @@ class AuditStore:
         numbered in start-time order after the largest logged ID. Re-running a
         batch replaces its rows. NULL logins and applications stay NULL.
         """
-        classified = cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS)))
+        # The cycle's files are read once; loads, rejects and counts come from this copy.
+        classified = reliable_checkpoint(
+            cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS))).drop("SPID", "EventClass")
+        )
         accepted = classified.where(F.col("reason").isNull()).select(*AUDIT_VALUE_COLUMNS)
         refused = classified.where(F.col("reason") == HOST_TOO_LONG).select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason")
         numbered = assign_ids(accepted, self.next_row_id_offset(batch_id))
@@ -419,6 +427,7 @@ class AuditStore:
         self._log_cache.clear()
         empty = self.spark.createDataFrame
         empty([(True,)], STATE).coalesce(1).write.mode("overwrite").parquet(self.path("state"))
+        self._hidden = True
         for table, schema, parts in [
             ("audit", AUDIT, [BATCH]),
             ("archive", AUDIT, [BATCH]),

@@ -77,7 +77,3 @@ def fold_count(df: DataFrame, names: Sequence[str], keys: Sequence[str] = (), ou
         post=[F.sum("__n").cast("long").alias(out)],
     ).select(*keys, *names, out)
 
-
-def distinct_folded(c: str) -> Column:
-    """Number of distinct folded values of ``c`` in a group (NULLs not counted)."""
-    return F.count_distinct(fold(c))

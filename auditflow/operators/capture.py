@@ -121,12 +121,6 @@ def loadable_events(trace: DataFrame, keep_trace_file: bool = False) -> DataFram
     return cut_to_audit_widths(kept).select(*cols)
 
 
-def rejected_events(trace: DataFrame) -> DataFrame:
-    """Captured, complete rows whose host does not fit the audit table, cut, with the reason."""
-    rows = classify_trace(trace).where(F.col("reason") == HOST_TOO_LONG)
-    return cut_to_audit_widths(rows).select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason")
-
-
 def quarantine(trace: DataFrame) -> DataFrame:
     """Every trace row the import would not load, unchanged, with the first reason."""
     return classify_trace(trace).where(F.col("reason").isNotNull()).select(*TRACE_COLUMNS, "reason")

@@ -122,3 +122,14 @@ def test_backfill_leaves_what_the_hourly_schedule_would(spark, small_dir):
     # a stopped backfill resumes: running it again changes nothing
     backfill(store, trace, 4369, hours=range(3))
     assert total_hits(store.summary()) == summary_before + loaded
+
+
+def test_store_purge_keeps_what_the_retention_rule_keeps(spark, small_dir):
+    from auditflow.operators.quality import retained_after_purge
+
+    store = new_store(spark, small_dir)
+    counts = store.purge(4368, 1, spare_unsummarized=False)
+    expected = retained_after_purge(trans_audit(spark, small_dir), 4368, 1)
+    assert rows_of_spark(store.audit()) == rows_of_spark(expected)
+    assert counts.rows_remaining == expected.count()
+    assert counts.rows_purged == trans_audit(spark, small_dir).count() - expected.count()

@@ -57,6 +57,8 @@ def run_cycle(
     except Exception as exc:  # the purge below still runs, as the schedule requires
         failure = exc
     purge = store.purge(batch_id + 1, days_to_keep, spare_unsummarized=True)
+    if imported is not None:
+        store.record_cycle(batch_id, purge)
     if failure is not None:
         raise failure
     return CycleCounts(batch_id, imported, added, purge)

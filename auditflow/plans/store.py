@@ -21,8 +21,9 @@ its root folder:
     history as they are.
 ``batch_log/TraceCollectBatchID=<b>/``
     One row per batch: rows read, loaded, rejected, purged and remaining, the
-    ID and time range, whether the batch reached the summary, and whether its
-    rows are still read from the history. A purge of a history batch only
+    ID and time range, whether the batch reached the summary, whether its
+    rows are still read from the history, and the rows the purge ending its
+    cycle removed and left in the whole table. A purge of a history batch only
     records that its rows are gone.
 ``state``
     One row; set when the store was reset, after which the history is hidden.
@@ -70,6 +71,8 @@ BATCH_LOG = StructType(
         StructField("last_start", AUDIT["StartTime"].dataType),
         StructField("summarized", BooleanType()),
         StructField("in_history", BooleanType()),
+        StructField("cycle_rows_purged", LongType()),
+        StructField("cycle_rows_remaining", LongType()),
         StructField(BATCH, LongType()),
     ]
 )
@@ -417,6 +420,13 @@ class AuditStore:
         remaining = self.batch_log().agg(F.coalesce(F.sum("rows_remaining"), F.lit(0))).first()[0]
         return PurgeCounts(cutoff, purged, int(remaining))
 
+    def record_cycle(self, batch_id: int, purge: PurgeCounts) -> None:
+        """Add the purge that ended batch ``batch_id``'s cycle to its log row."""
+        row = self._log_row(batch_id) or {"in_history": False}
+        row["cycle_rows_purged"] = purge.rows_purged
+        row["cycle_rows_remaining"] = purge.rows_remaining
+        self._write_log(batch_id, row)
+
     # ---- reset -------------------------------------------------------------
 
     def reset(self) -> None:

@@ -82,6 +82,10 @@ def test_cycle_purges_by_batch_id_and_keeps_null_batches(spark, small_dir):
     assert min(b for b in batches if b is not None) >= 4370 - 24
     assert store.audit().where("TraceCollectBatchID IS NULL").count() == nulls
     assert result.purge.rows_remaining == store.audit().count()
+    log = store.batch_log().where("TraceCollectBatchID = 4369").first()
+    assert log["rows_read"] == result.imported.rows_read and log["summarized"]
+    assert log["cycle_rows_purged"] == result.purge.rows_purged
+    assert log["cycle_rows_remaining"] == result.purge.rows_remaining
 
 
 def test_failed_cycle_still_purges_but_spares_unsummarized_batches(spark, small_dir):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_group
@@ -32,18 +32,25 @@ def check_summary_constraints(summary: DataFrame) -> DataFrame:
 
     Rules: ``null_value`` (any column NULL), ``too_wide`` (a name over its
     width) and ``duplicate_key`` (another row has the same folded key; every
-    row of such a group is listed). The duplicate check is a windowed count
-    over the folded key: the summary is already at that grain, so a key group
-    holds a handful of rows, never a hot partition.
+    row of such a group is listed). Duplicate keys are found by a count that
+    combines on the map side and joined back, so even a key repeated in a
+    third of all rows never gathers those rows in one task; the list of
+    duplicate keys is normally empty or tiny and is broadcast at run time.
     """
+    keys = ["__k_hour", *[f"__k_{c}" for c in NAME_COLUMNS]]
+    keyed = summary.select(
+        *SUMMARY_COLUMNS,
+        F.col("DateHour").alias("__k_hour"),
+        *[fold(c).alias(f"__k_{c}") for c in NAME_COLUMNS],
+    )
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+    flagged = keyed.join(repeated, keys, "left")
     nulls = F.greatest(*[F.col(c).isNull() for c in SUMMARY_COLUMNS])
     wide = F.greatest(*[F.char_length(c) > w for c, w in SUMMARY_WIDTHS.items()])
-    key = [F.col("DateHour"), *[fold(c) for c in NAME_COLUMNS]]
-    counted = summary.withColumn("__key_rows", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    dup = F.col("__key_rows") > 1
+    dup = F.col("__n").isNotNull()
     rules = [("null_value", nulls), ("too_wide", F.coalesce(wide, F.lit(False))), ("duplicate_key", dup)]
     reasons = F.filter(F.array(*[F.when(c, F.lit(code)) for code, c in rules]), lambda r: r.isNotNull())
-    return counted.select(*SUMMARY_COLUMNS, F.explode(reasons).alias("reason"))
+    return flagged.select(*SUMMARY_COLUMNS, F.explode(reasons).alias("reason"))
 
 
 def _variants(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:

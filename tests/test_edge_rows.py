@@ -184,3 +184,18 @@ def test_ids_spread_a_hot_start_time_over_partitions(spark):
     assert hot_parts.select(F.spark_partition_id()).distinct().count() > 1
     ordered = numbered.orderBy("ID").select("StartTime").collect()
     assert [r[0] for r in ordered] == sorted(r[0] for r in ordered)
+
+
+def test_summary_constraint_check_lists_every_offending_row(spark):
+    from auditflow.operators.quality import check_summary_constraints
+
+    hot = [(T(2024, 3, 1, 0), "db", "web01", "u", "", 1)] * 30
+    rows = hot + [
+        (T(2024, 3, 1, 0), "DB ", "WEB01", "U", "", 2),
+        (T(2024, 3, 1, 1), "db", "h" * 31, "u", "", 1),
+        (T(2024, 3, 1, 2), None, "web01", "u", "", 1),
+        (T(2024, 3, 1, 3), "db", "web01", "x" * 41, "a" * 101, 1),
+        (T(2024, 3, 1, 4), "db", "web01", "u", "", 1),
+    ]
+    got = check_summary_constraints(spark.createDataFrame(rows, SUMMARY)).groupBy("reason").count().collect()
+    assert {r["reason"]: r["count"] for r in got} == {"duplicate_key": 31, "too_wide": 2, "null_value": 1}

@@ -43,3 +43,15 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     text = plan(reporting.daily_database_hits(spark, small_dir))
     schema = text.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
     assert "LoginName" not in schema and "ApplicationName" not in schema
+
+
+@pytest.mark.parametrize("job", [checks.rollup_retained_audit, reporting.legit_hourly_activity_from_trace, checks.duplicate_trace_events])
+def test_counts_combine_before_the_shuffle(spark, small_dir, job):
+    """A hot key shrinks to one row per task before any row crosses the network."""
+    text = plan(job(spark, small_dir))
+    assert "functions=[partial_count(1)]" in text
+
+
+def test_duplicate_key_check_uses_no_window(spark, small_dir):
+    text = plan(checks.check_summary_constraints(spark, small_dir))
+    assert "Window" not in text and "partial_count(1)" in text

@@ -61,6 +61,7 @@ def assign_ids(events: DataFrame, id_offset: int | DataFrame = 0, partitions: in
     else:
         base = F.lit(int(id_offset)).cast("long")
     offsets = offsets.withColumn("__base", base)
+    # One offset row per partition: the broadcast is bounded by the partition count.
     numbered = fixed.join(F.broadcast(offsets), "__part")
     ident = (F.col("__base") + F.col("__before") + F.col("__pos") + 1).cast("long")
     return numbered.select(ident.alias("ID"), *events.columns)

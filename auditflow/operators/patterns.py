@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_sum
@@ -168,11 +168,12 @@ def login_peer_groups(legit: DataFrame, k: int = PEER_GROUPS, seed: int = KMEANS
             F.zip_with("vec", "center", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x
         )
     )
-    sizes = Window.partitionBy("peer_group")
-    return with_center.select(
+    # One row per group (at most k), so the sizes are broadcast with a known bound.
+    sizes = assigned.groupBy("peer_group").agg(F.count(F.lit(1)).cast("long").alias("group_size"))
+    return with_center.join(F.broadcast(sizes), "peer_group").select(
         "LoginName",
         F.col("peer_group").cast("int").alias("peer_group"),
-        F.count(F.lit(1)).over(sizes).cast("long").alias("group_size"),
+        "group_size",
         distance.cast("double").alias("distance"),
     )
 

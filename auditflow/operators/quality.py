@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_group
+from auditflow.functions.joins import broadcast_if_small
 from auditflow.functions.names import day_of, fold, hour_bucket, summary_login, ts_literal
 from auditflow.functions.params import COUNT_PARAMETERS, DOCUMENTED_PARAMETERS
 from auditflow.operators.capture import HOST_TOO_LONG, cycle_hour, load_reason
@@ -97,7 +98,7 @@ def param_check(params: DataFrame) -> DataFrame:
         [(i, name) for i, name in enumerate(DOCUMENTED_PARAMETERS)], "pos int, paramName string"
     )
     values = params.groupBy(F.lower("paramName").alias("k")).agg(F.max("paramValue").alias("paramValue"))
-    joined = documented.join(F.broadcast(values), F.lower(documented["paramName"]) == values["k"], "left")
+    joined = documented.join(broadcast_if_small(values), F.lower(documented["paramName"]) == values["k"], "left")
     trimmed = F.trim(F.col("paramValue"))
     whole = trimmed.rlike(r"^\+?[0-9]+$") & (F.expr("try_cast(trim(paramValue) AS DECIMAL(38,0))") >= 1)
     is_count = F.col("paramName").isin(COUNT_PARAMETERS)

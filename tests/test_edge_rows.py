@@ -199,3 +199,22 @@ def test_summary_constraint_check_lists_every_offending_row(spark):
     ]
     got = check_summary_constraints(spark.createDataFrame(rows, SUMMARY)).groupBy("reason").count().collect()
     assert {r["reason"]: r["count"] for r in got} == {"duplicate_key": 31, "too_wide": 2, "null_value": 1}
+
+
+def test_param_check_flags_missing_and_unusable_values(spark):
+    from auditflow.operators.quality import param_check
+
+    rows = [
+        ("transaction_audit_PATH", "  ", None),
+        ("MaxFileSizeMB", " 20 ", None),
+        ("MaxFileCount", "0", None),
+        ("SQLInstanceName", "sqlprd01", None),
+    ]
+    got = {r["paramName"]: (r["present"], r["valid"]) for r in param_check(spark.createDataFrame(rows, PARAMS)).collect()}
+    assert got == {
+        "Transaction_Audit_path": (True, False),
+        "MaxFileSizeMB": (True, True),
+        "MaxFileCount": (True, False),
+        "SQLInstanceName": (True, True),
+        "MonitoringServer": (False, False),
+    }

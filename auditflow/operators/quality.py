@@ -205,7 +205,7 @@ def statement_search(
     end: dt.datetime | None = None,
 ) -> DataFrame:
     """Raw rows whose statement text contains ``term``, ignoring case, in a StartTime range."""
-    cond: Column = F.lower("TextData").contains(term.lower())
+    cond: Column = F.lower("TextData").contains(F.lower(F.lit(term)))
     if start is not None:
         cond = cond & (F.col("StartTime") >= ts_literal(start))
     if end is not None:

@@ -334,7 +334,15 @@ class AuditStore:
         each day they touch is rebuilt from the history plus every stored
         batch's counts for that day, so a replay never counts twice.
         """
-        return self.add_counts(batch_id, rollup_events(latest_batch(self.audit(), batch_id)))
+        return self.add_counts(batch_id, rollup_events(self.batch_rows(batch_id)))
+
+    def batch_rows(self, batch_id: int) -> DataFrame:
+        """Raw rows of one batch; a batch the store imported is read from its own folder alone."""
+        row = self._log_row(batch_id)
+        if row is not None and not row.get("in_history"):
+            own = self._read("audit", AUDIT).select(*AUDIT_COLUMNS)
+            return latest_batch(own, batch_id)
+        return latest_batch(self.audit(), batch_id)
 
     def add_counts(self, batch_id: int, counts: DataFrame) -> int:
         """Store ``counts`` (summary rows) as batch ``batch_id``'s delta and rebuild the days it touches.

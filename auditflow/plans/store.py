@@ -48,7 +48,13 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 
 from auditflow.functions.names import day_of
 from auditflow.functions.session import rebalance, reliable_checkpoint
-from auditflow.operators.capture import AUDIT_VALUE_COLUMNS, HOST_TOO_LONG, classify_trace, cut_to_audit_widths
+from auditflow.operators.capture import (
+    AUDIT_VALUE_COLUMNS,
+    EXCLUDED_PROFILER,
+    HOST_TOO_LONG,
+    classify_trace,
+    cut_to_audit_widths,
+)
 from auditflow.operators.ids import assign_ids
 from auditflow.operators.quality import BATCHES_PER_DAY, retention_cutoff
 from auditflow.operators.rollup import latest_batch, merge_summary, rollup_events
@@ -100,7 +106,11 @@ class PurgeCounts:
 
 
 class AuditStore:
-    """The audit tables: a read-only history plus the store's own folder under ``root``."""
+    """The audit tables: a read-only history plus the store's own folder under ``root``.
+
+    ``exclude_app_like`` is the application pattern the capture rules leave
+    out (LIKE syntax, case and trailing spaces ignored; ``None`` keeps all).
+    """
 
     def __init__(
         self,
@@ -108,8 +118,10 @@ class AuditStore:
         root: str,
         history_audit: DataFrame | None = None,
         history_summary: DataFrame | None = None,
+        exclude_app_like: str | None = EXCLUDED_PROFILER,
     ):
         self.spark = spark
+        self.exclude_app_like = exclude_app_like
         self.root = root.rstrip("/")
         self.history_audit = history_audit.select(*AUDIT_COLUMNS) if history_audit is not None else None
         self.history_summary = history_summary.select(*SUMMARY_COLUMNS) if history_summary is not None else None
@@ -195,6 +207,7 @@ class AuditStore:
         root: str,
         history_audit: DataFrame | None = None,
         history_summary: DataFrame | None = None,
+        exclude_app_like: str | None = EXCLUDED_PROFILER,
     ) -> "AuditStore":
         """A new store under ``root`` over the given history, which is read in place.
 
@@ -202,7 +215,7 @@ class AuditStore:
         and start time) as already summarized, so the retention purge may
         retire them.
         """
-        store = cls(spark, root, history_audit, history_summary)
+        store = cls(spark, root, history_audit, history_summary, exclude_app_like)
         empty = spark.createDataFrame
         empty([(False,)], STATE).coalesce(1).write.mode("overwrite").parquet(store.path("state"))
         store._hidden = False
@@ -286,7 +299,9 @@ class AuditStore:
         """
         # The cycle's files are read once; loads, rejects and counts come from this copy.
         classified = reliable_checkpoint(
-            cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS))).drop("SPID", "EventClass")
+            cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS), self.exclude_app_like)).drop(
+                "SPID", "EventClass"
+            )
         )
         accepted = classified.where(F.col("reason").isNull()).select(*AUDIT_VALUE_COLUMNS)
         refused = classified.where(F.col("reason") == HOST_TOO_LONG).select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from auditflow.schemas import TRACE_EVENTS
 
 
-def scan_trace_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """All rows of all trace files under ``path`` with the ten trace columns."""
-    reader = spark.read.schema(TRACE_EVENTS).format(fmt)
+def trace_reader(reader, fmt: str = "parquet"):
+    """Configure a batch or stream reader for trace exports in ``fmt`` (parquet, csv or json)."""
+    reader = reader.schema(TRACE_EVENTS).format(fmt)
     if fmt == "csv":
         # Trailing spaces are part of a name's spelling, so they are never trimmed.
         reader = (
@@ -24,4 +24,9 @@ def scan_trace_files(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
         )
-    return reader.load(path).select(*TRACE_EVENTS.fieldNames())
+    return reader
+
+
+def scan_trace_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """All rows of all trace files under ``path`` with the ten trace columns."""
+    return trace_reader(spark.read, fmt).load(path).select(*TRACE_EVENTS.fieldNames())

@@ -28,17 +28,23 @@ from auditflow.operators.noise import ADMIN_DATABASES, exclude_databases, exclud
 from auditflow.operators.rollup import live_hourly_calls, rollup_events
 from auditflow.plans.cycle import SCHEDULED_DAYS_TO_KEEP, run_cycle
 from auditflow.plans.store import AuditStore
-from auditflow.schemas import TRACE_EVENTS
+from auditflow.sources.trace_files import trace_reader
 
 HOURLY = "1 hour"
 
 
-def trace_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of trace rows from the export files landing under ``landing`` (a path or glob)."""
-    reader = spark.readStream.schema(TRACE_EVENTS)
+def trace_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """A stream of trace rows from the export files landing under ``landing`` (a path or glob).
+
+    ``max_files_per_trigger`` only spreads a backlog over several micro-batches;
+    every file is still read exactly once.
+    """
+    reader = trace_reader(spark.readStream, fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(landing).select(*TRACE_COLUMNS)
+    return reader.load(landing).select(*TRACE_COLUMNS)
 
 
 def _start(writer, checkpoint: str, drain: bool, interval: str) -> StreamingQuery:

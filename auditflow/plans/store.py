@@ -21,7 +21,8 @@ its root folder:
     history as they are.
 ``batch_log/TraceCollectBatchID=<b>/``
     One row per batch: rows read, loaded, rejected, purged and remaining, the
-    ID and time range, whether the batch reached the summary, whether its
+    ID and time range, whether the batch reached the summary and which days
+    its counts touch (so a rebuild reads only those folders), whether its
     rows are still read from the history, and the rows the purge ending its
     cycle removed and left in the whole table. A purge of a history batch only
     records that its rows are gone.
@@ -44,7 +45,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from auditflow.functions.names import day_of
 from auditflow.functions.session import rebalance, reliable_checkpoint
@@ -77,6 +78,7 @@ BATCH_LOG = StructType(
         StructField("last_start", AUDIT["StartTime"].dataType),
         StructField("summarized", BooleanType()),
         StructField("in_history", BooleanType()),
+        StructField("delta_days", ArrayType(DateType())),
         StructField("cycle_rows_purged", LongType()),
         StructField("cycle_rows_remaining", LongType()),
         StructField(BATCH, LongType()),
@@ -366,14 +368,17 @@ class AuditStore:
         counts twice. Returns the hits of the delta.
         """
         self.write_counts(batch_id, counts)
-        delta_b = self.deltas().where(F.col(BATCH) == F.lit(batch_id).cast("long"))
-        per_day = delta_b.groupBy("day").agg(F.sum("Hits").alias("hits")).collect()
-        days = [r["day"] for r in per_day]
+        own = self.spark.read.schema(DELTA).option("basePath", self.path("delta")).parquet(
+            self.batch_path("delta", batch_id)
+        )
+        per_day = own.groupBy("day").agg(F.sum("Hits").alias("hits")).collect()
+        days = sorted(r["day"] for r in per_day)
         added = sum(int(r["hits"] or 0) for r in per_day)
         if days:
-            self._rebuild_days(days)
+            self._rebuild_days(days, batch_id)
         row = self._log_row(batch_id) or {"in_history": False}
         row["summarized"] = True
+        row["delta_days"] = days
         self._write_log(batch_id, row)
         return int(added)
 
@@ -382,9 +387,28 @@ class AuditStore:
         dated = counts.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
         rebalance(dated, "day").write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
 
-    def _rebuild_days(self, days: list[dt.date]) -> None:
+    def _delta_paths(self, days: list[dt.date], batch_id: int) -> list[str]:
+        """Folders of the stored counts for ``days``: batch ``batch_id``'s and every summarized batch's.
+
+        Taken from the batch log's record of the days each batch touched, so a
+        rebuild lists only the folders it reads, not every batch ever stored.
+        """
+        log = self.batch_log().where(
+            F.col("summarized") & F.arrays_overlap("delta_days", F.array(*[F.lit(d) for d in days]))
+            & (F.col(BATCH) != F.lit(batch_id).cast("long"))
+        )
+        wanted = set(days)
+        paths = [f"{self.batch_path('delta', batch_id)}/day={d.isoformat()}" for d in days]
+        for r in log.select(BATCH, "delta_days").collect():
+            paths += [f"{self.batch_path('delta', r[BATCH])}/day={d.isoformat()}" for d in r["delta_days"] if d in wanted]
+        return paths
+
+    def _rebuild_days(self, days: list[dt.date], batch_id: int) -> None:
         """Rewrite the summary of ``days`` as the history's rows merged with all stored counts."""
-        stored = self.deltas().where(F.col("day").isin(days)).select(*SUMMARY_COLUMNS)
+        paths = self._delta_paths(days, batch_id)
+        stored = (
+            self.spark.read.schema(DELTA).option("basePath", self.path("delta")).parquet(*paths).select(*SUMMARY_COLUMNS)
+        )
         if self.history_summary is not None and not self._history_hidden():
             base = self.history_summary.where(day_of("DateHour").isin(days))
         else:

@@ -151,3 +151,8 @@ def login_new_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours inside the summary history with no summary row: cycles that loaded nothing."""
     return quality.collection_gaps(trans_summary(spark, tables_dir))
+
+
+def reject_reasons_by_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cycle hour and first failed rule, how many trace rows an import would not load."""
+    return quality.reject_reasons_by_cycle(trace_events(spark, tables_dir))

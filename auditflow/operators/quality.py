@@ -313,3 +313,17 @@ def collection_gaps(summary: DataFrame) -> DataFrame:
     )
     missing = grid.join(hours, "DateHour", "left_anti")
     return missing.select("DateHour", day_of("DateHour").alias("day"), F.hour("DateHour").cast("int").alias("hour"))
+
+
+def reject_reasons_by_cycle(trace: DataFrame) -> DataFrame:
+    """Per cycle hour and first failed rule: trace rows an import would not load.
+
+    Shows how filtering and quarantine evolve from cycle to cycle; one
+    aggregate over the classified rows, combined on the map side.
+    """
+    classified = trace.select(cycle_hour("TraceFile").alias("cycle_hour"), load_reason().alias("reason"))
+    return (
+        classified.where(F.col("reason").isNotNull())
+        .groupBy("cycle_hour", "reason")
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    )

@@ -1,18 +1,10 @@
-"""Groups of databases linked through shared logins (connected components).
+"""Connected components of a graph given as links, and groups of databases built on them.
 
-Nodes are folded database names and folded logins; each login and database
-pair with activity is an edge, except for the empty login. Components are found
-by min-label propagation over the bipartite edge list, entirely with joins and
-aggregates:
-
-    login label    = min over its databases' labels
-    database label = min(own label, min over its logins' labels)
-
-starting from each database's own name. After as many rounds as the longest
-shortest path in the graph, every node carries the smallest database name of
-its component. Each round's labels are checkpointed to the shared checkpoint
-folder, which keeps the plan short and survives lost executors; the loop stops
-when a round changes no label (one count per round).
+Components are found by contracting links into stars. Each round points every
+node at the smallest node its neighbours know, from both ends of each link, which
+about halves the longest path, so a chain of n nodes settles in about log(n) rounds.
+All steps are joins and aggregates; each round is stored in the shared
+checkpoint folder, which keeps the plan short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -23,9 +15,41 @@ from pyspark.sql import functions as F
 from auditflow.functions.names import fold
 from auditflow.functions.session import reliable_checkpoint
 
-# Rounds after which an unsettled propagation is reported as an error rather
-# than returned; access graphs have a small diameter and settle in a few rounds.
-MAX_ROUNDS = 1000
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the smallest node it is linked to, for every node with a link to another.
+
+    ``links`` has the columns ``src`` and ``dst`` of one type that can be ordered;
+    direction, repeats and links from a node to itself do not matter.
+    """
+    stars = reliable_checkpoint(
+        links.where("src != dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct()
+    )
+    before = None
+    while (now := _content(stars)) != before:
+        before = now
+        stars = reliable_checkpoint(_lower_ends(_upper_ends(stars)))
+    return stars.withColumnRenamed("low", "component")
+
+
+def _content(links: DataFrame) -> tuple:
+    """Row count and hash sum, equal for equal sets of links."""
+    total = F.sum(F.xxhash64("node", "low").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count("*"), total).first())
+
+
+def _upper_ends(links: DataFrame) -> DataFrame:
+    """Tie the upper end of each link to the smallest neighbour of its lower end."""
+    both = links.select(F.col("low").alias("end"), F.col("node").alias("other")).union(links.select("node", "low"))
+    lowest = both.groupBy(F.col("end").alias("low")).agg(F.min("other").alias("lowest"))
+    return links.join(lowest, "low").select("node", F.least("low", "lowest").alias("low")).distinct()
+
+
+def _lower_ends(links: DataFrame) -> DataFrame:
+    """Tie each node, and all its smaller neighbours, to the smallest of these."""
+    lowest = links.groupBy("node").agg(F.min("low").alias("lowest"))
+    moved = links.join(lowest, "node").where("low != lowest").select(F.col("low").alias("node"), F.col("lowest").alias("low"))
+    return moved.union(lowest).distinct()
 
 
 def access_edges(legit: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -38,43 +62,22 @@ def access_edges(legit: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dbs, edges
 
 
-def connected_databases(dbs: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """Component label (smallest database name) of every database and every login."""
-    edges = reliable_checkpoint(edges)
-    labels = reliable_checkpoint(dbs.select("db", F.col("db").alias("label")))
-    login_labels = None
-    for _ in range(max_rounds):
-        login_labels = edges.join(labels, "db").groupBy("login").agg(F.min("label").alias("label"))
-        via_logins = edges.join(login_labels, "login").groupBy("db").agg(F.min("label").alias("via"))
-        updated = labels.join(via_logins, "db", "left").select(
-            "db",
-            F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("via"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = reliable_checkpoint(updated)
-        changed = updated.where("changed").count()
-        labels = updated.select("db", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"access groups did not settle within {max_rounds} rounds")
-    login_labels = edges.join(labels, "db").groupBy("login").agg(F.min("label").alias("label"))
-    return labels, login_labels
-
-
 def shared_access_groups(legit: DataFrame) -> DataFrame:
-    """Per folded database: its group (smallest database name) and the group's size."""
+    """Per folded database: its group (smallest database name) and the group's size.
+
+    Databases and logins are the nodes; each login and database pair with activity
+    is a link, except for the empty login.
+    """
     dbs, edges = access_edges(legit)
-    labels, login_labels = connected_databases(dbs, edges)
-    db_sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_databases"))
-    login_sizes = login_labels.groupBy("label").agg(F.count(F.lit(1)).cast("long").alias("group_logins"))
-    return (
-        labels.join(db_sizes, "label")
-        .join(login_sizes, "label", "left")
-        .select(
-            F.col("db").alias("database"),
-            F.col("label").alias("group_id"),
-            "group_databases",
-            F.coalesce("group_logins", F.lit(0)).cast("long").alias("group_logins"),
-        )
+    # Databases sort before logins, so the smallest node of a component is a database.
+    database = F.struct(F.lit(0).alias("kind"), F.col("db").alias("name"))
+    login = F.struct(F.lit(1).alias("kind"), F.col("login").alias("name"))
+    groups = connected_components(edges.select(database.alias("src"), login.alias("dst")))
+    linked = groups.select("node.kind", "node.name", F.col("component.name").alias("group_id"))
+    alone = dbs.join(linked.where("kind = 0").select(F.col("name").alias("db")), "db", "left_anti")
+    nodes = linked.union(alone.select(F.lit(0), "db", "db"))
+    sizes = nodes.groupBy("group_id").agg(
+        F.count_if(F.col("kind") == 0).alias("group_databases"), F.count_if(F.col("kind") == 1).alias("group_logins")
     )
+    databases = nodes.where("kind = 0").select(F.col("name").alias("database"), "group_id")
+    return databases.join(sizes, "group_id").select("database", "group_id", "group_databases", "group_logins")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import decontamination, lines, mixing, quality, sharding, simhash, topk, toxicity
+from auditflow.llm import decontamination, lines, mixing, pii, quality, sharding, simhash, topk, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,15 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the strict finds by kind, and all spans."""
+    found = pii.personal_data(table(spark, tables_dir, "documents"))
+
+    def listed(spans: str) -> Column:
+        kinds = F.array(*map(F.lit, pii.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s["kind"] + 1), s["start"], s["stop"])), ",")
+
+    counts = [F.expr(f"bigint(size(filter(base, span -> span.kind = {k})))").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -176,9 +176,11 @@ def fit_network(x: np.ndarray, y: np.ndarray, steps: int = 600, rate: float = 0.
 
 def best_temperature(logit: np.ndarray, y: np.ndarray) -> float:
     """The divisor of the logits under which the labels are likeliest."""
+    if not len(y):
+        return 1.0
     choices = np.geomspace(0.25, 8, 61)
     loss = [-np.mean(np.log(np.where(y == 1, probability(logit / t), 1 - probability(logit / t)) + 1e-12)) for t in choices]
-    return float(choices[int(np.argmin(loss))]) if len(y) else 1.0
+    return float(choices[int(np.argmin(loss))])
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:

@@ -17,7 +17,7 @@ from auditflow.functions.session import reliable_checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node it is linked to, for every node with a link to another.
+    """``node`` and ``component``, the smallest node that links lead to, for every linked node but that smallest one.
 
     ``links`` has the columns ``src`` and ``dst`` of one type that can be ordered;
     direction, repeats and links from a node to itself do not matter.

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditflow.functions.session import rebalance, scratch_dir
 from auditflow.operators.capture import file_hour_of_day
 from auditflow.plans.store import AuditStore, ImportCounts, PurgeCounts
+from auditflow.schemas import TRACE_COLUMNS
 
 # Raw retention of the hourly schedule, in days of 24 batches.
 SCHEDULED_DAYS_TO_KEEP = 1
@@ -41,7 +43,7 @@ def run_cycle(
     days_to_keep: int = SCHEDULED_DAYS_TO_KEEP,
     archive: bool = False,
 ) -> CycleCounts:
-    """Import ``trace`` as ``batch_id``, summarize it, then purge.
+    """Import ``trace`` as ``batch_id``, summarize it and any batch missed before, then purge.
 
     The purge keeps batch ids from ``batch_id + 1 - 24 * days_to_keep`` up, and
     NULL batch ids. With ``archive`` the imported rows are also copied to the
@@ -54,6 +56,7 @@ def run_cycle(
         if archive:
             store.archive_batch(batch_id)
         added = store.summarize_batch(batch_id)
+        store.summarize_missed()
     except Exception as exc:  # the purge below still runs, as the schedule requires
         failure = exc
     purge = store.purge(batch_id + 1, days_to_keep, spare_unsummarized=True)
@@ -78,10 +81,16 @@ def backfill(
     applied, which is idempotent.
     """
     done = []
+    # The trace is read once and written by cycle hour; each cycle then reads its own part.
+    parts = f"{scratch_dir(trace.sparkSession, 'pending-cycles')}/trace"
+    pending = [hour for hour in hours if not store.is_summarized(first_batch_id + hour)]
+    by_hour = trace.select(*TRACE_COLUMNS).withColumn("cycle_hour", file_hour_of_day("TraceFile"))
+    rebalance(by_hour.where(F.col("cycle_hour").isin(pending)), "cycle_hour").write.partitionBy("cycle_hour").parquet(parts)
+    split = trace.sparkSession.read.schema(by_hour.schema).parquet(parts)
     for hour in hours:
         batch_id = first_batch_id + hour
         if store.is_summarized(batch_id):
             done.append(CycleCounts(batch_id, None, None, store.purge(batch_id + 1, days_to_keep)))
             continue
-        done.append(run_cycle(store, cycle_files(trace, hour), batch_id, days_to_keep))
+        done.append(run_cycle(store, split.where(F.col("cycle_hour") == hour), batch_id, days_to_keep))
     return done

@@ -5,16 +5,16 @@ summary it was opened over; they are read in place and never copied or
 changed. Everything the store does itself lives as partitioned Parquet under
 its root folder:
 
-``audit/TraceCollectBatchID=<b>/``
-    Raw events of the batches the store imported, one folder per batch.
-    Selecting a batch prunes every other batch's files.
+``audit/TraceCollectBatchID=<b>/attempt=<a>/``
+    Raw events of the batches the store imported. Each attempt at an import
+    writes a folder of its own; the batch log names the one that counts.
 ``rejects/TraceCollectBatchID=<b>/``
-    Rows an import refused, with the reason.
+    Rows that break a constraint of the raw table, with each reason.
 ``archive/TraceCollectBatchID=<b>/``
     On request, a copy of an imported batch that purges never touch.
-``delta/TraceCollectBatchID=<b>/day=<d>/``
+``delta/TraceCollectBatchID=<b>/attempt=<a>/day=<d>/``
     Each batch's hourly counts, kept so that re-running a batch replaces its
-    counts instead of adding them twice.
+    counts instead of adding them twice. Again the batch log names the attempt.
 ``summary/day=<d>/``
     Every day some batch's counts reached: the history's summary of that day
     merged with all stored counts of the day. Other days are read from the
@@ -29,16 +29,21 @@ its root folder:
 ``state``
     One row; set when the store was reset, after which the history is hidden.
 
-Every write replaces exactly what it owns (a batch's folder with a static
-overwrite, summary days with a dynamic partition overwrite), so any step can
-be repeated after a crash and leaves the same tables. Row identities continue
-from the largest ID in the batch log, which purges never shrink. The design
-assumes one writer per store.
+``checkpoints``
+    Which streaming checkpoints belong to the store, and since which reset.
+
+A step first writes its rows, which nobody reads yet, and then switches to them
+with one write of the batch's log row. A step that stops midway therefore leaves the
+tables as they were, and can be repeated. A batch whose counts did not reach
+the summary keeps the counts of its last finished run, is spared by purges, and is
+caught up by the next cycle. Row identities continue from the largest ID in
+the batch log, which purges never shrink. The design assumes one writer per store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -55,6 +60,7 @@ from auditflow.operators.capture import (
     HOST_TOO_LONG,
     classify_trace,
     cut_to_audit_widths,
+    reject_invalid_events,
 )
 from auditflow.operators.ids import assign_ids
 from auditflow.operators.quality import BATCHES_PER_DAY, retention_cutoff
@@ -79,6 +85,10 @@ BATCH_LOG = StructType(
         StructField("summarized", BooleanType()),
         StructField("in_history", BooleanType()),
         StructField("delta_days", ArrayType(DateType())),
+        # Days whose summary does not show the logged counts yet.
+        StructField("stale_days", ArrayType(DateType())),
+        StructField("audit_attempt", StringType()),
+        StructField("delta_attempt", StringType()),
         StructField("cycle_rows_purged", LongType()),
         StructField("cycle_rows_remaining", LongType()),
         StructField(BATCH, LongType()),
@@ -88,7 +98,8 @@ REJECTS = StructType([*[AUDIT[c] for c in AUDIT_VALUE_COLUMNS], StructField("Tra
                       StructField("reason", StringType()), StructField(BATCH, LongType())])
 DELTA = StructType([*SUMMARY.fields, StructField(BATCH, LongType()), StructField("day", DateType())])
 SUMMARY_DAYS = StructType([*SUMMARY.fields, StructField("day", DateType())])
-STATE = StructType([StructField("history_hidden", BooleanType())])
+STATE = StructType([StructField("history_hidden", BooleanType()), StructField("generation", StringType())])
+CHECKPOINTS = StructType([StructField("checkpoint", StringType()), StructField("generation", StringType())])
 _ROW_COLUMNS = [c for c in AUDIT_COLUMNS if c != BATCH]
 
 
@@ -128,7 +139,7 @@ class AuditStore:
         self.history_audit = history_audit.select(*AUDIT_COLUMNS) if history_audit is not None else None
         self.history_summary = history_summary.select(*SUMMARY_COLUMNS) if history_summary is not None else None
         self._log_cache: dict[int, dict] = {}
-        self._hidden: bool | None = None
+        self._state: dict | None = None
 
     # ---- paths and readers -------------------------------------------------
 
@@ -139,6 +150,9 @@ class AuditStore:
         value = "__HIVE_DEFAULT_PARTITION__" if batch_id is None else str(int(batch_id))
         return f"{self.path(table)}/{BATCH}={value}"
 
+    def attempt_path(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.batch_path(table, batch_id)}/attempt={attempt}"
+
     def _read(self, table: str, schema: StructType) -> DataFrame:
         """One of the store's tables; a table nothing was written to yet reads as empty."""
         try:
@@ -148,12 +162,38 @@ class AuditStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _history_hidden(self) -> bool:
-        """Whether the store was reset; read once, as this object is the store's only writer."""
-        if self._hidden is None:
+    def _read_folders(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
+        """The given folders of one of the store's tables."""
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(*schema.names)
+
+    def _current_state(self) -> dict:
+        """The store's state row; read once, as this object is the store's only writer."""
+        if self._state is None:
             rows = self._read("state", STATE).collect()
-            self._hidden = bool(rows and rows[0]["history_hidden"])
-        return self._hidden
+            self._state = rows[0].asDict() if rows else {"history_hidden": False, "generation": None}
+        return self._state
+
+    def _write_state(self, history_hidden: bool, mode: str) -> None:
+        """Start a new generation: streaming checkpoints of earlier ones are refused from now on."""
+        self._state = {"history_hidden": history_hidden, "generation": uuid.uuid4().hex}
+        self.spark.createDataFrame([self._state], STATE).coalesce(1).write.mode(mode).parquet(self.path("state"))
+
+    def _history_hidden(self) -> bool:
+        return bool(self._current_state()["history_hidden"])
+
+    def bind_checkpoint(self, checkpoint: str) -> None:
+        """Tie a streaming checkpoint to the store; refuse one from before the last reset.
+
+        Such a checkpoint has consumed files whose rows the reset removed.
+        """
+        generation = self._current_state()["generation"]
+        known = self._read("checkpoints", CHECKPOINTS).where(F.col("checkpoint") == checkpoint).collect()
+        if any(row["generation"] != generation for row in known):
+            raise ValueError(f"{checkpoint} was made before the store was reset; start with a fresh checkpoint")
+        if not known:
+            self.spark.createDataFrame([(checkpoint, generation)], CHECKPOINTS).write.mode("append").parquet(self.path("checkpoints"))
 
     def _history_batches(self) -> tuple[list[int], bool]:
         """Batch ids whose rows are still read from the history, and whether NULL-batch rows are."""
@@ -163,7 +203,9 @@ class AuditStore:
 
     def audit(self) -> DataFrame:
         """Retained raw rows, all batches: the history's remaining batches and the store's own."""
-        own = self._read("audit", AUDIT).select(*AUDIT_COLUMNS)
+        kept = self.batch_log().where("audit_attempt is not null and rows_remaining > 0").select(BATCH, "audit_attempt")
+        folders = [self.attempt_path("audit", row[BATCH], row["audit_attempt"]) for row in kept.collect()]
+        own = self._read_folders("audit", AUDIT, folders).select(*AUDIT_COLUMNS)
         if self.history_audit is None or self._history_hidden():
             return own
         ids, nulls = self._history_batches()
@@ -176,9 +218,6 @@ class AuditStore:
     def rejects(self) -> DataFrame:
         return self._read("rejects", REJECTS)
 
-    def deltas(self) -> DataFrame:
-        return self._read("delta", DELTA)
-
     def _own_summary_days(self) -> list[dt.date]:
         return [r["day"] for r in self._read("summary", SUMMARY_DAYS).select("day").distinct().collect()]
 
@@ -210,18 +249,18 @@ class AuditStore:
         history_audit: DataFrame | None = None,
         history_summary: DataFrame | None = None,
         exclude_app_like: str | None = EXCLUDED_PROFILER,
+        missed: tuple[int, ...] = (),
     ) -> "AuditStore":
         """A new store under ``root`` over the given history, which is read in place.
 
         The history's batches are logged (one aggregate over its batch id, ID
         and start time) as already summarized, so the retention purge may
-        retire them.
+        retire them; all but those in ``missed``, whose counts the summary lacks.
+        A folder that already holds a store is refused.
         """
         store = cls(spark, root, history_audit, history_summary, exclude_app_like)
-        empty = spark.createDataFrame
-        empty([(False,)], STATE).coalesce(1).write.mode("overwrite").parquet(store.path("state"))
-        store._hidden = False
-        log = empty([], BATCH_LOG)
+        store._write_state(False, "error")
+        log = spark.createDataFrame([], BATCH_LOG)
         if store.history_audit is not None:
             log = store.history_audit.groupBy(BATCH).agg(
                 F.count(F.lit(1)).cast("long").alias("rows_loaded"),
@@ -239,7 +278,7 @@ class AuditStore:
                 "last_id",
                 "first_start",
                 "last_start",
-                F.lit(True).alias("summarized"),
+                (~F.coalesce(F.col(BATCH).isin(*missed), F.lit(False))).alias("summarized"),
                 F.lit(True).alias("in_history"),
                 BATCH,
             )
@@ -300,32 +339,27 @@ class AuditStore:
         batch replaces its rows. NULL logins and applications stay NULL.
         """
         # The cycle's files are read once; loads, rejects and counts come from this copy.
-        classified = reliable_checkpoint(
-            cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS), self.exclude_app_like)).drop(
-                "SPID", "EventClass"
-            )
-        )
-        accepted = classified.where(F.col("reason").isNull()).select(*AUDIT_VALUE_COLUMNS)
-        refused = classified.where(F.col("reason") == HOST_TOO_LONG).select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason")
-        numbered = assign_ids(accepted, self.next_row_id_offset(batch_id))
-        numbered.select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("audit", batch_id))
-        refused.write.mode("overwrite").parquet(self.batch_path("rejects", batch_id))
-        stored = self.spark.read.schema(AUDIT).parquet(self.batch_path("audit", batch_id))
-        stats = stored.agg(
+        read = reliable_checkpoint(classify_trace(trace.select(*TRACE_COLUMNS), self.exclude_app_like))
+        accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS)
+        attempt = uuid.uuid4().hex
+        folder = self.attempt_path("audit", batch_id, attempt)
+        assign_ids(accepted, self.next_row_id_offset(batch_id)).select(*_ROW_COLUMNS).write.parquet(folder)
+        reject_invalid_events(read.drop("reason")).write.mode("overwrite").parquet(self.batch_path("rejects", batch_id))
+        stats = self.spark.read.schema(AUDIT).parquet(folder).agg(
             F.count(F.lit(1)).alias("rows_loaded"),
             F.min("ID").alias("first_id"),
             F.max("ID").alias("last_id"),
             F.min("StartTime").alias("first_start"),
             F.max("StartTime").alias("last_start"),
         ).first().asDict()
-        counts = classified.agg(
-            F.count(F.lit(1)).alias("read"),
-            F.sum((F.col("reason") == HOST_TOO_LONG).cast("long")).alias("rejected"),
-        ).first()
-        result = ImportCounts(batch_id, int(counts["read"]), int(stats["rows_loaded"]), int(counts["rejected"] or 0))
+        counts = read.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason") == HOST_TOO_LONG).alias("rejected")).first()
+        result = ImportCounts(batch_id, int(counts["read"]), int(stats["rows_loaded"]), int(counts["rejected"]))
+        # The counts of an earlier run stay in the summary until this run's replace them.
+        earlier = self._log_row(batch_id) or {}
         self._write_log(
             batch_id,
             {
+                **{name: earlier.get(name) for name in ("delta_days", "stale_days", "delta_attempt")},
                 **stats,
                 "rows_read": result.rows_read,
                 "rows_rejected": result.rows_rejected,
@@ -333,14 +367,14 @@ class AuditStore:
                 "rows_remaining": result.rows_loaded,
                 "summarized": False,
                 "in_history": False,
+                "audit_attempt": attempt,
             },
         )
         return result
 
     def archive_batch(self, batch_id: int) -> None:
         """Copy batch ``batch_id``'s imported rows to ``archive``, which purges never touch."""
-        rows = self.spark.read.schema(AUDIT).parquet(self.batch_path("audit", batch_id))
-        rows.select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))
+        self.batch_rows(batch_id).select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))
 
     # ---- step 2: summarize -------------------------------------------------
 
@@ -357,63 +391,70 @@ class AuditStore:
         """Raw rows of one batch; a batch the store imported is read from its own folder alone."""
         row = self._log_row(batch_id)
         if row is not None and not row.get("in_history"):
-            own = self._read("audit", AUDIT).select(*AUDIT_COLUMNS)
-            return latest_batch(own, batch_id)
+            folders = [self.attempt_path("audit", batch_id, row["audit_attempt"])] if row.get("audit_attempt") else []
+            return self._read_folders("audit", AUDIT, folders).select(*AUDIT_COLUMNS)
         return latest_batch(self.audit(), batch_id)
 
+    def summarize_missed(self) -> list[int]:
+        """Add every logged batch that has not reached the summary, oldest first; returns their ids."""
+        missed = self.batch_log().where(~F.coalesce("summarized", F.lit(False)) & F.col(BATCH).isNotNull())
+        ids = sorted(row[BATCH] for row in missed.select(BATCH).collect())
+        for batch_id in ids:
+            self.summarize_batch(batch_id)
+        return ids
+
     def add_counts(self, batch_id: int, counts: DataFrame) -> int:
         """Store ``counts`` (summary rows) as batch ``batch_id``'s delta and rebuild the days it touches.
 
         Replaces an earlier delta of the same batch, so repeating it never
-        counts twice. Returns the hits of the delta.
+        counts twice; days that only the earlier one touched are rebuilt too.
+        Returns the hits of the delta.
         """
-        self.write_counts(batch_id, counts)
-        own = self.spark.read.schema(DELTA).option("basePath", self.path("delta")).parquet(
-            self.batch_path("delta", batch_id)
-        )
+        attempt = self.write_counts(batch_id, counts)
+        own = self._read_folders("delta", DELTA, [self.attempt_path("delta", batch_id, attempt)])
         per_day = own.groupBy("day").agg(F.sum("Hits").alias("hits")).collect()
-        days = sorted(r["day"] for r in per_day)
-        added = sum(int(r["hits"] or 0) for r in per_day)
-        if days:
-            self._rebuild_days(days, batch_id)
         row = self._log_row(batch_id) or {"in_history": False}
-        row["summarized"] = True
-        row["delta_days"] = days
+        days = sorted(r["day"] for r in per_day)
+        stale = sorted({*days, *(row.get("delta_days") or []), *(row.get("stale_days") or [])})
+        row |= {"delta_days": days, "delta_attempt": attempt, "stale_days": stale, "summarized": False}
         self._write_log(batch_id, row)
-        return int(added)
-
-    def write_counts(self, batch_id: int, counts: DataFrame) -> None:
-        """Store ``counts`` as batch ``batch_id``'s delta, replacing an earlier one; the summary is not rebuilt."""
+        if stale:
+            self._rebuild_days(stale)
+        self._write_log(batch_id, row | {"stale_days": [], "summarized": True})
+        return sum(int(r["hits"] or 0) for r in per_day)
+
+    def write_counts(self, batch_id: int, counts: DataFrame) -> str:
+        """Store ``counts`` as a new attempt at batch ``batch_id``'s delta, which nothing reads yet; returns the attempt."""
+        attempt = uuid.uuid4().hex
         dated = counts.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
-        rebalance(dated, "day").write.mode("overwrite").partitionBy("day").parquet(self.batch_path("delta", batch_id))
+        rebalance(dated, "day").write.partitionBy("day").parquet(self.attempt_path("delta", batch_id, attempt))
+        return attempt
 
-    def _delta_paths(self, days: list[dt.date], batch_id: int) -> list[str]:
-        """Folders of the stored counts for ``days``: batch ``batch_id``'s and every summarized batch's.
+    def _delta_paths(self, days: list[dt.date]) -> list[str]:
+        """Folders of all logged counts for ``days``.
 
         Taken from the batch log's record of the days each batch touched, so a
         rebuild lists only the folders it reads, not every batch ever stored.
         """
-        log = self.batch_log().where(
-            F.col("summarized") & F.arrays_overlap("delta_days", F.array(*[F.lit(d) for d in days]))
-            & (F.col(BATCH) != F.lit(batch_id).cast("long"))
-        )
-        wanted = set(days)
-        paths = [f"{self.batch_path('delta', batch_id)}/day={d.isoformat()}" for d in days]
-        for r in log.select(BATCH, "delta_days").collect():
-            paths += [f"{self.batch_path('delta', r[BATCH])}/day={d.isoformat()}" for d in r["delta_days"] if d in wanted]
-        return paths
-
-    def _rebuild_days(self, days: list[dt.date], batch_id: int) -> None:
+        log = self.batch_log().where(F.arrays_overlap("delta_days", F.array(*[F.lit(d) for d in days])))
+        return [
+            f"{self.attempt_path('delta', r[BATCH], r['delta_attempt'])}/day={d.isoformat()}"
+            for r in log.select(BATCH, "delta_days", "delta_attempt").collect()
+            for d in set(r["delta_days"]) & set(days)
+        ]
+
+    def _rebuild_days(self, days: list[dt.date]) -> None:
         """Rewrite the summary of ``days`` as the history's rows merged with all stored counts."""
-        paths = self._delta_paths(days, batch_id)
-        stored = (
-            self.spark.read.schema(DELTA).option("basePath", self.path("delta")).parquet(*paths).select(*SUMMARY_COLUMNS)
-        )
+        stored = self._read_folders("delta", DELTA, self._delta_paths(days)).select(*SUMMARY_COLUMNS)
         if self.history_summary is not None and not self._history_hidden():
             base = self.history_summary.where(day_of("DateHour").isin(days))
         else:
             base = self.spark.createDataFrame([], SUMMARY)
-        merged = merge_summary(base, stored).withColumn("day", day_of("DateHour"))
+        merged = reliable_checkpoint(merge_summary(base, stored).withColumn("day", day_of("DateHour")))
+        # A day without any count left keeps no folder to overwrite, so its old rows are replaced by none.
+        held = {row["day"] for row in merged.select("day").distinct().collect()}
+        for day in set(days) - held:
+            self.spark.createDataFrame([], SUMMARY).write.mode("overwrite").parquet(f"{self.path('summary')}/day={day.isoformat()}")
         (
             rebalance(merged, "day")
             .write.mode("overwrite")
@@ -440,8 +481,9 @@ class AuditStore:
         """
         cutoff = retention_cutoff(current_batch_id, days_to_keep, batches_per_day)
         b = F.col(BATCH)
+        # A batch keeps its attempt in the log until its files are gone, so a stopped purge is finished by the next.
         due = self.batch_log().where(
-            b.isNotNull() & (b < F.lit(cutoff)) & (F.coalesce("rows_remaining", F.lit(0)) > 0)
+            b.isNotNull() & (b < F.lit(cutoff)) & ((F.coalesce("rows_remaining", F.lit(0)) > 0) | F.col("audit_attempt").isNotNull())
         )
         if spare_unsummarized:
             due = due.where(F.coalesce("summarized", F.lit(False)))
@@ -451,11 +493,6 @@ class AuditStore:
         def empty_batch(batch_id: int) -> None:
             empty.write.mode("overwrite").parquet(self.batch_path("audit", batch_id))
 
-        # Normally one batch expires per cycle; a catch-up purge empties many
-        # folders, which are independent small jobs.
-        own = [r[BATCH] for r in expired if not r.get("in_history")]
-        with ThreadPoolExecutor(max_workers=PURGE_PARALLELISM) as pool:
-            list(pool.map(empty_batch, own))
         purged = 0
         for row in expired:
             n = int(row["rows_remaining"])
@@ -464,6 +501,12 @@ class AuditStore:
             row["rows_remaining"] = 0
             row["in_history"] = False
         self._write_logs(expired)
+        # Normally one batch expires per cycle; a catch-up purge empties many
+        # folders, which are independent small jobs.
+        own = [row for row in expired if row.get("audit_attempt")]
+        with ThreadPoolExecutor(max_workers=PURGE_PARALLELISM) as pool:
+            list(pool.map(empty_batch, [row[BATCH] for row in own]))
+        self._write_logs([row | {"audit_attempt": None} for row in own])
         remaining = self.batch_log().agg(F.coalesce(F.sum("rows_remaining"), F.lit(0))).first()[0]
         return PurgeCounts(cutoff, purged, int(remaining))
 
@@ -479,12 +522,12 @@ class AuditStore:
     def reset(self) -> None:
         """Empty the raw and summary tables; batch and row numbering restart at 1.
 
-        The store's own tables are emptied and the history is hidden from then on.
+        The store's own tables are emptied and the history is hidden from then on. Streams
+        must start with a fresh checkpoint afterwards.
         """
         self._log_cache.clear()
         empty = self.spark.createDataFrame
-        empty([(True,)], STATE).coalesce(1).write.mode("overwrite").parquet(self.path("state"))
-        self._hidden = True
+        self._write_state(True, "overwrite")
         for table, schema, parts in [
             ("audit", AUDIT, [BATCH]),
             ("archive", AUDIT, [BATCH]),

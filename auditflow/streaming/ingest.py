@@ -16,13 +16,14 @@ the state store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.functions.grouping import fold_group
 from auditflow.functions.names import day_of, fold, summary_login
-from auditflow.functions.session import rebalance, reliable_checkpoint
+from auditflow.functions.session import rebalance
 from auditflow.operators.capture import TRACE_COLUMNS, loadable_events, quarantine
 from auditflow.operators.noise import ADMIN_DATABASES, exclude_databases, exclude_noise_hosts
 from auditflow.operators.rollup import live_hourly_calls, rollup_events
@@ -61,15 +62,18 @@ def stream_ingest(
     days_to_keep: int = SCHEDULED_DAYS_TO_KEEP,
     drain: bool = True,
     interval: str = HOURLY,
-    archive: bool = True,
+    archive: bool = False,
 ) -> StreamingQuery:
     """Run one collection cycle per micro-batch: import, summarize, purge.
 
     Micro-batch ``k`` is imported as batch ``first_batch_id + k``. ``drain``
     consumes every landed file and stops; otherwise a cycle runs every
     ``interval``. One checkpoint belongs to one store: a new checkpoint
-    restarts at micro-batch 0 and would replace earlier batches.
+    restarts at micro-batch 0 and would replace earlier batches. A checkpoint from
+    before a reset of the store is refused. ``archive`` keeps a copy of every loaded row
+    beyond the retention; leave it off in production.
     """
+    store.bind_checkpoint(checkpoint)
 
     def cycle(batch: DataFrame, epoch: int) -> None:
         run_cycle(store, batch, first_batch_id + int(epoch), days_to_keep, archive=archive)
@@ -89,7 +93,9 @@ def stream_summary(
 
     Each micro-batch's loadable rows are counted at summary grain and stored as
     the counts of batch ``first_batch_id + k``; the days they touch are rebuilt.
+    A checkpoint from before a reset of the store is refused.
     """
+    store.bind_checkpoint(checkpoint)
 
     def add(batch: DataFrame, epoch: int) -> None:
         store.add_counts(first_batch_id + int(epoch), rollup_events(loadable_events(batch)))
@@ -183,14 +189,25 @@ class AccessPairs:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def known(self, summary: DataFrame) -> DataFrame:
+        """Pairs of the history as they were when the stream first started, so that restarts judge alike."""
+        try:
+            known_pairs(summary).write.mode("error").parquet(f"{self.root}/known")
+        except AnalysisException as exc:
+            if "PATH_ALREADY_EXISTS" not in str(exc):
+                raise
+        return self.spark.read.parquet(f"{self.root}/known")
+
     def _stats(self) -> DataFrame:
         return self.spark.read.option("basePath", f"{self.root}/stats").parquet(f"{self.root}/stats")
 
     def _alerts(self) -> DataFrame | None:
         try:
             return self.spark.read.option("basePath", f"{self.root}/alerts").parquet(f"{self.root}/alerts")
-        except Exception:  # no alert written yet
-            return None
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return None  # no alert written yet
 
     def add(self, epoch: int, rows: DataFrame, history: DataFrame) -> None:
         per_host = rows.groupBy(
@@ -257,7 +274,7 @@ def stream_new_access_alerts(
     Noise hosts and admin databases are left out; logins take summary form.
     """
     pairs = AccessPairs(trace.sparkSession, root)
-    history = reliable_checkpoint(known_pairs(summary))
+    history = pairs.known(summary)
 
     def add(batch: DataFrame, epoch: int) -> None:
         rows = exclude_databases(exclude_noise_hosts(loadable_events(batch), params), ADMIN_DATABASES)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditflow.functions.session import scratch_dir
-from auditflow.operators.capture import loadable_events
+from auditflow.operators.capture import loadable_events, reject_invalid_events
 from auditflow.plans.cycle import backfill, cycle_files, run_cycle
 from auditflow.plans.store import AuditStore
 from auditflow.sources.tables import trace_events, trans_audit, trans_summary
@@ -57,11 +57,11 @@ def test_import_rerun_replaces_the_batch(spark, imported):
     assert store.audit().where("TraceCollectBatchID = 4369").count() == counts.rows_loaded
 
 
-def test_rejects_hold_the_over_long_hosts(spark, imported):
+def test_rejects_hold_every_row_that_breaks_a_constraint(spark, imported):
     store, files, counts = imported
     rejects = store.rejects().where("TraceCollectBatchID = 4369")
-    assert rejects.count() == counts.rows_rejected
-    assert rejects.where(F.char_length("HostName") <= 30).count() == 0
+    assert rows_of_spark(rejects.drop("TraceCollectBatchID")) == rows_of_spark(reject_invalid_events(files))
+    assert counts.rows_rejected <= rejects.where("reason = 'host_too_long'").count()
 
 
 def test_summarize_adds_each_batch_once(spark, small_dir):
@@ -137,3 +137,70 @@ def test_store_purge_keeps_what_the_retention_rule_keeps(spark, small_dir):
     assert rows_of_spark(store.audit()) == rows_of_spark(expected)
     assert counts.rows_remaining == expected.count()
     assert counts.rows_purged == trans_audit(spark, small_dir).count() - expected.count()
+
+
+# One-row traces of an invented database, so that hits can be counted by hand.
+def small_trace(spark, hours):
+    rows = [(114, "web01", "app", "ann", f"2024-04-0{1 + h // 24} {h % 24:02d}:10:00", "sales", 7, "select 1", 50, f"T_n1_20240401_{h % 24:02d}_1.trc") for h in hours]
+    names = "EventClass int, HostName string, ApplicationName string, LoginName string, StartTime string, DatabaseName string, DatabaseID int, TextData string, SPID int, TraceFile string"
+    return spark.createDataFrame(rows, names).withColumn("StartTime", F.col("StartTime").cast("timestamp_ntz"))
+
+
+def stop_at(monkeypatch, store, step):
+    def stopped(*_, **__):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, step, stopped)
+
+
+@pytest.mark.parametrize("step", ["_write_log", "write_counts", "_rebuild_days"])
+def test_a_failed_replay_loses_and_doubles_nothing(spark, monkeypatch, step):
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
+    run_cycle(store, small_trace(spark, [0, 0]), 1)
+    with monkeypatch.context() as patch:
+        stop_at(patch, store, step)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run_cycle(store, small_trace(spark, [0, 0]), 1)
+    assert total_hits(store.summary()) == 2
+    run_cycle(store, small_trace(spark, [1]), 2)
+    assert total_hits(store.summary()) == 3 and store.is_summarized(1)
+    ids = [r["ID"] for r in store.audit().collect()]
+    assert len(ids) == len(set(ids)) == 3
+
+
+def test_a_replay_with_fewer_files_takes_its_old_counts_back(spark):
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
+    run_cycle(store, small_trace(spark, [0, 30]), 1)
+    assert total_hits(store.summary()) == 2
+    run_cycle(store, small_trace(spark, [0]), 1)
+    assert total_hits(store.summary()) == store.audit().count() == 1
+
+
+def test_purge_spares_missed_batches_until_they_are_caught_up(spark, monkeypatch):
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
+    with monkeypatch.context() as patch:
+        stop_at(patch, store, "write_counts")
+        with pytest.raises(RuntimeError, match="stopped"):
+            run_cycle(store, small_trace(spark, [0]), 1)
+    store.purge(100, 1)
+    assert store.audit().count() == 1
+    assert store.summarize_missed() == [1] and store.summarize_missed() == []
+    store.purge(100, 1)
+    assert store.audit().count() == 0 and total_hits(store.summary()) == 1
+    assert spark.read.parquet(store.batch_path("audit", 1)).count() == 0
+
+
+def test_an_existing_store_is_not_created_again(spark):
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
+    with pytest.raises(Exception, match="already exists"):
+        AuditStore.create(spark, store.root)
+
+
+def test_checkpoints_from_before_a_reset_are_refused(spark):
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
+    store.bind_checkpoint("a")
+    store.bind_checkpoint("a")
+    store.reset()
+    with pytest.raises(ValueError, match="reset"):
+        store.bind_checkpoint("a")
+    store.bind_checkpoint("b")

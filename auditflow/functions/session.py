@@ -1,13 +1,12 @@
 """Session settings the jobs rely on: the shared checkpoint folder.
 
 On a cluster, ``spark.checkpoint.dir`` names a folder every executor can reach
-(HDFS, S3, ...). Jobs read it from the session; only when it is unset in a
-local session, as in tests, is a private temporary folder used.
+(HDFS, S3, ...). Jobs read it from the session; when it is unset they use a
+folder in the session's warehouse, which executors reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,18 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    When ``spark.checkpoint.dir`` is unset, a local session gets a fresh
-    temporary folder; a cluster session stops with an error instead, since a
-    folder on one machine is not reachable from the executors.
+    When ``spark.checkpoint.dir`` is unset this is a new folder in the warehouse.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="auditflow-checkpoints-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints-{uuid.uuid4().hex[:12]}"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 

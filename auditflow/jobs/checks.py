@@ -149,7 +149,7 @@ def login_new_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def collection_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hours inside the summary history with no summary row: cycles that loaded nothing."""
+    """Stretches of hours inside the summary history with no summary row: cycles that loaded nothing."""
     return quality.collection_gaps(trans_summary(spark, tables_dir))
 
 

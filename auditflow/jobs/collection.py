@@ -24,6 +24,8 @@ DEFAULT_CYCLE_HOUR = 0
 CURRENT_BATCH_ID = 4367
 PURGE_CURRENT_BATCH_ID = 4368
 DEFAULT_DAYS_TO_KEEP = 3
+# Batches of the raw table that the given summary lacks, in the catch-up job.
+MISSED_BATCHES = (4325, 4345, 4347, 4367)
 
 
 def open_store(spark: SparkSession, tables_dir: str, name: str) -> AuditStore:
@@ -80,3 +82,12 @@ def backfill_pending_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = open_store(spark, tables_dir, "backfill")
     backfill(store, trace_events(spark, tables_dir), FIRST_PENDING_BATCH)
     return store.audit()
+
+
+def catch_up_missed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary after adding the batches whose summary step had failed."""
+    store = AuditStore.create(
+        spark, scratch_dir(spark, "catch-up"), trans_audit(spark, tables_dir), trans_summary(spark, tables_dir), missed=MISSED_BATCHES
+    )
+    store.summarize_missed()
+    return store.summary()

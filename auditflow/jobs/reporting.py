@@ -230,3 +230,13 @@ def login_peer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_hits_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next day's hourly hits per database from recent and same-weekday history."""
     return patterns.hourly_hits_forecast(_legit(spark, tables_dir))
+
+
+def login_database_first_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First hour each login used each database, over the history and the pending trace."""
+    return usage.login_database_first_use(trans_summary(spark, tables_dir), loadable_events(trace_events(spark, tables_dir)))
+
+
+def database_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which catalog database each name in the summary stands for, cut names included."""
+    return usage.database_name_matches(trans_summary(spark, tables_dir), database_catalog(spark, tables_dir))

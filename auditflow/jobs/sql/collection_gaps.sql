@@ -1,6 +1,6 @@
--- Hours between the first and last summary hour with no summary row.
-WITH grid AS (
-  SELECT unnest(generate_series(min(DateHour), max(DateHour), INTERVAL 1 HOUR)) AS DateHour FROM trans_summary
-)
-SELECT DateHour, CAST(DateHour AS DATE) AS day, CAST(hour(DateHour) AS INTEGER) AS hour
-FROM grid WHERE DateHour NOT IN (SELECT DateHour FROM trans_summary WHERE DateHour IS NOT NULL)
+-- Stretches of hours without a summary row between two hours that have some.
+WITH hours AS (SELECT DISTINCT DateHour FROM trans_summary WHERE DateHour IS NOT NULL),
+following AS (SELECT DateHour, lead(DateHour) OVER (ORDER BY DateHour) AS next FROM hours)
+SELECT DateHour + INTERVAL 1 HOUR AS first_hour, next - INTERVAL 1 HOUR AS last_hour,
+       date_diff('hour', DateHour, next) - 1 AS hours
+FROM following WHERE date_diff('hour', DateHour, next) > 1

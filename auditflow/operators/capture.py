@@ -58,7 +58,8 @@ def captured(
     """True when a row passes the capture rules; NULL ids and classes fail."""
     cond = (F.col("EventClass") == event_class) & (F.col("DatabaseID") >= min_database_id)
     if exclude_app_like is not None:
-        pattern = fold_literal(exclude_app_like)
+        # Only % and _ have a meaning in the pattern; a backslash stands for itself.
+        pattern = fold_literal(exclude_app_like).replace("\\", "\\\\")
         app_ok = F.col("ApplicationName").isNull() | ~fold("ApplicationName").like(pattern)
         cond = cond & app_ok
     return F.coalesce(cond, F.lit(False))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_sum
@@ -25,7 +25,7 @@ UNUSUAL_HOUR_SHARE = 0.01
 PEER_GROUPS = 8
 NAME_BUCKETS = 32
 KMEANS_SEED = 7
-# Days of history the forecast averages over, and its same-weekday look-back in weeks.
+# Days after which a day weighs half in the forecast, and weeks after which one of the same weekday does.
 FORECAST_DAYS = 7
 FORECAST_WEEKS = 4
 
@@ -178,44 +178,53 @@ def login_peer_groups(legit: DataFrame, k: int = PEER_GROUPS, seed: int = KMEANS
     )
 
 
-def hourly_hits_forecast(
-    legit: DataFrame, days: int = FORECAST_DAYS, weeks: int = FORECAST_WEEKS
-) -> DataFrame:
+def _fading(age: Column, half_life: float) -> Column:
+    return F.pow(F.lit(0.5), age / half_life)
+
+
+def _fading_sum(n: Column, half_life: float) -> Column:
+    """Sum of the weights of the ages 1 to ``n``."""
+    step = 0.5 ** (1 / half_life)
+    return step * (1 - F.pow(F.lit(step), n)) / (1 - step)
+
+
+def hourly_hits_forecast(legit: DataFrame, days: float = FORECAST_DAYS, weeks: float = FORECAST_WEEKS) -> DataFrame:
     """Forecast each database's hits for every hour of the day after its history ends.
 
-    The forecast for hour ``h`` blends the mean over the last ``days`` days at
-    hour ``h`` with the mean over the same weekday in the last ``weeks`` weeks,
-    counting hours without hits as zero. ``low`` and ``high`` are the forecast
-    minus and plus two standard deviations of the recent daily values.
+    The forecast for hour ``h`` blends two means over the whole history at hour
+    ``h``: over all days, and over the days of the target's weekday. Hours
+    without hits count as zero. A day's weight halves every ``days`` days, and every
+    ``weeks`` weeks in the second mean. Means are taken of the logarithm of hits + 1, so that a
+    single overflown count does not swamp the rest. ``low`` and ``high`` lie two standard
+    deviations of the daily values below and above. Hours in the future, from
+    clients with a wrong clock, are left out.
     """
-    hourly = fold_sum(legit, ["DatabaseName"], keys=["DateHour"], out="hits").withColumn(
+    past = legit.where(F.col("DateHour") <= F.localtimestamp())
+    hourly = fold_sum(past, ["DatabaseName"], keys=["DateHour"], out="hits").withColumn(
         "db_key", fold("DatabaseName")
     ).withColumn("day", day_of("DateHour"))
     last_day = hourly.agg(F.max("day")).scalar()
     target = F.date_add(last_day, 1)
-    recent = hourly.where(F.col("day") > F.date_sub(target, days + 1))
-    recent_stats = recent.groupBy("db_key", F.hour("DateHour").alias("hour")).agg(
-        (F.sum("hits") / days).alias("recent_mean"),
-        (F.sum(F.col("hits") * F.col("hits")) / days).alias("recent_sq"),
-    )
-    same_day = hourly.where(
-        (F.col("day") > F.date_sub(target, 7 * weeks + 1)) & (F.weekday("day") == F.weekday(target))
-    )
-    weekly_stats = same_day.groupBy("db_key", F.hour("DateHour").alias("hour")).agg(
-        (F.sum("hits") / weeks).alias("weekday_mean")
-    )
-    names = hourly.groupBy("db_key").agg(F.min("DatabaseName").alias("DatabaseName"))
-    grid = names.select("db_key", "DatabaseName", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    joined = grid.join(recent_stats, ["db_key", "hour"], "left").join(weekly_stats, ["db_key", "hour"], "left")
-    mean = F.coalesce("recent_mean", F.lit(0.0))
-    forecast = 0.5 * mean + 0.5 * F.coalesce("weekday_mean", F.lit(0.0))
-    std = F.sqrt(F.greatest(F.coalesce("recent_sq", F.lit(0.0)) - mean * mean, F.lit(0.0)))
+    age = F.date_diff(target, F.col("day"))
+    daily, weekly = _fading(age, days), F.when(age % 7 == 0, _fading(age / 7, weeks)).otherwise(0.0)
+    level = F.log1p("hits")
+    sums = hourly.groupBy("db_key", F.hour("DateHour").alias("hour")).agg(
+        F.sum(daily * level).alias("daily"), F.sum(daily * level * level).alias("squares"), F.sum(weekly * level).alias("weekly")
+    )
+    names = hourly.groupBy("db_key").agg(F.min("DatabaseName").alias("DatabaseName"), F.max(age).alias("n_days"))
+    grid = names.select("db_key", "DatabaseName", "n_days", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    joined = grid.join(sums, ["db_key", "hour"], "left").fillna(0.0, subset=["daily", "squares", "weekly"])
+    all_days = _fading_sum(F.col("n_days"), days)
+    n_weeks = F.floor(F.col("n_days") / 7)
+    mean = F.col("daily") / all_days
+    weekday_mean = F.when(n_weeks > 0, F.col("weekly") / _fading_sum(n_weeks, weeks)).otherwise(mean)
+    forecast = 0.5 * mean + 0.5 * weekday_mean
+    std = F.sqrt(F.greatest(F.col("squares") / all_days - mean * mean, F.lit(0.0)))
     hour_ts = F.timestamp_add("HOUR", F.col("hour"), hour_start_of_day(target))
     return joined.select(
         "DatabaseName",
         hour_ts.alias("DateHour"),
-        forecast.cast("double").alias("forecast_hits"),
-        F.greatest(forecast - 2 * std, F.lit(0.0)).cast("double").alias("low"),
-        (forecast + 2 * std).cast("double").alias("high"),
+        F.expm1(forecast).alias("forecast_hits"),
+        F.expm1(F.greatest(forecast - 2 * std, F.lit(0.0))).alias("low"),
+        F.expm1(forecast + 2 * std).alias("high"),
     )
-

@@ -11,11 +11,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_group
-from auditflow.functions.joins import broadcast_if_small
 from auditflow.functions.names import day_of, fold, hour_bucket, summary_login, ts_literal
 from auditflow.functions.params import COUNT_PARAMETERS, DOCUMENTED_PARAMETERS
 from auditflow.operators.capture import HOST_TOO_LONG, cycle_hour, load_reason
@@ -98,7 +97,7 @@ def param_check(params: DataFrame) -> DataFrame:
         [(i, name) for i, name in enumerate(DOCUMENTED_PARAMETERS)], "pos int, paramName string"
     )
     values = params.groupBy(F.lower("paramName").alias("k")).agg(F.max("paramValue").alias("paramValue"))
-    joined = documented.join(broadcast_if_small(values), F.lower(documented["paramName"]) == values["k"], "left")
+    joined = documented.join(values, F.lower(documented["paramName"]) == values["k"], "left")
     trimmed = F.trim(F.col("paramValue"))
     whole = trimmed.rlike(r"^\+?[0-9]+$") & (F.expr("try_cast(trim(paramValue) AS DECIMAL(38,0))") >= 1)
     is_count = F.col("paramName").isin(COUNT_PARAMETERS)
@@ -299,20 +298,22 @@ def login_new_hosts(loaded: DataFrame, summary: DataFrame, params: DataFrame) ->
 
 
 def collection_gaps(summary: DataFrame) -> DataFrame:
-    """Hours between the first and last summary hour that hold no summary row at all.
+    """Stretches of hours without any summary row between two hours that have some.
 
-    A gap marks a collection cycle that loaded nothing, for example while the
-    trace was stopped. The hour grid is bounded by the time span, not by the
-    data volume; the anti join against the distinct hours is a shuffle of
-    hours only.
+    A gap marks collection cycles that loaded nothing, for example while the
+    trace was stopped: ``first_hour`` and ``last_hour`` are its first and last empty
+    hour, ``hours`` its length. Only the distinct hours are put in line, one row per
+    hour of history, and a far-future hour gives one long gap.
     """
     hours = summary.select("DateHour").distinct()
-    span = summary.agg(F.min("DateHour").alias("lo"), F.max("DateHour").alias("hi"))
-    grid = span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("DateHour")
+    following = hours.select("DateHour", F.lead("DateHour").over(Window.orderBy("DateHour")).alias("next"))
+    gap = hour_index("next") - hour_index("DateHour") - 1
+    hour = F.expr("INTERVAL 1 HOUR")
+    return following.where(gap > 0).select(
+        (F.col("DateHour") + hour).alias("first_hour"),
+        (F.col("next") - hour).alias("last_hour"),
+        gap.cast("long").alias("hours"),
     )
-    missing = grid.join(hours, "DateHour", "left_anti")
-    return missing.select("DateHour", day_of("DateHour").alias("day"), F.hour("DateHour").cast("int").alias("hour"))
 
 
 def reject_reasons_by_cycle(trace: DataFrame) -> DataFrame:

@@ -19,7 +19,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.joins import broadcast_if_small
 from auditflow.functions.names import day_of, fold, fold_literal, ts_literal
 from auditflow.operators.noise import SYSTEM_DATABASES, exclude_noise_hosts
 from auditflow.operators.rollup import live_hourly_calls
@@ -84,7 +83,7 @@ def catalog_activity(
     reports every catalog database.
     """
     start_c, end_c = ts_literal(start), ts_literal(end)
-    cat = broadcast_if_small(catalog_rows(catalog, database_name).select("name"))
+    cat = catalog_rows(catalog, database_name).select("name")
     in_range = summary.where(
         F.col("DateHour").between(start_c, end_c) | (F.col("DateHour") == end_c)
     ).select(*SUMMARY_COLUMNS)

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.grouping import fold_group, fold_sum
-from auditflow.functions.names import day_of, fold, fold_literal, ts_literal
+from auditflow.functions.names import day_of, fold, fold_literal, hour_bucket, left, summary_login, ts_literal
 from auditflow.operators.noise import SYSTEM_DATABASES, noise_flags
+from auditflow.schemas import AUDIT_WIDTHS
 
 # Business hours: from 07:00 to before 19:00, Monday to Friday.
 BUSINESS_START_HOUR = 7
@@ -348,3 +349,45 @@ def login_daily_hits(legit: DataFrame) -> DataFrame:
             _distinct_folded("HostName").alias("hosts"),
         ],
     ).select("LoginName", "day", "hits", "databases", "hosts")
+
+
+def login_database_first_use(summary: DataFrame, loaded: DataFrame) -> DataFrame:
+    """First hour each login and database pair ever appeared, in the history or the pending trace.
+
+    No host, application or database is left out, and the empty login counts as one.
+    """
+    pending = loaded.select(summary_login("LoginName").alias("LoginName"), "DatabaseName", hour_bucket("StartTime").alias("DateHour"))
+    rows = summary.select("LoginName", "DatabaseName", "DateHour").unionByName(pending)
+    return fold_group(
+        rows, ["LoginName", "DatabaseName"], pre=[F.min("DateHour").alias("first")], post=[F.min("first").alias("first_hour")]
+    ).select("LoginName", "DatabaseName", "first_hour")
+
+
+def database_name_matches(summary: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each database name of the summary with the catalog database it stands for.
+
+    ``match`` is 'full' for one catalog name equal to it, 'cut' for one whose first 50
+    code points equal it, 'ambiguous' for several and 'unlisted' for none.
+    """
+    used = fold_group(
+        summary.select("DatabaseName", "DateHour", "Hits"),
+        ["DatabaseName"],
+        pre=[F.min("DateHour").alias("f"), F.max("DateHour").alias("l"), F.sum("Hits").alias("h")],
+        post=[F.min("f").alias("first_hour"), F.max("l").alias("last_hour"), F.sum("h").cast("long").alias("hits")],
+    ).withColumn("db_key", fold("DatabaseName"))
+
+    def candidates(key: Column, name: str) -> DataFrame:
+        return catalog.groupBy(key.alias("db_key")).agg(F.count("*").alias(f"n_{name}"), F.min("name").alias(name))
+
+    full, cut = candidates(fold("name"), "full"), candidates(fold(left("name", AUDIT_WIDTHS["DatabaseName"])), "cut")
+    found = used.join(full, "db_key", "left").join(cut, "db_key", "left")
+    n = F.coalesce("n_full", "n_cut", F.lit(0))
+    way = F.when(F.col("n_full").isNotNull(), "full").otherwise("cut")
+    return found.select(
+        "DatabaseName",
+        F.when(n == 0, "unlisted").when(n > 1, "ambiguous").otherwise(way).alias("match"),
+        F.when(n == 1, F.coalesce("full", "cut")).alias("catalog_name"),
+        "first_hour",
+        "last_hour",
+        "hits",
+    )

@@ -517,6 +517,22 @@ class AuditStore:
         row["cycle_rows_remaining"] = purge.rows_remaining
         self._write_log(batch_id, row)
 
+    def cycle_report(self) -> DataFrame:
+        """One row per finished or failed cycle: rows read, loaded, rejected, purged and left, and whether it reached the summary."""
+        return self.batch_log().where("cycle_rows_remaining is not null").select(
+            F.col(BATCH).alias("batch_id"),
+            "rows_read",
+            "rows_loaded",
+            "rows_rejected",
+            F.col("cycle_rows_purged").alias("rows_purged"),
+            F.col("cycle_rows_remaining").alias("rows_remaining"),
+            "first_id",
+            "last_id",
+            "first_start",
+            "last_start",
+            "summarized",
+        )
+
     # ---- reset -------------------------------------------------------------
 
     def reset(self) -> None:

@@ -39,7 +39,8 @@ def test_forecast_beats_persistence_on_a_held_out_day(spark):
     actual = _hourly_by_database(legit.where(day_of("DateHour") == F.lit(last)).collect())
     yesterday = legit.where(day_of("DateHour") == F.lit(last - dt.timedelta(days=1))).collect()
     persistence = _hourly_by_database(yesterday, dt.timedelta(days=1))
-    assert _abs_error(forecast, actual) < _abs_error(persistence, actual)
+    errors = [_abs_error(guess, actual) for guess in (forecast, persistence, {})]
+    assert errors[0] < min(errors[1:]), errors
 
 
 def test_anomaly_scores_match_a_brute_force_recomputation(spark, small_dir):

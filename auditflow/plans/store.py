@@ -445,15 +445,15 @@ class AuditStore:
 
     def _rebuild_days(self, days: list[dt.date]) -> None:
         """Rewrite the summary of ``days`` as the history's rows merged with all stored counts."""
-        stored = self._read_folders("delta", DELTA, self._delta_paths(days)).select(*SUMMARY_COLUMNS)
+        folders = self._delta_paths(days)
+        stored = self._read_folders("delta", DELTA, folders).select(*SUMMARY_COLUMNS)
         if self.history_summary is not None and not self._history_hidden():
             base = self.history_summary.where(day_of("DateHour").isin(days))
         else:
             base = self.spark.createDataFrame([], SUMMARY)
-        merged = reliable_checkpoint(merge_summary(base, stored).withColumn("day", day_of("DateHour")))
-        # A day without any count left keeps no folder to overwrite, so its old rows are replaced by none.
-        held = {row["day"] for row in merged.select("day").distinct().collect()}
-        for day in set(days) - held:
+        merged = merge_summary(base, stored).withColumn("day", day_of("DateHour"))
+        # The write below replaces only days that have rows, so a day that lost its last counts is emptied first.
+        for day in set(days) - {dt.date.fromisoformat(folder[-10:]) for folder in folders}:
             self.spark.createDataFrame([], SUMMARY).write.mode("overwrite").parquet(f"{self.path('summary')}/day={day.isoformat()}")
         (
             rebalance(merged, "day")

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditflow.operators import approx, graph, noise, patterns, reports, rollup, usage
+from auditflow.operators import approx, graph, noise, patterns, reports, rollup, statements, sweeps, usage
 from auditflow.operators.capture import captured, complete, cut_to_audit_widths, loadable_events
 from auditflow.sources.tables import audit_params, database_catalog, trace_events, trans_audit, trans_summary
 
@@ -240,3 +240,14 @@ def login_database_first_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 def database_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which catalog database each name in the summary stands for, cut names included."""
     return usage.database_name_matches(trans_summary(spark, tables_dir), database_catalog(spark, tables_dir))
+
+
+def login_database_sweeps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most databases each login used within ten minutes, over the retained raw rows and the pending trace."""
+    events = trans_audit(spark, tables_dir).drop("ID", "TraceCollectBatchID")
+    return sweeps.login_database_sweeps(events.unionByName(loaded_trace_rows(spark, tables_dir)), audit_params(spark, tables_dir))
+
+
+def statement_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained statements per database and pattern, with how many logins use each."""
+    return statements.statement_patterns(trans_audit(spark, tables_dir))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from auditflow.operators import capture, graph, quality, usage
+from auditflow.operators import capture, graph, quality, statements, sweeps, usage
 from auditflow.operators.patterns import hourly_hits_forecast
 
 SUMMARY = "DateHour string, DatabaseName string, HostName string, LoginName string, ApplicationName string, Hits long"
@@ -79,3 +79,25 @@ def test_a_long_chain_of_databases_is_one_group(spark):
     groups = graph.shared_access_groups(spark.createDataFrame(pairs, "DatabaseName string, LoginName string")).collect()
     assert {(r["group_id"], r["group_databases"], r["group_logins"]) for r in groups} == {("db0000", 1501, 1500), ("alone", 1, 0), ("z1", 1, 1)}
     assert len(groups) == 1503
+
+
+def test_statements_lose_their_values(spark):
+    shown = {
+        "SELECT  *\tFROM T1 WHERE a = 'it''s 5' AND b IN (1, 2.5 ,3)": "select * from t1 where a = ? and b in (?)",
+        "exec sp_executesql N'select ''x'' from [t] where id=7', N'@p int'": "select ? from [t] where id=?",
+        " EXEC SP_EXECUTESQL N'select 1'": "exec sp_executesql n?",
+        "set @a1 = 'never closed": "set @a1 = ?",
+        ".5 5x #7 é8 1": ".5 5x #7 é8 ?",
+        "": "",
+    }
+    texts = spark.createDataFrame([(text,) for text in shown], "text string")
+    assert {r[0]: r[1] for r in texts.select("text", statements.statement_pattern(F.col("text"))).collect()} == shown
+
+
+def test_sweeps_count_each_database_once_and_end_before_the_window_does(spark):
+    uses = [("Ann", "a", "23:55:00"), ("ann ", "A", "23:56:00"), ("ann", "b", "23:58:00"), ("ann", "c", "24:04:59.999999"), ("ann", "d", "24:08:00"), ("  ", "a", "05:00:00")]
+    rows = [(login, db, "web01", f"2024-03-0{1 + int(at[:2]) // 24} {int(at[:2]) % 24:02d}{at[2:]}") for login, db, at in uses]
+    events = spark.createDataFrame([*rows, *rows], "LoginName string, DatabaseName string, HostName string, StartTime string")
+    params = spark.createDataFrame([("MonitoringServer", "mon"), ("SQLInstanceName", "sql")], "paramName string, paramValue string")
+    found = sweeps.login_database_sweeps(events.withColumn("StartTime", F.col("StartTime").cast("timestamp_ntz")), params).collect()
+    assert list(map(tuple, found)) == [("Ann", 3, at("2024-03-01 23:55"), 4)]

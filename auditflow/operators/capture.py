@@ -9,6 +9,8 @@ so one pass over the trace feeds the load, the rejects table and the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,8 +129,8 @@ def quarantine(trace: DataFrame) -> DataFrame:
     return classify_trace(trace).where(F.col("reason").isNotNull()).select(*TRACE_COLUMNS, "reason")
 
 
-def reject_invalid_events(trace: DataFrame) -> DataFrame:
-    """Rows that would break a raw audit constraint, one row per broken rule.
+def reject_invalid_events(trace: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows that would break a raw audit constraint, one row per broken rule, with the columns ``keep``.
 
     Values are cut first, so only the required columns and the host width can
     still break a constraint.
@@ -144,7 +146,7 @@ def reject_invalid_events(trace: DataFrame) -> DataFrame:
         F.array(*[F.when(cond, F.lit(code)) for code, cond in rules]),
         lambda r: r.isNotNull(),
     )
-    cut = cut_to_audit_widths(trace).select(*AUDIT_VALUE_COLUMNS, "TraceFile")
+    cut = cut_to_audit_widths(trace).select(*AUDIT_VALUE_COLUMNS, "TraceFile", *keep)
     return cut.withColumn("reason", F.explode(reasons))
 
 

@@ -30,8 +30,8 @@ _POSITION_BITS = 33
 
 
 def id_order(df: DataFrame) -> list:
-    """Ascending sort key with NULLs first, on StartTime then the other columns."""
-    return [F.col(c).asc_nulls_first() for c in ["StartTime", *TIE_BREAK_COLUMNS] if c in df.columns]
+    """Ascending sort key with NULLs first: the import batch, if there is one, StartTime, then the other columns."""
+    return [F.col(c).asc_nulls_first() for c in ["TraceCollectBatchID", "StartTime", *TIE_BREAK_COLUMNS] if c in df.columns]
 
 
 def assign_ids(events: DataFrame, id_offset: int | DataFrame = 0, partitions: int | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ a key on one side passes through, and nothing is ever counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ def conform_summary_keys(audit: DataFrame) -> DataFrame:
     )
 
 
-def summary_grain(events: DataFrame, cut_host: bool = True) -> DataFrame:
-    """Hour bucket plus the four names in key form, one row per event.
+def summary_grain(events: DataFrame, cut_host: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Hour bucket plus the four names in key form and the columns ``keep``, one row per event.
 
     ``cut_host=False`` keeps hosts whole, for events that never pass the load's
     host-width check.
@@ -58,6 +60,7 @@ def summary_grain(events: DataFrame, cut_host: bool = True) -> DataFrame:
         host.alias("HostName"),
         summary_login().alias("LoginName"),
         summary_application().alias("ApplicationName"),
+        *keep,
     )
 
 
@@ -68,6 +71,15 @@ def rollup_events(events: DataFrame, cut_host: bool = True) -> DataFrame:
     )
 
 
+def rollup_batches(audit: DataFrame) -> DataFrame:
+    """Each import batch's rows counted at summary grain; rows without a batch are left out."""
+    stamped = audit.where(F.col("TraceCollectBatchID").isNotNull())
+    grain = summary_grain(stamped, keep=["TraceCollectBatchID"])
+    return fold_count(grain, NAME_COLUMNS, keys=["TraceCollectBatchID", "DateHour"], out="Hits").select(
+        *SUMMARY_COLUMNS, "TraceCollectBatchID"
+    )
+
+
 def hourly_rollup(audit: DataFrame, batch_id: int) -> DataFrame:
     """One import batch's rows counted at summary grain, with no noise filter."""
     return rollup_events(latest_batch(audit, batch_id))

@@ -14,10 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.session import rebalance, scratch_dir
 from auditflow.operators.capture import file_hour_of_day
-from auditflow.plans.store import AuditStore, ImportCounts, PurgeCounts
-from auditflow.schemas import TRACE_COLUMNS
+from auditflow.plans.store import BATCH, AuditStore, ImportCounts, PurgeCounts
 
 # Raw retention of the hourly schedule, in days of 24 batches.
 SCHEDULED_DAYS_TO_KEEP = 1
@@ -59,9 +57,10 @@ def run_cycle(
         store.summarize_missed()
     except Exception as exc:  # the purge below still runs, as the schedule requires
         failure = exc
-    purge = store.purge(batch_id + 1, days_to_keep, spare_unsummarized=True)
-    if imported is not None:
-        store.record_cycle(batch_id, purge)
+    if imported is None:
+        purge = store.purge(batch_id + 1, days_to_keep)
+    else:
+        purge = store.purge_cycles([batch_id], days_to_keep)[batch_id]
     if failure is not None:
         raise failure
     return CycleCounts(batch_id, imported, added, purge)
@@ -74,23 +73,24 @@ def backfill(
     hours: range = range(24),
     days_to_keep: int = SCHEDULED_DAYS_TO_KEEP,
 ) -> list[CycleCounts]:
-    """Run the pending cycles in hour order, batch ``first_batch_id + hour`` each.
+    """Run the pending cycles, batch ``first_batch_id + hour`` each, and leave what running them in order would.
 
-    A cycle whose batch already reached the summary is not imported again, so a
-    stopped backfill resumes at the first unfinished cycle; its purge is still
-    applied, which is idempotent.
+    All cycles go through each step together, so the trace is read once and each
+    day of the summary is rebuilt once. A cycle whose batch was imported before is
+    not imported again: a stopped backfill goes on with the unfinished steps.
+    Returns the cycles that this run finished.
     """
-    done = []
-    # The trace is read once and written by cycle hour; each cycle then reads its own part.
-    parts = f"{scratch_dir(trace.sparkSession, 'pending-cycles')}/trace"
-    pending = [hour for hour in hours if not store.is_summarized(first_batch_id + hour)]
-    by_hour = trace.select(*TRACE_COLUMNS).withColumn("cycle_hour", file_hour_of_day("TraceFile"))
-    rebalance(by_hour.where(F.col("cycle_hour").isin(pending)), "cycle_hour").write.partitionBy("cycle_hour").parquet(parts)
-    split = trace.sparkSession.read.schema(by_hour.schema).parquet(parts)
-    for hour in hours:
-        batch_id = first_batch_id + hour
-        if store.is_summarized(batch_id):
-            done.append(CycleCounts(batch_id, None, None, store.purge(batch_id + 1, days_to_keep)))
-            continue
-        done.append(run_cycle(store, split.where(F.col("cycle_hour") == hour), batch_id, days_to_keep))
-    return done
+    batch_ids = [first_batch_id + hour for hour in hours]
+    try:
+        known = store.log_rows(batch_ids)
+        fresh = [b for b in batch_ids if b not in known]
+        batch = (F.lit(first_batch_id) + file_hour_of_day("TraceFile")).cast("long")
+        pending = trace.withColumn(BATCH, batch).where(F.col(BATCH).isin(fresh))
+        imported = {counts.batch_id: counts for counts in store.import_batches(pending, fresh)} if fresh else {}
+        missed = store.missed_batches()
+        added = store.summarize_batches(missed) if missed else {}
+    except Exception:
+        store.purge(first_batch_id + 1, days_to_keep)
+        raise
+    purges = store.purge_cycles(batch_ids, days_to_keep)
+    return [CycleCounts(b, imported.get(b), added.get(b), purges[b]) for b in purges]

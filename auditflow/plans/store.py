@@ -12,7 +12,7 @@ its root folder:
     Rows that break a constraint of the raw table, with each reason.
 ``archive/TraceCollectBatchID=<b>/``
     On request, a copy of an imported batch that purges never touch.
-``delta/TraceCollectBatchID=<b>/attempt=<a>/day=<d>/``
+``delta/attempt=<a>/TraceCollectBatchID=<b>/day=<d>/``
     Each batch's hourly counts, kept so that re-running a batch replaces its
     counts instead of adding them twice. Again the batch log names the attempt.
 ``summary/day=<d>/``
@@ -64,7 +64,7 @@ from auditflow.operators.capture import (
 )
 from auditflow.operators.ids import assign_ids
 from auditflow.operators.quality import BATCHES_PER_DAY, retention_cutoff
-from auditflow.operators.rollup import latest_batch, merge_summary, rollup_events
+from auditflow.operators.rollup import merge_summary, rollup_batches
 from auditflow.schemas import AUDIT, AUDIT_COLUMNS, SUMMARY, SUMMARY_COLUMNS, TRACE_COLUMNS
 
 BATCH = "TraceCollectBatchID"
@@ -287,22 +287,18 @@ class AuditStore:
 
     # ---- batch log ---------------------------------------------------------
 
-    def _log_row(self, batch_id: int) -> dict | None:
-        if batch_id in self._log_cache:
-            return dict(self._log_cache[batch_id])
-        rows = self.batch_log().where(F.col(BATCH) == F.lit(batch_id).cast("long")).collect()
-        return rows[0].asDict() if rows else None
-
-    def _write_log(self, batch_id: int, values: dict) -> None:
-        self._write_logs([{**values, BATCH: batch_id}])
+    def log_rows(self, batch_ids: list[int]) -> dict[int, dict]:
+        """Log rows of those of ``batch_ids`` that are logged."""
+        unknown = [b for b in batch_ids if b not in self._log_cache]
+        if unknown:
+            self._log_cache |= {row[BATCH]: row.asDict() for row in self.batch_log().where(F.col(BATCH).isin(unknown)).collect()}
+        return {b: dict(self._log_cache[b]) for b in batch_ids if b in self._log_cache}
 
     def _write_logs(self, rows: list[dict]) -> None:
         """Rewrite the log rows of one or more batches in one job."""
         if not rows:
             return
         clean = [{f.name: r.get(f.name) for f in BATCH_LOG.fields} for r in rows]
-        for r in clean:
-            self._log_cache[r[BATCH]] = dict(r)
         (
             self.spark.createDataFrame(clean, BATCH_LOG)
             .write.mode("overwrite")
@@ -310,15 +306,15 @@ class AuditStore:
             .partitionBy(BATCH)
             .parquet(self.path("batch_log"))
         )
+        self._log_cache |= {r[BATCH]: r for r in clean}
 
-    def next_row_id_offset(self, batch_id: int) -> DataFrame:
-        """Largest ID of every other logged batch (0 for an empty store), as a one-row DataFrame."""
-        others = self.batch_log().where(F.col(BATCH).isNull() | (F.col(BATCH) != F.lit(batch_id).cast("long")))
+    def next_row_id_offset(self, batch_ids: list[int]) -> DataFrame:
+        """Largest ID of every logged batch but ``batch_ids`` (0 for an empty store), as a one-row DataFrame."""
+        others = self.batch_log().where(F.col(BATCH).isNull() | ~F.col(BATCH).isin(batch_ids))
         return others.agg(F.coalesce(F.max("last_id"), F.lit(0)).cast("long").alias("offset"))
 
     def is_summarized(self, batch_id: int) -> bool:
-        row = self._log_row(batch_id)
-        return bool(row and row.get("summarized"))
+        return bool(self.log_rows([batch_id]).get(batch_id, {}).get("summarized"))
 
     def next_batch_id(self) -> int:
         """One above the largest logged batch id; 1 for an empty store."""
@@ -332,102 +328,142 @@ class AuditStore:
     # ---- step 1: import ----------------------------------------------------
 
     def import_batch(self, trace: DataFrame, batch_id: int) -> ImportCounts:
-        """Load ``trace`` as batch ``batch_id``: accepted rows to ``audit``, refused ones to ``rejects``.
+        """Load ``trace`` as batch ``batch_id``; see ``import_batches``."""
+        return self.import_batches(trace.withColumn(BATCH, F.lit(batch_id).cast("long")), [batch_id])[0]
+
+    def import_batches(self, trace: DataFrame, batch_ids: list[int]) -> list[ImportCounts]:
+        """Load each row of ``trace`` into the batch its ``TraceCollectBatchID`` names, one of ``batch_ids``.
 
-        Rows are classified once; accepted rows are cut to the audit widths and
-        numbered in start-time order after the largest logged ID. Re-running a
+        Accepted rows go to ``audit``, refused ones to ``rejects``. Rows are
+        classified once for all batches; accepted rows are cut to the audit widths and
+        numbered by batch and start time after the largest logged ID. Re-running a
         batch replaces its rows. NULL logins and applications stay NULL.
         """
-        # The cycle's files are read once; loads, rejects and counts come from this copy.
-        read = reliable_checkpoint(classify_trace(trace.select(*TRACE_COLUMNS), self.exclude_app_like))
-        accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS)
+        # The files are read once; loads, rejects and counts come from this copy.
+        read = reliable_checkpoint(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), self.exclude_app_like))
+        accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
+        refused = F.count_if(F.col("reason") == HOST_TOO_LONG)
+        per_batch = read.groupBy(BATCH).agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("loaded"), refused.alias("rejected"))
+        counts = {row[BATCH]: row for row in per_batch.collect()}
+        loaded = [b for b in batch_ids if b in counts and counts[b]["loaded"]]
         attempt = uuid.uuid4().hex
-        folder = self.attempt_path("audit", batch_id, attempt)
-        assign_ids(accepted, self.next_row_id_offset(batch_id)).select(*_ROW_COLUMNS).write.parquet(folder)
-        reject_invalid_events(read.drop("reason")).write.mode("overwrite").parquet(self.batch_path("rejects", batch_id))
-        stats = self.spark.read.schema(AUDIT).parquet(folder).agg(
-            F.count(F.lit(1)).alias("rows_loaded"),
+        numbered = assign_ids(accepted, self.next_row_id_offset(batch_ids)).select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt"))
+        numbered.write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
+        earlier = self.log_rows(batch_ids)
+        # The write below replaces only batches that have rejects now.
+        for b in earlier:
+            self.spark.createDataFrame([], REJECTS).drop(BATCH).write.mode("overwrite").parquet(self.batch_path("rejects", b))
+        rejects = reject_invalid_events(read.drop("reason"), keep=[BATCH])
+        (
+            rebalance(rejects, BATCH)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.path("rejects"))
+        )
+        written = self._read_folders("audit", AUDIT, [self.attempt_path("audit", b, attempt) for b in loaded])
+        stats = written.groupBy(BATCH).agg(
             F.min("ID").alias("first_id"),
             F.max("ID").alias("last_id"),
             F.min("StartTime").alias("first_start"),
             F.max("StartTime").alias("last_start"),
-        ).first().asDict()
-        counts = read.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason") == HOST_TOO_LONG).alias("rejected")).first()
-        result = ImportCounts(batch_id, int(counts["read"]), int(stats["rows_loaded"]), int(counts["rejected"]))
+        )
+        ranges = {row[BATCH]: row.asDict() for row in stats.collect()}
+        result = [ImportCounts(b, *([counts[b][n] for n in ("read", "loaded", "rejected")] if b in counts else [0, 0, 0])) for b in batch_ids]
         # The counts of an earlier run stay in the summary until this run's replace them.
-        earlier = self._log_row(batch_id) or {}
-        self._write_log(
-            batch_id,
-            {
-                **{name: earlier.get(name) for name in ("delta_days", "stale_days", "delta_attempt")},
-                **stats,
-                "rows_read": result.rows_read,
-                "rows_rejected": result.rows_rejected,
-                "rows_purged": 0,
-                "rows_remaining": result.rows_loaded,
-                "summarized": False,
-                "in_history": False,
-                "audit_attempt": attempt,
-            },
+        self._write_logs(
+            [
+                {
+                    **{name: earlier.get(c.batch_id, {}).get(name) for name in ("delta_days", "stale_days", "delta_attempt")},
+                    **ranges.get(c.batch_id, {}),
+                    BATCH: c.batch_id,
+                    "rows_read": c.rows_read,
+                    "rows_loaded": c.rows_loaded,
+                    "rows_rejected": c.rows_rejected,
+                    "rows_purged": 0,
+                    "rows_remaining": c.rows_loaded,
+                    "summarized": False,
+                    "in_history": False,
+                    "audit_attempt": attempt,
+                }
+                for c in result
+            ]
         )
         return result
 
     def archive_batch(self, batch_id: int) -> None:
         """Copy batch ``batch_id``'s imported rows to ``archive``, which purges never touch."""
-        self.batch_rows(batch_id).select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))
+        self.batch_rows([batch_id]).select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))
 
     # ---- step 2: summarize -------------------------------------------------
 
     def summarize_batch(self, batch_id: int) -> int:
-        """Add batch ``batch_id``'s raw rows, counted hourly, to the summary; returns the hits added.
+        """Add batch ``batch_id``'s raw rows, counted hourly, to the summary; returns the hits added."""
+        return self.summarize_batches([batch_id])[batch_id]
+
+    def summarize_batches(self, batch_ids: list[int]) -> dict[int, int]:
+        """Add the raw rows of ``batch_ids``, counted hourly, to the summary; returns each batch's hits.
 
-        The batch's counts are stored first (replacing an earlier run's), then
-        each day they touch is rebuilt from the history plus every stored
+        The batches' counts are stored first (replacing an earlier run's), then
+        each day they touch is rebuilt once from the history plus every stored
         batch's counts for that day, so a replay never counts twice.
         """
-        return self.add_counts(batch_id, rollup_events(self.batch_rows(batch_id)))
+        return self._add_batch_counts(rollup_batches(self.batch_rows(batch_ids)), batch_ids)
 
-    def batch_rows(self, batch_id: int) -> DataFrame:
-        """Raw rows of one batch; a batch the store imported is read from its own folder alone."""
-        row = self._log_row(batch_id)
-        if row is not None and not row.get("in_history"):
-            folders = [self.attempt_path("audit", batch_id, row["audit_attempt"])] if row.get("audit_attempt") else []
-            return self._read_folders("audit", AUDIT, folders).select(*AUDIT_COLUMNS)
-        return latest_batch(self.audit(), batch_id)
+    def batch_rows(self, batch_ids: list[int]) -> DataFrame:
+        """Raw rows of some batches; those the store imported are read from their own folders alone."""
+        rows = list(self.log_rows(batch_ids).values())
+        imported = [row for row in rows if not row.get("in_history")]
+        folders = [self.attempt_path("audit", row[BATCH], row["audit_attempt"]) for row in imported if row.get("audit_attempt") and row["rows_remaining"]]
+        own = self._read_folders("audit", AUDIT, folders).select(*AUDIT_COLUMNS)
+        stored = [row[BATCH] for row in rows if row.get("in_history")]
+        if not stored or self.history_audit is None or self._history_hidden():
+            return own
+        return self.history_audit.where(F.col(BATCH).isin(stored)).unionByName(own)
 
-    def summarize_missed(self) -> list[int]:
-        """Add every logged batch that has not reached the summary, oldest first; returns their ids."""
+    def missed_batches(self) -> list[int]:
+        """Logged batches that have not reached the summary, oldest first."""
         missed = self.batch_log().where(~F.coalesce("summarized", F.lit(False)) & F.col(BATCH).isNotNull())
-        ids = sorted(row[BATCH] for row in missed.select(BATCH).collect())
-        for batch_id in ids:
-            self.summarize_batch(batch_id)
-        return ids
+        return sorted(row[BATCH] for row in missed.select(BATCH).collect())
+
+    def summarize_missed(self) -> list[int]:
+        """Add every logged batch that has not reached the summary; returns their ids."""
+        missed = self.missed_batches()
+        if missed:
+            self.summarize_batches(missed)
+        return missed
 
     def add_counts(self, batch_id: int, counts: DataFrame) -> int:
-        """Store ``counts`` (summary rows) as batch ``batch_id``'s delta and rebuild the days it touches.
+        """Add ``counts`` (summary rows) to the summary as those of batch ``batch_id``; returns their hits.
 
-        Replaces an earlier delta of the same batch, so repeating it never
-        counts twice; days that only the earlier one touched are rebuilt too.
-        Returns the hits of the delta.
+        Replaces earlier counts of the same batch, so repeating it never
+        counts twice; days that only the earlier ones touched are rebuilt too.
         """
-        attempt = self.write_counts(batch_id, counts)
-        own = self._read_folders("delta", DELTA, [self.attempt_path("delta", batch_id, attempt)])
-        per_day = own.groupBy("day").agg(F.sum("Hits").alias("hits")).collect()
-        row = self._log_row(batch_id) or {"in_history": False}
-        days = sorted(r["day"] for r in per_day)
-        stale = sorted({*days, *(row.get("delta_days") or []), *(row.get("stale_days") or [])})
-        row |= {"delta_days": days, "delta_attempt": attempt, "stale_days": stale, "summarized": False}
-        self._write_log(batch_id, row)
+        return self._add_batch_counts(counts.withColumn(BATCH, F.lit(batch_id).cast("long")), [batch_id])[batch_id]
+
+    def _add_batch_counts(self, counts: DataFrame, batch_ids: list[int]) -> dict[int, int]:
+        attempt = self.write_counts(counts)
+        own = self._read_folders("delta", DELTA, [f"{self.path('delta')}/attempt={attempt}"])
+        # One row per batch and day.
+        per_day = own.groupBy(BATCH, "day").agg(F.sum("Hits").alias("hits")).collect()
+        rows, logged = [], self.log_rows(batch_ids)
+        for batch_id in batch_ids:
+            row = logged.get(batch_id, {"in_history": False, BATCH: batch_id})
+            days = sorted(r["day"] for r in per_day if r[BATCH] == batch_id)
+            stale = sorted({*days, *(row.get("delta_days") or []), *(row.get("stale_days") or [])})
+            rows.append(row | {"delta_days": days, "delta_attempt": attempt, "stale_days": stale, "summarized": False})
+        self._write_logs(rows)
+        stale = sorted({day for row in rows for day in row["stale_days"]})
         if stale:
             self._rebuild_days(stale)
-        self._write_log(batch_id, row | {"stale_days": [], "summarized": True})
-        return sum(int(r["hits"] or 0) for r in per_day)
+        self._write_logs([row | {"stale_days": [], "summarized": True} for row in rows])
+        return {b: sum(int(r["hits"] or 0) for r in per_day if r[BATCH] == b) for b in batch_ids}
 
-    def write_counts(self, batch_id: int, counts: DataFrame) -> str:
-        """Store ``counts`` as a new attempt at batch ``batch_id``'s delta, which nothing reads yet; returns the attempt."""
+    def write_counts(self, counts: DataFrame) -> str:
+        """Store ``counts`` (summary rows with their batch) as a new attempt, which nothing reads yet; returns the attempt."""
         attempt = uuid.uuid4().hex
-        dated = counts.select(*SUMMARY_COLUMNS).withColumn("day", day_of("DateHour"))
-        rebalance(dated, "day").write.partitionBy("day").parquet(self.attempt_path("delta", batch_id, attempt))
+        dated = counts.select(*SUMMARY_COLUMNS, BATCH).withColumn("day", day_of("DateHour"))
+        rebalance(dated, BATCH, "day").write.partitionBy(BATCH, "day").parquet(f"{self.path('delta')}/attempt={attempt}")
         return attempt
 
     def _delta_paths(self, days: list[dt.date]) -> list[str]:
@@ -438,7 +474,7 @@ class AuditStore:
         """
         log = self.batch_log().where(F.arrays_overlap("delta_days", F.array(*[F.lit(d) for d in days])))
         return [
-            f"{self.attempt_path('delta', r[BATCH], r['delta_attempt'])}/day={d.isoformat()}"
+            f"{self.path('delta')}/attempt={r['delta_attempt']}/{BATCH}={r[BATCH]}/day={d.isoformat()}"
             for r in log.select(BATCH, "delta_days", "delta_attempt").collect()
             for d in set(r["delta_days"]) & set(days)
         ]
@@ -510,12 +546,29 @@ class AuditStore:
         remaining = self.batch_log().agg(F.coalesce(F.sum("rows_remaining"), F.lit(0))).first()[0]
         return PurgeCounts(cutoff, purged, int(remaining))
 
-    def record_cycle(self, batch_id: int, purge: PurgeCounts) -> None:
-        """Add the purge that ended batch ``batch_id``'s cycle to its log row."""
-        row = self._log_row(batch_id) or {"in_history": False}
-        row["cycle_rows_purged"] = purge.rows_purged
-        row["cycle_rows_remaining"] = purge.rows_remaining
-        self._write_log(batch_id, row)
+    def purge_cycles(self, batch_ids: list[int], days_to_keep: int = 3, batches_per_day: int = BATCHES_PER_DAY) -> dict[int, PurgeCounts]:
+        """Apply at once the purges that end the cycles of ``batch_ids``, which are logged, one after the other.
+
+        Each batch's log row gets the counts of its own purge, as if the next
+        cycles had not run yet. A batch that already has them keeps them.
+        """
+        logged = self.log_rows(batch_ids)
+        new = [b for b in sorted(logged) if logged[b].get("cycle_rows_remaining") is None]
+        # One row per batch that still has raw rows, which the purges keep few.
+        others = self.batch_log().where("rows_remaining > 0").select(BATCH, "rows_remaining", "summarized").collect()
+        left = {row[BATCH]: (row["rows_remaining"], row["summarized"]) for row in others if row[BATCH] not in new}
+        found = {}
+        for b in new:
+            left[b] = (logged[b]["rows_remaining"], logged[b]["summarized"])
+            cutoff = retention_cutoff(b + 1, days_to_keep, batches_per_day)
+            due = [other for other, (_, summarized) in left.items() if other is not None and other < cutoff and summarized]
+            purged = sum(left.pop(other)[0] for other in due)
+            found[b] = PurgeCounts(cutoff, purged, sum(rows for rows, _ in left.values()))
+        self._write_logs(
+            [logged[b] | {"cycle_rows_purged": found[b].rows_purged, "cycle_rows_remaining": found[b].rows_remaining} for b in new]
+        )
+        self.purge(max(batch_ids) + 1, days_to_keep, batches_per_day)
+        return found
 
     def cycle_report(self) -> DataFrame:
         """One row per finished or failed cycle: rows read, loaded, rejected, purged and left, and whether it reached the summary."""

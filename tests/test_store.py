@@ -153,7 +153,7 @@ def stop_at(monkeypatch, store, step):
     monkeypatch.setattr(store, step, stopped)
 
 
-@pytest.mark.parametrize("step", ["_write_log", "write_counts", "_rebuild_days"])
+@pytest.mark.parametrize("step", ["_write_logs", "write_counts", "_rebuild_days"])
 def test_a_failed_replay_loses_and_doubles_nothing(spark, monkeypatch, step):
     store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
     run_cycle(store, small_trace(spark, [0, 0]), 1)

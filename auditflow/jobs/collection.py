@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditflow.functions.session import scratch_dir
+from auditflow.operators.quality import BATCHES_PER_DAY
 from auditflow.plans.cycle import SCHEDULED_DAYS_TO_KEEP, backfill, cycle_files, run_cycle
 from auditflow.plans.store import AuditStore
 from auditflow.sources.tables import audit_params, trace_events, trans_audit, trans_summary
@@ -91,3 +92,16 @@ def catch_up_missed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     store.summarize_missed()
     return store.summary()
+
+
+def summary_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base summary and open counts after adding every batch older than a day to the base.
+
+    The summary is taken to lack all retained batches, so each has counts of its own first.
+    """
+    audit = trans_audit(spark, tables_dir)
+    batches = [row[0] for row in audit.select("TraceCollectBatchID").dropna().distinct().collect()]
+    store = AuditStore.create(spark, scratch_dir(spark, "compaction"), audit, trans_summary(spark, tables_dir), missed=tuple(batches))
+    store.summarize_missed()
+    store.compact(PURGE_CURRENT_BATCH_ID - BATCHES_PER_DAY)
+    return store.summary_layers()

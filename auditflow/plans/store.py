@@ -19,6 +19,13 @@ its root folder:
     Every day some batch's counts reached: the history's summary of that day
     merged with all stored counts of the day. Other days are read from the
     history as they are.
+``base/attempt=<a>/day=<d>/``
+    Once compacted: the history's summary by day, with the counts of old batches
+    added. It then takes the place of the history's summary, and a rebuild of a
+    day reads that day alone.
+``layers/version=<n>/``
+    One row per compaction: which attempt holds each day of the base, and the
+    batch id below which all counts are part of it.
 ``batch_log/TraceCollectBatchID=<b>/``
     One row per batch: rows read, loaded, rejected, purged and remaining, the
     ID and time range, whether the batch reached the summary and which days
@@ -68,6 +75,8 @@ from auditflow.operators.rollup import merge_summary, rollup_batches
 from auditflow.schemas import AUDIT, AUDIT_COLUMNS, SUMMARY, SUMMARY_COLUMNS, TRACE_COLUMNS
 
 BATCH = "TraceCollectBatchID"
+# Folder name of a partition without a value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # Batch folders emptied at once by a catch-up purge.
 PURGE_PARALLELISM = 8
 
@@ -99,6 +108,15 @@ REJECTS = StructType([*[AUDIT[c] for c in AUDIT_VALUE_COLUMNS], StructField("Tra
 DELTA = StructType([*SUMMARY.fields, StructField(BATCH, LongType()), StructField("day", DateType())])
 SUMMARY_DAYS = StructType([*SUMMARY.fields, StructField("day", DateType())])
 STATE = StructType([StructField("history_hidden", BooleanType()), StructField("generation", StringType())])
+BASE_DAY = StructType([StructField("day", DateType()), StructField("attempt", StringType())])
+LAYERS = StructType(
+    [
+        StructField("generation", StringType()),
+        StructField("horizon", LongType()),
+        StructField("days", ArrayType(BASE_DAY)),
+        StructField("version", LongType()),
+    ]
+)
 CHECKPOINTS = StructType([StructField("checkpoint", StringType()), StructField("generation", StringType())])
 _ROW_COLUMNS = [c for c in AUDIT_COLUMNS if c != BATCH]
 
@@ -140,6 +158,7 @@ class AuditStore:
         self.history_summary = history_summary.select(*SUMMARY_COLUMNS) if history_summary is not None else None
         self._log_cache: dict[int, dict] = {}
         self._state: dict | None = None
+        self._layers: dict | None = None
 
     # ---- paths and readers -------------------------------------------------
 
@@ -147,7 +166,7 @@ class AuditStore:
         return f"{self.root}/{table}"
 
     def batch_path(self, table: str, batch_id: int | None) -> str:
-        value = "__HIVE_DEFAULT_PARTITION__" if batch_id is None else str(int(batch_id))
+        value = NO_VALUE if batch_id is None else str(int(batch_id))
         return f"{self.path(table)}/{BATCH}={value}"
 
     def attempt_path(self, table: str, batch_id: int, attempt: str) -> str:
@@ -222,15 +241,31 @@ class AuditStore:
         return [r["day"] for r in self._read("summary", SUMMARY_DAYS).select("day").distinct().collect()]
 
     def summary(self) -> DataFrame:
-        """The current hourly summary: rebuilt days from the store, every other day from the history."""
+        """The current hourly summary: rebuilt days from the store, every other day from the base."""
         own = self._read("summary", SUMMARY_DAYS).select(*SUMMARY_COLUMNS)
+        return self._base_summary(without=self._own_summary_days()).unionByName(own)
+
+    def _current_layers(self) -> dict:
+        """The last compaction since the last reset; ``version`` 0 if there was none."""
+        if self._layers is None:
+            since = self._read("layers", LAYERS).where(F.col("generation").eqNullSafe(F.lit(self._current_state()["generation"])))
+            last = since.orderBy(F.desc("version")).first()
+            self._layers = last.asDict(recursive=True) if last else {"version": 0, "horizon": None, "days": []}
+        return self._layers
+
+    def _base_summary(self, days: list[dt.date] | None = None, without: list[dt.date] | None = None) -> DataFrame:
+        """Summary rows below the open counts, of ``days`` or of all days but ``without``."""
+        layers = self._current_layers()
+        if layers["version"]:
+            held = [d for d in layers["days"] if (days is None or d["day"] in days) and d["day"] not in (without or [])]
+            folders = [f"{self.path('base')}/attempt={d['attempt']}/day={d['day'] or NO_VALUE}" for d in held]
+            return self._read_folders("base", SUMMARY, folders)
         if self.history_summary is None or self._history_hidden():
-            return own
-        rebuilt = self._own_summary_days()
-        history = self.history_summary
-        if rebuilt:
-            history = history.where(~day_of("DateHour").isin(rebuilt))
-        return history.unionByName(own)
+            return self.spark.createDataFrame([], SUMMARY)
+        day = day_of("DateHour")
+        if days is not None:
+            return self.history_summary.where(day.isin(days))
+        return self.history_summary.where(~F.coalesce(day.isin(without), F.lit(False))) if without else self.history_summary
 
     def batch_log(self) -> DataFrame:
         return self._read("batch_log", BATCH_LOG)
@@ -339,6 +374,7 @@ class AuditStore:
         numbered by batch and start time after the largest logged ID. Re-running a
         batch replaces its rows. NULL logins and applications stay NULL.
         """
+        self._refuse_folded(batch_ids)
         # The files are read once; loads, rejects and counts come from this copy.
         read = reliable_checkpoint(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), self.exclude_app_like))
         accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
@@ -442,6 +478,7 @@ class AuditStore:
         return self._add_batch_counts(counts.withColumn(BATCH, F.lit(batch_id).cast("long")), [batch_id])[batch_id]
 
     def _add_batch_counts(self, counts: DataFrame, batch_ids: list[int]) -> dict[int, int]:
+        self._refuse_folded(batch_ids)
         attempt = self.write_counts(counts)
         own = self._read_folders("delta", DELTA, [f"{self.path('delta')}/attempt={attempt}"])
         # One row per batch and day.
@@ -466,30 +503,32 @@ class AuditStore:
         rebalance(dated, BATCH, "day").write.partitionBy(BATCH, "day").parquet(f"{self.path('delta')}/attempt={attempt}")
         return attempt
 
-    def _delta_paths(self, days: list[dt.date]) -> list[str]:
-        """Folders of all logged counts for ``days``.
+    def _open_counts(self, days: list[dt.date] | None = None) -> list[tuple[int, dt.date, str]]:
+        """Batch, day and folder of all logged counts that the base lacks, of ``days`` or of all days.
 
         Taken from the batch log's record of the days each batch touched, so a
         rebuild lists only the folders it reads, not every batch ever stored.
         """
-        log = self.batch_log().where(F.arrays_overlap("delta_days", F.array(*[F.lit(d) for d in days])))
+        log = self.batch_log().where("delta_attempt is not null")
+        if self._current_layers()["horizon"] is not None:
+            log = log.where(F.col(BATCH) >= self._current_layers()["horizon"])
+        if days is not None:
+            log = log.where(F.arrays_overlap("delta_days", F.array(*[F.lit(d) for d in days])))
         return [
-            f"{self.path('delta')}/attempt={r['delta_attempt']}/{BATCH}={r[BATCH]}/day={d.isoformat()}"
+            (r[BATCH], d, f"{self.path('delta')}/attempt={r['delta_attempt']}/{BATCH}={r[BATCH]}/day={d.isoformat()}")
             for r in log.select(BATCH, "delta_days", "delta_attempt").collect()
-            for d in set(r["delta_days"]) & set(days)
+            for d in r["delta_days"]
+            if days is None or d in days
         ]
 
     def _rebuild_days(self, days: list[dt.date]) -> None:
-        """Rewrite the summary of ``days`` as the history's rows merged with all stored counts."""
-        folders = self._delta_paths(days)
-        stored = self._read_folders("delta", DELTA, folders).select(*SUMMARY_COLUMNS)
-        if self.history_summary is not None and not self._history_hidden():
-            base = self.history_summary.where(day_of("DateHour").isin(days))
-        else:
-            base = self.spark.createDataFrame([], SUMMARY)
+        """Rewrite the summary of ``days`` as the base's rows merged with all open counts."""
+        counts = self._open_counts(days)
+        stored = self._read_folders("delta", DELTA, [folder for _, _, folder in counts]).select(*SUMMARY_COLUMNS)
+        base = self._base_summary(days)
         merged = merge_summary(base, stored).withColumn("day", day_of("DateHour"))
         # The write below replaces only days that have rows, so a day that lost its last counts is emptied first.
-        for day in set(days) - {dt.date.fromisoformat(folder[-10:]) for folder in folders}:
+        for day in set(days) - {day for _, day, _ in counts}:
             self.spark.createDataFrame([], SUMMARY).write.mode("overwrite").parquet(f"{self.path('summary')}/day={day.isoformat()}")
         (
             rebalance(merged, "day")
@@ -499,6 +538,52 @@ class AuditStore:
             .parquet(self.path("summary"))
         )
 
+    def compact(self, horizon: int) -> None:
+        """Add the counts of all batches below ``horizon`` to the base, so that rebuilds read few batches.
+
+        Batches that have not reached the summary yet, and those after them, stay open. The first
+        run writes the history's summary into the base by day; later runs rewrite only
+        the days that receive counts. New files count once the new row of
+        ``layers`` is written, so a stop midway changes nothing. The summary stays the same.
+        """
+        layers = self._current_layers()
+        horizon = min([horizon, *self.missed_batches()])
+        if layers["version"] and horizon <= layers["horizon"]:
+            return
+        folded = [(day, folder) for batch_id, day, folder in self._open_counts() if batch_id < horizon]
+        days = {d["day"]: d["attempt"] for d in layers["days"]}
+        if folded or not layers["version"]:
+            counts = self._read_folders("delta", DELTA, [folder for _, folder in folded]).select(*SUMMARY_COLUMNS)
+            base = self._base_summary(sorted({day for day, _ in folded}) if layers["version"] else None)
+            merged = merge_summary(base, counts).withColumn("day", day_of("DateHour"))
+            attempt = uuid.uuid4().hex
+            folder = f"{self.path('base')}/attempt={attempt}"
+            rebalance(merged, "day").write.partitionBy("day").parquet(folder)
+            written = self.spark.read.schema(SUMMARY_DAYS).parquet(folder).select("day").distinct().collect()
+            days |= {row["day"]: attempt for row in written}
+        self._write_layers(horizon, days)
+
+    def _write_layers(self, horizon: int, days: dict[dt.date, str]) -> None:
+        row = {
+            "generation": self._current_state()["generation"],
+            "horizon": horizon,
+            "days": [{"day": day, "attempt": attempt} for day, attempt in days.items()],
+            "version": self._current_layers()["version"] + 1,
+        }
+        self.spark.createDataFrame([row], LAYERS).drop("version").coalesce(1).write.parquet(f"{self.path('layers')}/version={row['version']}")
+        self._layers = row
+
+    def summary_layers(self) -> DataFrame:
+        """The base, without a ``batch_id``, and the open counts of each batch."""
+        base = self._base_summary().select(F.lit(None).cast("long").alias("batch_id"), *SUMMARY_COLUMNS)
+        counts = self._read_folders("delta", DELTA, [folder for _, _, folder in self._open_counts()])
+        return base.unionByName(counts.select(F.col(BATCH).alias("batch_id"), *SUMMARY_COLUMNS))
+
+    def _refuse_folded(self, batch_ids: list[int]) -> None:
+        horizon = self._current_layers()["horizon"]
+        if horizon is not None and min(batch_ids) < horizon:
+            raise ValueError(f"batch {min(batch_ids)} cannot be loaded again: counts below batch {horizon} are part of the base")
+
     # ---- step 3: purge -----------------------------------------------------
 
     def purge(
@@ -595,6 +680,7 @@ class AuditStore:
         must start with a fresh checkpoint afterwards.
         """
         self._log_cache.clear()
+        self._layers = None
         empty = self.spark.createDataFrame
         self._write_state(True, "overwrite")
         for table, schema, parts in [
@@ -603,6 +689,7 @@ class AuditStore:
             ("rejects", REJECTS, [BATCH]),
             ("delta", DELTA, [BATCH, "day"]),
             ("summary", SUMMARY_DAYS, ["day"]),
+            ("base", SUMMARY_DAYS, ["day"]),
             ("batch_log", BATCH_LOG, [BATCH]),
         ]:
             empty([], schema).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))

@@ -204,3 +204,35 @@ def test_checkpoints_from_before_a_reset_are_refused(spark):
     with pytest.raises(ValueError, match="reset"):
         store.bind_checkpoint("a")
     store.bind_checkpoint("b")
+
+
+def test_compaction_keeps_the_summary_and_a_rebuild_reads_its_own_day(spark, monkeypatch):
+    def cycle(batch_id, hours):
+        run_cycle(store, small_trace(spark, hours), batch_id)
+
+    history = small_trace(spark, [0, 24, 48]).selectExpr("date_trunc('hour', StartTime)::timestamp_ntz DateHour", "DatabaseName", "HostName", "LoginName", "ApplicationName", "5L Hits")
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"), history_summary=history)
+    for batch_id, hours in [(1, [0]), (2, [0, 24]), (3, [25])]:
+        cycle(batch_id, hours)
+    before = rows_of_spark(store.summary())
+    with monkeypatch.context() as patch:
+        stop_at(patch, store, "_write_layers")
+        with pytest.raises(RuntimeError, match="stopped"):
+            store.compact(3)
+    assert rows_of_spark(store.summary()) == before and sum(r["batch_id"] is None for r in store.summary_layers().collect()) == 3
+    store.compact(3)
+    layers = rows_of_spark(store.summary_layers())
+    assert sorted((row[0] or 0, row[-1]) for row in layers) == [(0, 5), (0, 6), (0, 7), (3, 1)]
+    store.compact(3)
+    store.compact(2)
+    assert rows_of_spark(store.summary_layers()) == layers and rows_of_spark(store.summary()) == before
+    with pytest.raises(ValueError, match="part of the base"):
+        store.add_counts(2, history)
+    again = AuditStore(spark, store.root, history_summary=history)
+    day = again.summary_layers().where("batch_id = 3").first()["DateHour"].date()
+    assert {str(day)} == {path.split("day=")[1][:10] for path in again._base_summary([day]).inputFiles()}
+    cycle(4, [49])
+    store.compact(5)
+    assert total_hits(store.summary()) == total_hits(store.summary_layers()) == 15 + 5
+    store.reset()
+    assert store.summary().count() == store.summary_layers().count() == 0

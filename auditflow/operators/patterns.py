@@ -14,16 +14,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.grouping import fold_sum
+from auditflow.functions.grouping import fold_group, fold_sum
 from auditflow.functions.names import day_of, fold, hour_start_of_day
+from auditflow.functions.session import reliable_checkpoint
 from auditflow.operators.noise import ADMIN_DATABASES, exclude_databases, exclude_noise_hosts
 from auditflow.operators.rollup import summary_grain
 
 # Share of a login's history below which an hour of day counts as unusual for it.
 UNUSUAL_HOUR_SHARE = 0.01
-# Peer groups formed by k-means, and buckets that hash databases and hosts into features.
+# Peer groups formed by k-means, and dimensions in which databases and hosts point; at most 64.
 PEER_GROUPS = 8
-NAME_BUCKETS = 32
+NAME_DIRECTIONS = 64
 KMEANS_SEED = 7
 # Days after which a day weighs half in the forecast, and weeks after which one of the same weekday does.
 FORECAST_DAYS = 7
@@ -111,31 +112,26 @@ def access_anomaly_scores(legit: DataFrame, loaded: DataFrame, params: DataFrame
     return out.withColumn("score", score.cast("double"))
 
 
-def login_profiles(legit: DataFrame, buckets: int = NAME_BUCKETS) -> DataFrame:
-    """Per folded login: shares of its hits by hour of day, hashed database and hashed host."""
-    rows = legit.select(
-        fold("LoginName").alias("login_key"),
-        "LoginName",
-        F.hour("DateHour").alias("hour"),
-        F.pmod(F.xxhash64(fold("DatabaseName")), F.lit(buckets)).alias("db_bucket"),
-        F.pmod(F.xxhash64(fold("HostName")), F.lit(buckets)).alias("host_bucket"),
-        "Hits",
-    )
-    total = rows.groupBy("login_key").agg(F.min("LoginName").alias("LoginName"), F.sum("Hits").alias("total"))
-
-    def shares(col: str, values: list[int], prefix: str) -> DataFrame:
-        wide = rows.groupBy("login_key").pivot(col, values).agg(F.sum("Hits"))
-        return wide.select("login_key", *[F.coalesce(F.col(str(v)), F.lit(0)).alias(f"{prefix}{v}") for v in values])
+def login_profiles(legit: DataFrame, directions: int = NAME_DIRECTIONS) -> DataFrame:
+    """Per folded login: shares of its hits by hour of day (``h``), and where its databases (``d``) and hosts (``s``) lie.
 
-    features = (
-        total.join(shares("hour", list(range(24)), "h"), "login_key")
-        .join(shares("db_bucket", list(range(buckets)), "d"), "login_key")
-        .join(shares("host_bucket", list(range(buckets)), "s"), "login_key")
-    )
-    cols = [c for c in features.columns if c[0] in "hds" and c[1:].isdigit()]
-    return features.select(
-        "login_key", "LoginName", *[(F.col(c) / F.col("total")).cast("double").alias(c) for c in cols]
-    )
+    Each name points in a direction of its own, drawn from the bits of its hash, so the distance
+    between two logins is near that between their shares of all names, however many names there are.
+    """
+    hour = F.hour("DateHour")
+    measures = {"total": F.lit(1.0)} | {f"h{k}": (hour == k).cast("double") for k in range(24)}
+    for prefix, name in [("d", "DatabaseName"), ("s", "HostName")]:
+        bits = F.xxhash64(fold(name))
+        for k in range(directions):
+            measures[f"{prefix}{k}"] = (1 - 2 * F.shiftrightunsigned(bits, k).bitwiseAND(F.lit(1))) / directions**0.5
+    sums = fold_group(
+        legit,
+        ["LoginName"],
+        pre=[F.sum(measure * F.col("Hits")).alias(name) for name, measure in measures.items()],
+        post=[F.sum(name).alias(name) for name in measures],
+    )
+    shares = [(F.col(name) / F.col("total")).alias(name) for name in measures if name != "total"]
+    return sums.select(fold("LoginName").alias("login_key"), "LoginName", *shares)
 
 
 def login_peer_groups(legit: DataFrame, k: int = PEER_GROUPS, seed: int = KMEANS_SEED) -> DataFrame:
@@ -147,7 +143,8 @@ def login_peer_groups(legit: DataFrame, k: int = PEER_GROUPS, seed: int = KMEANS
     profiles = login_profiles(legit)
     feature_cols = [c for c in profiles.columns if c not in ("login_key", "LoginName")]
     vectors = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(profiles)
-    vectors = vectors.select("login_key", "LoginName", "features")
+    # One row per login; counted, clustered and returned from one copy.
+    vectors = reliable_checkpoint(vectors.select("login_key", "LoginName", "features"))
     n = vectors.count()
     if n == 0:
         return vectors.select(

@@ -90,3 +90,17 @@ def test_peer_group_distances_are_distances_to_the_group_centre(spark, small_dir
         for n in names:
             assert groups[n]["group_size"] == len(names)
             assert abs(groups[n]["distance"] - float(np.linalg.norm(vectors[n] - centre))) < 1e-6
+
+
+def test_profiles_tell_many_databases_apart(spark):
+    legit = spark.range(300).select(
+        F.lit("2024-03-01 05:00").cast("timestamp_ntz").alias("DateHour"),
+        F.concat(F.lit("db"), "id").alias("DatabaseName"),
+        F.lit("web01").alias("HostName"),
+        F.concat(F.lit("login"), "id").alias("LoginName"),
+        F.lit(3).cast("long").alias("Hits"),
+    )
+    points = login_profiles(legit).drop("login_key", "LoginName").toPandas().to_numpy(dtype=float)
+    apart = np.linalg.norm(points[:, None] - points[None], axis=2)[np.triu_indices(len(points), 1)]
+    # Shares of two different names lie the square root of 2 apart.
+    assert abs(apart.mean() - 2**0.5) < 0.05 and apart.min() > 0.7

@@ -8,6 +8,8 @@ folder in the session's warehouse, which executors reach as well.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +40,27 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def staged_tables(spark: SparkSession, root: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a table in a new folder under ``root`` and reads it back.
+
+    The folder is deleted at the end, so a job that runs every hour leaves no
+    copies. Use it where everything that reads the tables is written before then.
+    """
+    folder = f"{root.rstrip('/')}/staged-{uuid.uuid4().hex}"
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run's intermediate tables."""
     root = checkpoint_dir(spark).rstrip("/")

@@ -10,7 +10,7 @@ Spark gives without funnelling rows through one task:
    stay together.
 2. Each range is sorted; ``monotonically_increasing_id`` then yields the row's
    position inside its partition (the partition index sits in the upper bits).
-3. The result is checkpointed so that the positions stay fixed, and a small
+3. The result is stored so that the positions stay fixed, and a small
    per-partition count (one row per partition) gives each partition its offset,
    which is broadcast back.
 
@@ -19,6 +19,8 @@ Identities are ``id_offset + global position``, starting at ``id_offset + 1``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +36,17 @@ def id_order(df: DataFrame) -> list:
     return [F.col(c).asc_nulls_first() for c in ["TraceCollectBatchID", "StartTime", *TIE_BREAK_COLUMNS] if c in df.columns]
 
 
-def assign_ids(events: DataFrame, id_offset: int | DataFrame = 0, partitions: int | None = None) -> DataFrame:
+def assign_ids(
+    events: DataFrame,
+    id_offset: int | DataFrame = 0,
+    partitions: int | None = None,
+    store: Callable[[DataFrame], DataFrame] = reliable_checkpoint,
+) -> DataFrame:
     """``events`` with a first column ``ID``: ``id_offset + 1, + 2, ...`` in start-time order.
 
     ``id_offset`` is a number, or a one-row one-column DataFrame holding it (for
-    example the largest stored ID), which is read inside the plan.
+    example the largest stored ID), which is read inside the plan. ``store``
+    writes the positions and reads them back.
     """
     spark = events.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -50,7 +58,7 @@ def assign_ids(events: DataFrame, id_offset: int | DataFrame = 0, partitions: in
         (mono - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)).alias("__pos"),
         *events.columns,
     )
-    fixed = reliable_checkpoint(positioned)
+    fixed = store(positioned)
     sizes = fixed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",

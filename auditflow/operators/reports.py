@@ -1,13 +1,13 @@
 """The audit's reports: live hourly calls, dormant databases and database trends.
 
 Catalog-driven reports join the small database catalog to the large hourly
-summary. The catalog is broadcast after a size check, so the summary is streamed
-once with no shuffle of its rows.
+summary. The planner broadcasts a catalog that is small enough, and then no summary
+row is shuffled.
 
 The trend reports keep a summary row when its hour lies in the range or equals
 the end, and give a database with no history at all one placeholder row. That
 rule is evaluated as two pushed-down parts instead of one filter after an outer
-join: the in-range rows (a ``DateHour`` range that reaches the Parquet scan) and
+join: the in-range rows (filtered right after the scan, which reads the whole history) and
 the catalog rows with no summary row at any time (an anti join on the distinct
 folded names, a single-column scan).
 """

@@ -60,7 +60,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from auditflow.functions.names import day_of
-from auditflow.functions.session import rebalance, reliable_checkpoint
+from auditflow.functions.session import rebalance, staged_tables
 from auditflow.operators.capture import (
     AUDIT_VALUE_COLUMNS,
     EXCLUDED_PROFILER,
@@ -375,28 +375,19 @@ class AuditStore:
         batch replaces its rows. NULL logins and applications stay NULL.
         """
         self._refuse_folded(batch_ids)
-        # The files are read once; loads, rejects and counts come from this copy.
-        read = reliable_checkpoint(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), self.exclude_app_like))
-        accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
-        refused = F.count_if(F.col("reason") == HOST_TOO_LONG)
-        per_batch = read.groupBy(BATCH).agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("loaded"), refused.alias("rejected"))
-        counts = {row[BATCH]: row for row in per_batch.collect()}
-        loaded = [b for b in batch_ids if b in counts and counts[b]["loaded"]]
         attempt = uuid.uuid4().hex
-        numbered = assign_ids(accepted, self.next_row_id_offset(batch_ids)).select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt"))
-        numbered.write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
         earlier = self.log_rows(batch_ids)
-        # The write below replaces only batches that have rejects now.
-        for b in earlier:
-            self.spark.createDataFrame([], REJECTS).drop(BATCH).write.mode("overwrite").parquet(self.batch_path("rejects", b))
-        rejects = reject_invalid_events(read.drop("reason"), keep=[BATCH])
-        (
-            rebalance(rejects, BATCH)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.path("rejects"))
-        )
+        with staged_tables(self.spark, self.root) as stage:
+            # The files are read once; loads, rejects and counts come from this copy.
+            read = stage(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), self.exclude_app_like))
+            refused = F.count_if(F.col("reason") == HOST_TOO_LONG)
+            per_batch = read.groupBy(BATCH).agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("loaded"), refused.alias("rejected"))
+            counts = {row[BATCH]: row for row in per_batch.collect()}
+            accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
+            numbered = assign_ids(accepted, self.next_row_id_offset(batch_ids), store=stage)
+            numbered.select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt")).write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
+            self._write_rejects(reject_invalid_events(read.drop("reason"), keep=[BATCH]), emptied=list(earlier))
+        loaded = [b for b in batch_ids if b in counts and counts[b]["loaded"]]
         written = self._read_folders("audit", AUDIT, [self.attempt_path("audit", b, attempt) for b in loaded])
         stats = written.groupBy(BATCH).agg(
             F.min("ID").alias("first_id"),
@@ -427,6 +418,18 @@ class AuditStore:
         )
         return result
 
+    def _write_rejects(self, rejects: DataFrame, emptied: list[int]) -> None:
+        """Replace the rejects of the batches that have some now, after those of the batches ``emptied``."""
+        for b in emptied:
+            self.spark.createDataFrame([], REJECTS).drop(BATCH).write.mode("overwrite").parquet(self.batch_path("rejects", b))
+        (
+            rebalance(rejects, BATCH)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(self.path("rejects"))
+        )
+
     def archive_batch(self, batch_id: int) -> None:
         """Copy batch ``batch_id``'s imported rows to ``archive``, which purges never touch."""
         self.batch_rows([batch_id]).select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,8 @@ def test_a_failed_replay_loses_and_doubles_nothing(spark, monkeypatch, step):
     assert total_hits(store.summary()) == 3 and store.is_summarized(1)
     ids = [r["ID"] for r in store.audit().collect()]
     assert len(ids) == len(set(ids)) == 3
+    # No working copy of a cycle's rows outlives it, failed cycles included.
+    assert not [name for name in os.listdir(store.root.removeprefix("file:")) if name.startswith("staged")]
 
 
 def test_a_replay_with_fewer_files_takes_its_old_counts_back(spark):

@@ -32,6 +32,9 @@ from auditflow.plans.store import AuditStore
 from auditflow.sources.trace_files import trace_reader
 
 HOURLY = "1 hour"
+# Epochs after which the pairs alerted so far are gathered in one folder.
+EPOCHS_GATHERED = 24
+PAIR = "lk string, dk string"
 
 
 def trace_stream(
@@ -117,9 +120,9 @@ def stream_rejects_quarantine(
 class EpochCounts:
     """An additive table fed by micro-batches: per-epoch counts plus a merged view.
 
-    Each epoch's counts are stored under ``epochs/epoch=<k>`` (replaced when the
-    epoch is replayed); the merged table is rebuilt from all epochs' counts of
-    the days an epoch touches.
+    Each epoch's counts are stored by day under ``counts/day=<d>/epoch=<k>`` and
+    replaced when the epoch is replayed. The days an epoch touches are merged anew from
+    their own folders, so the cost of an epoch does not grow with the age of the stream.
     """
 
     def __init__(self, spark: SparkSession, root: str, time_col: str, names: list[str], measure: str):
@@ -127,18 +130,20 @@ class EpochCounts:
         self.root = root.rstrip("/")
         self.time_col, self.names, self.measure = time_col, names, measure
 
-    def _epochs(self) -> DataFrame:
-        return self.spark.read.option("basePath", f"{self.root}/epochs").parquet(f"{self.root}/epochs")
-
     def add(self, epoch: int, counts: DataFrame) -> None:
-        dated = counts.withColumn("day", day_of(self.time_col))
-        rebalance(dated, "day").write.mode("overwrite").partitionBy("day").parquet(
-            f"{self.root}/epochs/epoch={int(epoch)}"
+        dated = counts.withColumn("day", day_of(self.time_col)).withColumn("epoch", F.lit(int(epoch)))
+        (
+            rebalance(dated, "day")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "epoch")
+            .parquet(f"{self.root}/counts")
         )
         days = [r["day"] for r in dated.select("day").distinct().collect()]
         if not days:
             return
-        stored = self._epochs().where(F.col("day").isin(days)).drop("epoch")
+        folders = [f"{self.root}/counts/day={day}" for day in days]
+        stored = self.spark.read.option("basePath", f"{self.root}/counts").parquet(*folders)
         merged = fold_group(
             stored,
             self.names,
@@ -182,7 +187,9 @@ class AccessPairs:
     """New login and database pairs seen in a stream, with their running statistics.
 
     ``stats/epoch=<k>`` holds each epoch's per-pair, per-host counts; ``alerts``
-    holds one row per pair, written by the epoch that first saw it.
+    holds one row per pair, written by the epoch that first saw it. Every
+    ``EPOCHS_GATHERED`` epochs the pairs alerted so far are gathered in one folder
+    under ``alerted``, so an epoch reads that one and the few alerts since.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -201,13 +208,19 @@ class AccessPairs:
     def _stats(self) -> DataFrame:
         return self.spark.read.option("basePath", f"{self.root}/stats").parquet(f"{self.root}/stats")
 
-    def _alerts(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("basePath", f"{self.root}/alerts").parquet(f"{self.root}/alerts")
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            return None  # no alert written yet
+    def _alerted(self, since: int, epoch: int) -> DataFrame:
+        """Pairs alerted before ``epoch``; those before ``since`` are gathered already."""
+        folders = [f"{self.root}/alerts/epoch={k}" for k in range(since, epoch)]
+        if since:
+            folders.append(f"{self.root}/alerted/before={since}")
+        return self.spark.read.schema(PAIR).parquet(*folders) if folders else self.spark.createDataFrame([], PAIR)
+
+    def alerted_before(self, epoch: int) -> DataFrame:
+        """``lk`` and ``dk`` of the pairs that earlier epochs alerted."""
+        since = epoch - epoch % EPOCHS_GATHERED
+        if since and since == epoch:
+            self._alerted(epoch - EPOCHS_GATHERED, epoch).write.mode("overwrite").parquet(f"{self.root}/alerted/before={epoch}")
+        return self._alerted(since, epoch)
 
     def add(self, epoch: int, rows: DataFrame, history: DataFrame) -> None:
         per_host = rows.groupBy(
@@ -220,19 +233,17 @@ class AccessPairs:
         )
         fresh = per_host.join(history, ["lk", "dk"], "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.root}/stats/epoch={int(epoch)}")
-        earlier = self._alerts()
         pairs = fresh.groupBy("lk", "dk").agg(
             F.min("LoginName").alias("LoginName"),
             F.min("DatabaseName").alias("DatabaseName"),
             F.min("first_seen").alias("first_seen"),
         )
-        if earlier is not None:
-            pairs = pairs.join(earlier.where(F.col("epoch") != int(epoch)).select("lk", "dk"), ["lk", "dk"], "left_anti")
+        pairs = pairs.join(self.alerted_before(int(epoch)), ["lk", "dk"], "left_anti")
         pairs.write.mode("overwrite").parquet(f"{self.root}/alerts/epoch={int(epoch)}")
 
     def alerts(self) -> DataFrame:
         """One row per new pair, as first alerted."""
-        return self._alerts()
+        return self.spark.read.option("basePath", f"{self.root}/alerts").parquet(f"{self.root}/alerts")
 
     def table(self) -> DataFrame:
         """Per new pair over the whole stream: first seen, events and distinct hosts."""

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from auditflow.operators import capture, graph, quality, statements, sweeps, usage
+from auditflow.operators import capture, graph, quality, reports, statements, sweeps, usage
 from auditflow.operators.patterns import hourly_hits_forecast
 
 SUMMARY = "DateHour string, DatabaseName string, HostName string, LoginName string, ApplicationName string, Hits long"
@@ -101,3 +101,100 @@ def test_sweeps_count_each_database_once_and_end_before_the_window_does(spark):
     params = spark.createDataFrame([("MonitoringServer", "mon"), ("SQLInstanceName", "sql")], "paramName string, paramValue string")
     found = sweeps.login_database_sweeps(events.withColumn("StartTime", F.col("StartTime").cast("timestamp_ntz")), params).collect()
     assert list(map(tuple, found)) == [("Ann", 3, at("2024-03-01 23:55"), 4)]
+
+
+TRACE = "EventClass int, HostName string, ApplicationName string, LoginName string, StartTime string, DatabaseName string, DatabaseID int, TextData string, SPID int, TraceFile string"
+AUDIT = "ID long, HostName string, ApplicationName string, LoginName string, StartTime string, DatabaseName string, DatabaseID int, TextData string, TraceCollectBatchID long"
+PARAMS = [("MonitoringServer", "mon"), ("SQLInstanceName", "sql")]
+
+
+def timed(spark, rows, schema):
+    return spark.createDataFrame(rows, schema).withColumn("StartTime", F.col("StartTime").cast("timestamp_ntz"))
+
+
+def rows_of(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def pending_trace(spark):
+    """Two invented trace files: of 05:00 with a late, a system-database and an over-long row, and of 06:00."""
+    first, second = "T_n1_20240401_05_1.trc", "T_n1_20240401_06_1.trc"
+    rows = [
+        (114, "web01", "app", "Ann", "2024-04-01 05:10:00", "Sales", 7, "select 1", 50, first),
+        (114, "web01", "app", "Ann", "2024-04-01 05:10:00", "Sales", 7, "select 1", 50, first),
+        (114, "WEB01 ", "app", "ann ", "2024-04-01 03:59:59", "sales", 7, None, 50, first),
+        (114, "web01", "app", "Ann", "2024-04-01 05:20:00", "master", 1, "select 1", 50, first),
+        (114, "h" * 31, "app", "Ann", "2024-04-01 05:30:00", "Sales", 7, "select 1", 50, first),
+        (114, None, "app", "Ann", "2024-04-01 05:40:00", "Sales", 7, "select 1", 50, first),
+        (114, "Mon", "app", "Ann", "2024-04-01 06:00:00", "hr", 8, "select 1", 50, second),
+        (114, "web02", "app", None, "2024-04-01 06:00:00", "hr", 8, "select 1", 50, second),
+    ]
+    return timed(spark, rows, TRACE)
+
+
+def test_trace_files_are_accounted_for(spark):
+    trace = pending_trace(spark)
+    assert rows_of(quality.trace_file_inventory(trace)) == [
+        ("T_n1_20240401_05_1.trc", 6, 3, 1, 2, at("2024-04-01 03:59:59"), at("2024-04-01 05:40"), 1),
+        ("T_n1_20240401_06_1.trc", 2, 2, 0, 0, at("2024-04-01 06:00"), at("2024-04-01 06:00"), 0),
+    ]
+    loaded = capture.loadable_events(trace, keep_trace_file=True)
+    assert rows_of(quality.late_trace_events(loaded)) == [(at("2024-04-01 05:00"), at("2024-04-01 03:00"), 2, 1)]
+    assert rows_of(quality.reject_reasons_by_cycle(trace)) == [
+        (at("2024-04-01 05:00"), "host_too_long", 1),
+        (at("2024-04-01 05:00"), "incomplete", 1),
+        (at("2024-04-01 05:00"), "not_captured", 1),
+    ]
+    (copied,) = quality.duplicate_trace_events(trace).collect()
+    assert (copied["LoginName"], copied["StartTime"], copied["copies"]) == ("Ann", at("2024-04-01 05:10"), 2)
+
+
+def test_new_pairs_and_hosts_leave_out_what_the_history_knows(spark):
+    loaded = capture.loadable_events(pending_trace(spark))
+    params = spark.createDataFrame(PARAMS, "paramName string, paramValue string")
+    known = summary(spark, [("2024-03-01 05:00", "HR", "web09", "", "", 1)])
+    ann = ("Ann", "Sales", at("2024-04-01 03:59:59"), 3, 1)
+    assert rows_of(quality.new_access_pairs(loaded, known, params)) == [ann]
+    assert rows_of(quality.new_access_pairs(loaded, known.limit(0), params)) == [("", "hr", at("2024-04-01 06:00"), 1, 1), ann]
+    hosts = rows_of(quality.login_new_hosts(loaded, known, params))
+    assert hosts == [("", "web02", at("2024-04-01 06:00"), 1, 1), ("Ann", "WEB01 ", at("2024-04-01 03:59:59"), 3, 1)]
+
+
+def retained_audit(spark):
+    rows = [
+        (1, "web01", "app", "Ann", "2024-03-31 05:10:00", "Sales", 7, "delete FROM t", 11),
+        (2, "web01", "app", "ann", "2024-03-31 05:20:00", "sales ", 7, "delete  from t", 11),
+        (3, "web01", "app", None, "2024-03-31 06:20:00", "hr", 8, None, 13),
+        (4, "web01", "app", "Ann", "2024-03-01 05:00:00", "Sales", 7, "x; DELETE FROM u", None),
+    ]
+    return timed(spark, rows, AUDIT)
+
+
+def test_retained_rows_are_counted_searched_and_reconciled(spark):
+    audit = retained_audit(spark)
+    assert rows_of(quality.batch_counts(audit)) == [
+        (11, 2, 1, 2, at("2024-03-31 05:10"), at("2024-03-31 05:20")),
+        (13, 1, 3, 3, at("2024-03-31 06:20"), at("2024-03-31 06:20")),
+        (None, 1, 4, 4, at("2024-03-01 05:00"), at("2024-03-01 05:00")),
+    ]
+    assert {r["ID"] for r in quality.statement_search(audit, "Delete From").collect()} == {1, 4}
+    assert [r["ID"] for r in quality.statement_search(audit, "delete from", at("2024-03-31 05:10"), at("2024-03-31 05:10")).collect()] == [1]
+    stored = summary(spark, [("2024-03-31 05:00", "SALES", "web01", "Ann", "APP", 1), ("2024-03-31 06:00", "hr", "web01", "", "app", 1)])
+    assert rows_of(quality.summary_audit_reconciliation(audit, stored)) == [(at("2024-03-31 05:00"), "SALES", "web01", "Ann", "APP", 2, 1)]
+
+
+def test_spellings_are_listed_per_column(spark):
+    found = quality.name_spelling_variants({"trans_audit": retained_audit(spark)})
+    assert [(r["column_name"], r["folded"], r["spellings"], r["rows"]) for r in found.orderBy("column_name").collect()] == [
+        ("DatabaseName", "sales", ["Sales", "sales "], 3),
+        ("LoginName", "ann", ["Ann", "ann"], 3),
+    ]
+
+
+def test_hourly_trend_takes_both_ends_and_marks_a_database_without_history(spark):
+    hours = ["2024-03-01 04:00", "2024-03-01 05:00", "2024-03-01 06:00", "2024-03-01 07:00"]
+    history = summary(spark, [*[(h, "sales ", "h", "l", "", 2) for h in hours], (hours[1], "SALES", "h2", "l", "", 3)])
+    catalog = spark.createDataFrame([("Sales",), ("idle",)], "name string")
+    span = (at(hours[1]), at(hours[2]))
+    assert rows_of(reports.database_trends_hourly(catalog, history, *span, "SALES")) == [("Sales", at(hours[1]), 5), ("Sales", at(hours[2]), 2)]
+    assert rows_of(reports.database_trends_hourly(catalog, history, *span, "idle")) == [("idle", None, None)]

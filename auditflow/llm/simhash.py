@@ -63,14 +63,19 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every row of ``docs``."""
+def _of_text(shingle_words: int):
+    """Function of a column of UTF-8 texts that gives their fingerprints."""
 
     @F.pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle_words) for text in texts], dtype="int64")
 
-    return docs.select("doc_id", of_text(utf8(F.col("text"))).alias("fingerprint"))
+    return of_text
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (long) of every row of ``docs``."""
+    return docs.select("doc_id", _of_text(shingle_words)(utf8(F.col("text"))).alias("fingerprint"))
 
 
 def spanning_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,13 +144,8 @@ def fingerprint_links(distinct: DataFrame, radius: int = RADIUS) -> DataFrame:
     )
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
-    included. Null and wordless texts have fingerprint 0 and link like any other.
-    Repeated rows each give a row. A null ``doc_id`` never names a component.
-    """
+def _linked(docs: DataFrame, shingle_words: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """The ``fingerprints`` of ``docs``, and for each different one its ``component`` and the smallest ``doc_id`` in that."""
     rows = reliable_checkpoint(fingerprints(docs, shingle_words))
     firsts = reliable_checkpoint(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(fingerprint_links(firsts, radius))
@@ -153,14 +153,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
         "component", F.coalesce("component", "fingerprint")
     )
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    components = named.select("fingerprint", "component").join(smallest, "component").drop("component")
+    return rows, named.select("fingerprint", "component").join(smallest, "component")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
+    included. Null and wordless texts have fingerprint 0 and link like any other.
+    Repeated rows each give a row. A null ``doc_id`` never names a component.
+    """
+    rows, components = _linked(docs, shingle_words, radius)
     return rows.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each component: that with the smallest ``doc_id``.
+    """``docs`` with one row of each component: one with its smallest ``doc_id``, or any row if none has an id.
 
-    Rows with a null ``doc_id`` stay, and rows that share a ``doc_id`` stay or go together.
+    Rows are told apart by ``doc_id``. Those without one, or that share one, are told
+    apart by their fingerprint instead; where there are none, that step is left out.
     """
-    others = near_duplicates(docs, shingle_words, radius).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    rows, components = _linked(docs, shingle_words, radius)
+    others = rows.join(components, "fingerprint").where("doc_id > component_id").select("doc_id")
+    shared = rows.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id")
+    gone = others.union(shared).distinct().hint("shuffle_hash")
+    kept = docs.where("doc_id is not null").join(gone, "doc_id", "left_anti").select(docs.columns)
+    if shared.isEmpty():
+        return kept
+    unclear = docs.join(shared.withColumnRenamed("doc_id", "shared_id"), F.col("doc_id").eqNullSafe(F.col("shared_id")), "left_semi")
+    # One row for each fingerprint and id first, so that a large group of copies is never gathered.
+    first = F.min_by("doc", F.xxhash64("doc.text"))
+    distinct = (
+        unclear.select(F.struct("*").alias("doc"), "doc_id", _of_text(shingle_words)(utf8(F.col("text"))).alias("fingerprint"))
+        .groupBy("fingerprint", "doc_id")
+        .agg(first.alias("doc"))
+    )
+    picked = distinct.join(components, "fingerprint").where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(first.alias("doc"))
+    return kept.unionByName(picked.select("doc.*"))

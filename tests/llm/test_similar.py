@@ -60,7 +60,7 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [(3, prose(1, 90)), (1, prose(1, 90)), (2, prose(2, 90)), (None, prose(1, 90)), (9, None), (8, "")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [1, 2, 8, None]
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 8]
 
 
 def test_later_copies_of_three_lines_go(spark):
@@ -105,3 +105,13 @@ def test_top_k_of_few_rows(spark):
     frame = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [1, 2, 3])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in topk.top_k(frame, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]
     assert topk.top_k(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    one, two, three = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, one), (1, one), (None, one), (4, one), (5, two), (5, three), (6, three), (None, prose(7, 60)), (None, prose(7, 60)), (8, prose(8, 60))]
+    docs = documents(spark, rows).withColumn("fingerprint", F.lit("extra"))
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    want = [(1, one), (5, two), (5, three), (None, prose(7, 60)), (8, prose(8, 60))]
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect()) == sorted((doc or 0, text) for doc, text in want)

@@ -81,7 +81,7 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
     reached = (
         targets.alias("t")
         .join(parts.alias("p"), F.col("t.source").eqNullSafe(F.col("p.source")))
-        .where((F.col("before") <= F.col("missing")) & (F.col("missing") < F.col("before") + F.col("size")))
+        .where((F.col("missing") > 0) & (F.col("before") <= F.col("missing")) & (F.col("missing") < F.col("before") + F.col("size")))
         .select("t.source", "part", "before", "missing")
     )
     by_place = Window.partitionBy("p.source").orderBy("at")

@@ -70,3 +70,10 @@ def test_targets_equal_repeated_sharing(spark):
     assert sorted(map(tuple, rows), key=str) == sorted(
         map(tuple, mixing.mix(docs).select("doc.source", "size", "source_size", "target", "repeats").collect()), key=str
     )
+
+
+def test_documents_without_words_are_read_no_more_often_than_others(spark):
+    # The second source is asked for more than it may give, so all of it is read twice.
+    docs = documents(spark, [*[(doc, prose(doc, 9)) for doc in range(60)], *[(doc, None) for doc in range(60, 90)]], source=lambda doc: "ab"[doc % 5 == 0])
+    rows = mixing.mix(docs, weights=(1.0, 9.0)).select("doc.source", "repeats").distinct().collect()
+    assert max(r["repeats"] for r in rows) == 2 and {r["repeats"] for r in rows if r["source"] == "b"} == {2}

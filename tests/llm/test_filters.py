@@ -133,6 +133,40 @@ def test_licences_come_from_the_nearest_folder(spark):
     assert licenses.file_licenses(frame.limit(0)).count() == 0
 
 
+def test_common_notices_name_their_licence(spark):
+    gnu = "# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# later."
+    wanted = {
+        "Licensed under the MIT License.": "MIT",
+        "MIT License\n\nCopyright (c) 2020 A. Writer": "MIT",
+        "This project is licensed under the terms of the MIT license, see LICENSE.md.": "MIT",
+        "Apache License": "Apache-2.0",
+        "// SPDX-License-Identifier: MIT\npackage main": "MIT",
+        "/* SPDX-License-Identifier: Apache-2.0 */": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n The licenses for most software": "GPL-2.0",
+        gnu.format("", 3): "GPL-3.0",
+        gnu.format("Affero ", 3): "AGPL-3.0",
+        gnu.format("Lesser ", 2.1): "LGPL-2.1",
+        "Distributed under the GPLv3 license": "GPL-3.0",
+        "Licensed under the GPL.": "GPL-1.0-or-later",
+        "This work is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License.": "CC-BY-NC-SA-3.0",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        f"{prose(1, 400)}. Released under the MIT License. {prose(2, 400)}.": "MIT",
+        "Licensed under the Elastic License 2.0.": None,
+        "All rights reserved. This software is licensed, not sold.": None,
+        "You need a fishing license from the town hall in 3 of these districts.": None,
+        "The use of a licensed copy is subject to these conditions.": None,
+        "Free software license": None,
+    }
+    frame = spark.createDataFrame([(str(at), text) for at, text in enumerate(wanted)], "path string, text string")
+    found = {int(r["path"]): r["license"] for r in licenses.file_licenses(frame).collect()}
+    assert {text: found[at] for at, text in enumerate(wanted)} == wanted
+
+
 def test_ordinal_regression_orders_grades():
     draw = np.random.default_rng(1)
     has = draw.random((3000, 6)) < 0.3

@@ -1,9 +1,10 @@
-"""Removal of repeated lines by windows of three lines.
+"""Removal of repeated passages by windows of three sentences or short lines.
 
-Every run of three neighbouring lines is hashed. The first place of a window, by
-``doc_id`` and line number, stays. At every later place its three lines are
-covered, overlapping windows merge, and covered lines are removed. A removed line
-therefore has a copy at an earlier place, and short lines that only repeat on
+Texts are cut into pieces at line breaks and at the ends of sentences, so that a passage within one long
+line is found too. Every run of three neighbouring pieces is hashed. The first place of a window, by
+``doc_id`` and place in the text, stays. At every later place its three pieces are
+covered, overlapping windows merge, and covered pieces are removed. A removed piece
+therefore has a copy at an earlier place, and short pieces that only repeat on
 their own stay.
 """
 
@@ -14,49 +15,69 @@ from pyspark.sql import functions as F
 
 from auditflow.functions.session import reliable_checkpoint
 
-WINDOW_LINES = 3
+WINDOW_PIECES = 3
+# The place between two sentences of a line; the white space stays with the first.
+SENTENCE_BREAK = r"(?<=\s)(?=\S)(?<=[.!?]\s{1,9})|(?<=[。！？])(?=\S)"
 
 
-def line_windows(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id``, ``at`` (number of the first line, from 0) and a 128-bit ``hash`` of each window.
+def stripped(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"^\s+|\s+$", ""))
 
-    White space around lines does not count. Blank lines belong to no window, which runs on past them.
+
+def piece_windows(docs: DataFrame, window: int = WINDOW_PIECES) -> DataFrame:
+    """``doc_id``, ``at`` (number of the first piece, from 0) and a 128-bit ``hash`` of each window.
+
+    White space around pieces does not count. Blank ones have no number and belong to no window, which runs on past them.
     """
-    lines = F.split("text", "\n").alias("lines")
-    numbered = F.transform("lines", lambda line, at: F.struct(at.alias("at"), F.trim(F.regexp_replace(line, r"^\s+|\s+$", "")).alias("line")))
-    filled = docs.where("doc_id is not null").select("doc_id", lines).select("doc_id", F.filter(numbered, lambda one: one["line"] != "").alias("lines"))
+    pieces = F.filter(F.transform(F.split("text", rf"\n|{SENTENCE_BREAK}"), stripped), lambda piece: piece != "")
+    filled = docs.where("doc_id is not null").select("doc_id", pieces.alias("pieces"))
 
     def start(at: Column) -> Column:
-        own = [F.get("lines", at + k) for k in range(window)]
-        words = [one["line"] for one in own]
-        # The lines' numbers are kept as well, since blank lines may lie between them.
-        covered = F.array(*[one["at"] for one in own])
-        return F.struct(F.struct(F.xxhash64(*words), F.xxhash64(F.lit(1), *words)).alias("hash"), own[0]["at"].alias("at"), covered.alias("covered"))
+        words = [F.get("pieces", at + k) for k in range(window)]
+        return F.struct(F.struct(F.xxhash64(*words), F.xxhash64(F.lit(1), *words)).alias("hash"), at.alias("at"))
 
-    places = F.when(F.size("lines") >= window, F.transform(F.sequence(F.lit(0), F.size("lines") - window), start))
+    places = F.when(F.size("pieces") >= window, F.transform(F.sequence(F.lit(0), F.size("pieces") - window), start))
     return filled.select("doc_id", F.explode(places).alias("w")).select("doc_id", "w.*")
 
 
-def repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id`` and the sorted numbers of the ``lines`` that later places of repeated windows cover."""
-    windows = reliable_checkpoint(line_windows(docs, window))
+def repeated_pieces(docs: DataFrame, window: int = WINDOW_PIECES) -> DataFrame:
+    """``doc_id`` and the sorted numbers of the ``pieces`` that later places of repeated windows cover."""
+    windows = reliable_checkpoint(piece_windows(docs, window))
     firsts = (
         windows.groupBy("hash").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
     )
     later = windows.join(firsts, "hash").where(F.struct("doc_id", "at") > F.col("first"))
-    covered = later.select("doc_id", F.explode("covered").alias("line")).distinct()
-    return covered.groupBy("doc_id").agg(F.array_sort(F.collect_list("line")).alias("lines"))
+    covered = later.select("doc_id", F.explode(F.sequence("at", F.col("at") + (window - 1))).alias("piece")).distinct()
+    return covered.groupBy("doc_id").agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+
+
+def without_pieces(text: Column, removed: Column) -> Column:
+    """The text without the pieces of these numbers; a line goes when all of it does."""
+    lines = F.transform(F.split(text, "\n"), lambda line: F.split(line, SENTENCE_BREAK))
+
+    def place(line: Column, part: Column) -> Column:
+        return F.shiftleft(line.cast("long"), 32) + part
+
+    # Numbers count filled pieces only.
+    numbered = F.flatten(F.transform(lines, lambda line, at: F.transform(line, lambda piece, part: F.when(stripped(piece) != "", place(at, part)))))
+    gone = F.filter(F.filter(numbered, lambda one: one.isNotNull()), lambda one, number: F.array_contains(removed, number))
+
+    def left(gone: Column) -> Column:
+        kept = F.transform(lines, lambda line, at: F.filter(line, lambda piece, part: ~F.array_contains(gone, place(at, part))))
+        return F.array_join(F.transform(F.filter(kept, lambda line: F.size(line) > 0), lambda line: F.array_join(line, "")), "\n")
+
+    # Handed over as an element, so that it is worked out once and not for every piece.
+    return F.transform(F.array(gone), left)[0]
 
 
-def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
-    """``doc_id``, ``text`` without repeated lines, and ``n_removed``, for every row of ``docs``.
+def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_PIECES) -> DataFrame:
+    """``doc_id``, ``text`` without repeated pieces, and ``n_removed``, their number, for every row of ``docs``.
 
     Texts without a repeated window are unchanged, as are null texts, texts of fewer
-    lines than a window, and rows without a ``doc_id``. Rows that share a ``doc_id`` lose the
-    same lines.
+    pieces than a window, and rows without a ``doc_id``. Rows that share a ``doc_id`` lose the
+    same pieces.
     """
-    repeated = repeated_lines(docs, window).withColumnRenamed("lines", "removed").hint("shuffle_hash")
+    repeated = repeated_pieces(docs, window).withColumnRenamed("pieces", "removed").hint("shuffle_hash")
     removed = F.coalesce("removed", F.array().cast("array<int>"))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed", at))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(without_pieces(F.col("text"), F.col("removed")))
     return docs.select("doc_id", "text").join(repeated, "doc_id", "left").select("doc_id", text.alias("text"), F.size(removed).alias("n_removed"))

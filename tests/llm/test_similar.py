@@ -80,6 +80,18 @@ def test_later_copies_of_three_lines_go(spark):
     }
 
 
+def test_later_copies_of_sentences_within_long_lines_go(spark):
+    passage = "One is here. Two is there!  Is three? Four"
+    docs = documents(spark, [(1, f"Start. {passage}."), (2, f"Other start. {passage} ends.\n\nLast."), (3, "Two is there!\nIs three? Four.\nNew."), (4, "One is here. Two is there! New.")])
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.drop_repeated_lines(docs).collect()}
+    assert found == {
+        1: (f"Start. {passage}.", 0),
+        2: ("Other start. Four ends.\n\nLast.", 3),
+        3: ("New.", 3),
+        4: ("One is here. Two is there! New.", 0),
+    }
+
+
 @pytest.mark.parametrize("blocks", [16_384, 50])
 def test_top_k_equals_a_full_scan(spark, monkeypatch, blocks):
     monkeypatch.setattr(topk, "VECTOR_BLOCK", blocks)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, flag: str, most_rows: in
         .limit(most_rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+
+
+def summed(parts: DataFrame, size: int, kind: type) -> np.ndarray:
+    """Sum of the arrays of ``size`` numbers that the one column of ``parts`` holds as bytes.
+
+    Arrays are added in three levels, so no task and not the driver receives one from every partition.
+    """
+    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], dtype=kind))
+    return arrays.treeAggregate(np.zeros(size, dtype=kind), np.add, np.add, depth=3)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import decontamination, lines, mixing, pii, quality, sharding, simhash, topk, toxicity
+from auditflow.llm import decontamination, lines, mixing, pii, quality, sharding, simhash, topk, toxicity, whitening
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +88,25 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counts = [F.expr(f"bigint(size(filter(base, span -> span.kind = {k})))").alias(f"n_{kind}") for k, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding, one row each."""
+    scaled = whitening.scaled_components(F.col("embedding"))
+    vectors = whitening.usable(table(spark, tables_dir, "embeddings").select("vec_id", scaled.alias("vector")))
+    model = whitening.fit_whitening(vectors)
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    error = whitening.identity_error(vectors, model)
+    explained = [float(part) for part in model.explained()[: whitening.COMPONENTS]]
+    parts = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(explained), F.col("at") + 1).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

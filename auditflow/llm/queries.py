@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import decontamination, lines, mixing, pii, quality, sharding, simhash, topk, toxicity, whitening
+from auditflow.llm import decontamination, lines, mixing, packing, pii, quality, sharding, simhash, topk, toxicity, whitening
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -110,3 +112,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.element_at(F.lit(explained), F.col("at") + 1).alias("explained"),
         F.lit(error).alias("identity_error"),
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document cut into pieces that fill training sequences of 4096 tokens.
+
+    ``tokenizer`` is the path of its file, by default ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(table(spark, tables_dir, "documents"), path)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditflow.llm import decontamination, lines, mixing, packing, pii, quality, sharding, simhash, topk, toxicity, whitening
+from auditflow.llm import decontamination, lines, mixing, packing, pii, prefix_trie, quality, sharding, simhash, topk, toxicity, whitening
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -121,3 +121,10 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(table(spark, tables_dir, "documents"), path)
+
+
+def conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prefixes that conversations share once each begins with up to five turns of the first conversation of its hundred."""
+    conv = F.col("conv_id")
+    head = F.crc32(conv.cast("string").cast("binary")) % 6
+    return prefix_trie.prefix_trie(table(spark, tables_dir, "conversations"), conv - conv % 100, head.cast("int"), 5)

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditflow.operators import approx, graph, noise, patterns, reports, rollup, statements, sweeps, usage
+from auditflow.operators import approx, cube, graph, hops, noise, patterns, reports, rollup, statements, sweeps, usage
 from auditflow.operators.capture import captured, complete, cut_to_audit_widths, loadable_events
 from auditflow.sources.tables import audit_params, database_catalog, trace_events, trans_audit, trans_summary
 
@@ -251,3 +251,13 @@ def login_database_sweeps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statement_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retained statements per database and pattern, with how many logins use each."""
     return statements.statement_patterns(trans_audit(spark, tables_dir))
+
+
+def login_host_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every retained event with the login's last earlier event on another host, to find shared or stolen logins."""
+    return hops.login_host_hops(trans_audit(spark, tables_dir), audit_params(spark, tables_dir))
+
+
+def usage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Noise-free hits and active hours at every level of day, database, login and host."""
+    return cube.usage_cube(_legit(spark, tables_dir))

@@ -51,7 +51,7 @@ def trace_stream(
     return reader.load(landing).select(*TRACE_COLUMNS)
 
 
-def _start(writer, checkpoint: str, drain: bool, interval: str) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, drain: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
     return writer.start()
@@ -81,7 +81,7 @@ def stream_ingest(
     def cycle(batch: DataFrame, epoch: int) -> None:
         run_cycle(store, batch, first_batch_id + int(epoch), days_to_keep, archive=archive)
 
-    return _start(trace.writeStream.foreachBatch(cycle), checkpoint, drain, interval)
+    return start_stream(trace.writeStream.foreachBatch(cycle), checkpoint, drain, interval)
 
 
 def stream_summary(
@@ -103,7 +103,7 @@ def stream_summary(
     def add(batch: DataFrame, epoch: int) -> None:
         store.add_counts(first_batch_id + int(epoch), rollup_events(loadable_events(batch)))
 
-    return _start(trace.writeStream.foreachBatch(add), checkpoint, drain, interval)
+    return start_stream(trace.writeStream.foreachBatch(add), checkpoint, drain, interval)
 
 
 def stream_rejects_quarantine(
@@ -114,7 +114,7 @@ def stream_rejects_quarantine(
     Stateless, so the Parquet file sink's own commit log gives exactly-once output.
     """
     writer = quarantine(trace).writeStream.format("parquet").option("path", quarantine_path).outputMode("append")
-    return _start(writer, checkpoint, drain, interval)
+    return start_stream(writer, checkpoint, drain, interval)
 
 
 class EpochCounts:
@@ -180,7 +180,7 @@ def stream_live_calls(
     def add(batch: DataFrame, epoch: int) -> None:
         table.add(epoch, live_hourly_calls(exclude_noise_hosts(loadable_events(batch), params)))
 
-    return _start(trace.writeStream.foreachBatch(add), checkpoint, drain, interval), table
+    return start_stream(trace.writeStream.foreachBatch(add), checkpoint, drain, interval), table
 
 
 class AccessPairs:
@@ -292,5 +292,5 @@ def stream_new_access_alerts(
         rows = rows.withColumn("LoginName", summary_login("LoginName"))
         pairs.add(epoch, rows, history)
 
-    return _start(trace.writeStream.foreachBatch(add), checkpoint, drain, interval), pairs
+    return start_stream(trace.writeStream.foreachBatch(add), checkpoint, drain, interval), pairs
 

@@ -30,7 +30,7 @@ END_OF_TEXT = 2
 # Pieces packed together in one task.
 GROUP_PIECES = 50_000
 # Bytes of text tokenised at once.
-TEXT_AT_ONCE = 2**25
+TEXT_AT_ONCE = 2**22
 WORDS_AT_ONCE = 2000
 # A lower-case word of Latin letters.
 PLAIN_WORD = r"^[a-zß-öø-ÿ]+$"
@@ -119,7 +119,9 @@ class WordTokenizer:
         self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(found.ids, dtype=np.int32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A few at a time, as the tokenizer's own results take many times the room of the ids.
+        batches = (texts[at : at + 64] for at in range(0, len(texts), 64))
+        return [np.array(found.ids, dtype=np.int32) for some in batches for found in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
 
     def words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of different words, one after the other, with each word's start and length there."""
@@ -152,7 +154,9 @@ class WordTokenizer:
         word = coded.indices.to_numpy()
         sizes = lengths[word]
         after = np.cumsum(sizes)
-        ids = flat[np.repeat(starts[word] - after + sizes, sizes) + np.arange(after[-1] if len(after) else 0)]
+        places = np.repeat(starts[word] - after + sizes, sizes)
+        places += np.arange(len(places))
+        ids = flat[places]
         ends = np.append(0, after)[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
         found = [ids[a:b] for a, b in zip(ends, ends[1:])]
         whole = np.flatnonzero(special.to_numpy(zero_copy_only=False))
@@ -178,6 +182,8 @@ def token_pieces(docs: DataFrame, path: str, most: int = Limits.tokens) -> DataF
             for low, high in zip([0, *bounds], [*bounds, len(sizes)]):
                 if low < high:
                     yield pieces_of(batch.slice(low, high - low), tokenizer)
+                    # Else the worker holds on to the room of the largest texts.
+                    pa.default_memory_pool().release_unused()
 
     def pieces_of(batch: pa.RecordBatch, tokenizer: WordTokenizer) -> pa.RecordBatch:
         owner, rows = [], []

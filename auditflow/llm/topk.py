@@ -12,7 +12,9 @@ query block and a vector block is one task, so neither side has to fit in one pl
 
 from __future__ import annotations
 
-from math import ceil
+import heapq
+from decimal import Decimal
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +29,23 @@ VECTOR_BLOCK = 16_384
 QUERY_BLOCK = 2_048
 # Queries bounded at once within a task.
 QUERIES_AT_ONCE = 64
-# Components beyond this would overflow the 64-bit score of vectors with up to 2**15 components.
-LARGEST = 2**23
+# Scores up to this are exact in the floating-point numbers that bound them.
+EXACT_SCORE = 2**51
 
 
 def whole_components(vectors: Column, scale: int = 1024) -> Column:
-    """``floor(scale * x)`` of each component as long; null if any is null, not finite or beyond ``LARGEST``."""
+    """``floor(scale * x)`` of each component as long; null if any is null or not finite.
+
+    A component beyond 64 bits becomes the nearest number that fits.
+    """
     whole = F.transform(vectors, lambda x: F.floor(F.lit(float(scale)) * x.cast("double")))
-    finite = F.forall(vectors, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) <= LARGEST / scale))
-    return F.when(finite, whole)
+    return F.when(F.forall(vectors, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), whole)
 
 
-def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int = K) -> list[tuple[int, int, int]]:
-    """``(query_id, vec_id, score)`` of the ``k`` best vectors of this block for each query, ties to the smaller id.
+def best_of_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int = K) -> list[tuple[int, int, int]]:
+    """``(query row, vec_id, score)`` of the ``k`` best vectors of this block for each query, ties to the smaller id.
 
-    Vectors are sorted by id. A vector is never found by the query of its own id.
+    Vectors are sorted by id. A row never finds itself.
     """
     low = vectors.min(axis=0)
     step = np.maximum(1, -(-(vectors.max(axis=0) - low + 1) // CELLS))
@@ -55,7 +59,7 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         upper = ((middle @ some.T.astype(np.float64)) + reach) / 2
         lower = upper - reach
         for column, query in enumerate(some):
-            own = ids != query_ids[at + column]
+            own = rows != query_rows[at + column]
             bound, least = upper[own, column], lower[own, column]
             rest, rest_ids = vectors[own], ids[own]
             if len(rest) > k:
@@ -72,7 +76,28 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
                 scores = np.concatenate([scores, rest[chunk] @ query])
                 read += len(chunk)
             best = np.lexsort((rest_ids[order[:read]], -scores))[:k]
-            found += [(int(query_ids[at + column]), int(rest_ids[order[b]]), int(scores[b])) for b in best]
+            found += [(int(query_rows[at + column]), int(rest_ids[order[b]]), int(scores[b])) for b in best]
+    return found
+
+
+def best_of_large(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int = K) -> list[tuple[int, int, int]]:
+    """The same by a full scan with whole numbers of any size, for vectors whose scores may be too large to bound."""
+    found, whole = [], vectors.astype(object)
+    for query, own in zip(queries.astype(object), query_rows):
+        best = heapq.nsmallest(k, ((-score, number) for score, number, row in zip(whole @ query, ids.tolist(), rows) if row != own))
+        found += [(int(own), number, -score) for score, number in best]
+    return found
+
+
+def search_block(queries: np.ndarray, query_rows: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int = K) -> list[tuple[int, int, int]]:
+    """The best of a block, where large vectors are searched apart; at most ``2 * k`` for each query."""
+    most = isqrt(EXACT_SCORE // vectors.shape[1])
+    # Compared on both sides, as the least 64-bit number has no positive twin.
+    asks, held = (((side >= -most) & (side <= most)).all(axis=1) for side in (queries, vectors))
+    found = []
+    for search, q, v in ((best_of_block, asks, held), (best_of_large, asks, ~held), (best_of_large, ~asks, np.ones_like(held))):
+        if q.any() and v.any():
+            found += search(queries[q], query_rows[q], vectors[v], rows[v], ids[v], k)
     return found
 
 
@@ -81,20 +106,20 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector`` (whole numbers). Null vectors and rows without
     ``vec_id`` take no part. Scores are only taken between vectors of one length. Rows that repeat a
-    ``vec_id`` count once.
+    ``vec_id`` are rows of their own: each asks, and each is found. A score beyond 64 bits is ranked as it is and shown as the nearest number that fits.
     """
-    rows = reliable_checkpoint(
-        vectors.dropna(subset=["vec_id", "vector"]).where(F.size("vector") > 0).dropDuplicates(["vec_id"]).select("vec_id", "vector", is_query.alias("asks"))
-    )
+    filled = vectors.dropna(subset=["vec_id", "vector"]).where(F.size("vector") > 0)
+    rows = reliable_checkpoint(filled.select("vec_id", "vector", is_query.alias("asks"))).withColumn("row", F.monotonically_increasing_id())
     n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     vector_blocks, query_blocks = max(1, ceil(n / VECTOR_BLOCK)), max(1, ceil(asking / QUERY_BLOCK))
 
     def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int, side: bool) -> DataFrame:
         return rows.select(
             "vec_id",
+            "row",
             "vector",
             F.size("vector").alias("length"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(own),
+            F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other),
             F.lit(side).alias("query"),
         )
@@ -104,15 +129,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     )
 
     def search(table: pa.Table) -> pa.Table:
-        asks = table.column("query").to_numpy()
-        ids = table.column("vec_id").to_numpy()
-        flat = table.column("vector").combine_chunks().flatten().to_numpy()
-        both = flat.reshape(len(ids), -1)
+        asks, ids, own = (table.column(name).to_numpy() for name in ("query", "vec_id", "row"))
+        both = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         order = np.flatnonzero(~asks)
-        order = order[np.argsort(ids[order])]
-        found = best_of_block(both[asks], ids[asks], both[order], ids[order], k) if len(order) and asks.any() else []
-        return pa.table({name: pa.array([row[i] for row in found], pa.int64()) for i, name in enumerate(("query_id", "vec_id", "score"))})
-
-    near = pairs.groupBy("length", "queries", "block").applyInArrow(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        order = order[np.argsort(ids[order], kind="stable")]
+        found = search_block(both[asks], own[asks], both[order], own[order], ids[order], k) if len(order) and asks.any() else []
+        asked = dict(zip(own[asks].tolist(), ids[asks].tolist()))
+        columns = [[row for row, *_ in found], [asked[row] for row, *_ in found], [number for _, number, _ in found], [Decimal(score) for *_, score in found]]
+        return pa.table(dict(zip(("row", "query_id", "vec_id", "exact"), map(pa.array, columns, kinds))))
+
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.decimal128(38, 0))
+    near = pairs.groupBy("length", "queries", "block").applyInArrow(search, "row long, query_id long, vec_id long, exact decimal(38,0)")
+    best = Window.partitionBy("row").orderBy(F.col("exact").desc(), "vec_id")
+    score = F.greatest(F.least("exact", F.lit(2**63 - 1)), F.lit(-(2**63) + 1)).cast("long")
+    ranked = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

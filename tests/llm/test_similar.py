@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -106,13 +107,32 @@ def test_top_k_equals_a_full_scan(spark, monkeypatch, blocks):
     found = sorted(map(tuple, topk.top_k(whole, F.col("vec_id") % 20 == 0).collect()))
     numbers = np.floor(1024 * vectors).astype(int)
     want = []
+    # The repeated row is found like any other.
+    numbers, ids = np.vstack([numbers, numbers[7]]), np.append(np.arange(300), 7)
     for query in range(0, 300, 20):
         scores = numbers @ numbers[query]
-        best = [i for i in np.lexsort((np.arange(300), -scores)) if i != query][:10]
-        want += [(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)]
+        best = [i for i in np.lexsort((ids, -scores)) if i != query][:10]
+        want += [(query, rank, ids[i], scores[i]) for rank, i in enumerate(best, 1)]
     assert found == want
 
 
+def test_large_components_and_repeated_queries_take_part(spark):
+    draw = np.random.default_rng(6)
+    vectors = [[float(x) for x in v] for v in draw.normal(0, 1, (60, 4))]
+    vectors[3][1], vectors[4][0], vectors[20][2], vectors[21] = 9000.0, -3e6, 1e12, [4e15] * 4
+    rows = [*enumerate(vectors), (20, vectors[5]), (20, vectors[5])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = frame.select("vec_id", topk.whole_components(F.col("embedding")).alias("vector"))
+    found = sorted(map(tuple, topk.top_k(whole, F.col("vec_id") % 20 == 0).collect()))
+    numbers = [(i, [math.floor(1024 * x) for x in v]) for i, v in rows]
+    want = []
+    for at, (query, asked) in enumerate(numbers):
+        if query % 20 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(asked, v)), i) for k, (i, v) in enumerate(numbers) if k != at)
+            want += [(query, rank, i, min(max(-score, -(2**63) + 1), 2**63 - 1)) for rank, (score, i) in enumerate(scores[:10], 1)]
+    assert found == sorted(want)
+
+
 def test_top_k_of_few_rows(spark):
     frame = spark.createDataFrame([(0, [1, 2]), (1, [3, 4]), (2, [1, 2, 3])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in topk.top_k(frame, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 11)]

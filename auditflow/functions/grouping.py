@@ -77,3 +77,11 @@ def fold_count(df: DataFrame, names: Sequence[str], keys: Sequence[str] = (), ou
         post=[F.sum("__n").cast("long").alias(out)],
     ).select(*keys, *names, out)
 
+
+
+def respelled(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with each of the ``names`` in its smallest spelling over all rows."""
+    for name in names:
+        spellings = df.groupBy(name).agg(F.lit(1)).groupBy(fold(name).alias(_fold_key(name))).agg(F.min(name).alias("__shown"))
+        df = df.join(spellings, fold(name) == F.col(_fold_key(name))).withColumn(name, F.col("__shown")).drop(_fold_key(name), "__shown")
+    return df

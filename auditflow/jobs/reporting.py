@@ -10,7 +10,25 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditflow.operators import approx, cube, graph, hops, noise, patterns, reports, rollup, statements, sweeps, usage
+from auditflow.functions.session import scratch_dir
+from auditflow.operators import (
+    approx,
+    cube,
+    graph,
+    hops,
+    lifetimes,
+    noise,
+    paths,
+    patterns,
+    ranks,
+    reports,
+    rollup,
+    statements,
+    sweeps,
+    together,
+    trailing,
+    usage,
+)
 from auditflow.operators.capture import captured, complete, cut_to_audit_widths, loadable_events
 from auditflow.sources.tables import audit_params, database_catalog, trace_events, trans_audit, trans_summary
 
@@ -195,6 +213,12 @@ def loaded_trace_rows(spark: SparkSession, tables_dir: str, keep_trace_file: boo
     return loadable_events(trace_events(spark, tables_dir), keep_trace_file=keep_trace_file)
 
 
+def _all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained raw rows and what an import of the pending trace would add."""
+    events = trans_audit(spark, tables_dir).drop("ID", "TraceCollectBatchID")
+    return events.unionByName(loaded_trace_rows(spark, tables_dir))
+
+
 def approx_distinct_logins_per_database(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct logins per database and day (HLL sketches), for dashboards."""
     return approx.approx_distinct_logins_per_database(_legit(spark, tables_dir))
@@ -244,8 +268,7 @@ def database_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def login_database_sweeps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Most databases each login used within ten minutes, over the retained raw rows and the pending trace."""
-    events = trans_audit(spark, tables_dir).drop("ID", "TraceCollectBatchID")
-    return sweeps.login_database_sweeps(events.unionByName(loaded_trace_rows(spark, tables_dir)), audit_params(spark, tables_dir))
+    return sweeps.login_database_sweeps(_all_events(spark, tables_dir), audit_params(spark, tables_dir))
 
 
 def statement_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,3 +284,36 @@ def login_host_hops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def usage_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Noise-free hits and active hours at every level of day, database, login and host."""
     return cube.usage_cube(_legit(spark, tables_dir))
+
+
+def databases_used_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of databases that logins use in the same hour, in at least ten such hours."""
+    return together.databases_used_together(_legit(spark, tables_dir))
+
+
+def database_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which at least three logins move through two to five databases."""
+    return paths.database_paths(_all_events(spark, tables_dir), audit_params(spark, tables_dir))
+
+
+def database_load_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady load of each database, parted where its use changed for good."""
+    return lifetimes.database_load_periods(_legit(spark, tables_dir))
+
+
+def database_reuse_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each database has been idle, and the chance that it stays unused for another day."""
+    return lifetimes.database_reuse_chance(_legit(spark, tables_dir))
+
+
+def key_logins_and_databases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins and databases ranked by how strongly they are tied to other important ones."""
+    return ranks.key_logins_and_databases(_legit(spark, tables_dir))
+
+
+def trailing_active_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About how many logins used each database in the last 7 and 30 days, for every day."""
+    folder = scratch_dir(spark, "login-digests")
+    trailing.store_digests(_legit(spark, tables_dir), folder)
+    schema = "database string, DatabaseName string, digest binary, day date"
+    return trailing.trailing_active_logins(spark.read.schema(schema).parquet(folder))

@@ -12,7 +12,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.names import day_of, fold
+from auditflow.functions.grouping import respelled
+from auditflow.functions.names import day_of
 
 LEVELS = ["DatabaseName", "LoginName", "HostName"]
 
@@ -24,9 +25,7 @@ def usage_cube(legit: DataFrame) -> DataFrame:
     """
     spelled = legit.withColumn("day", day_of("DateHour"))
     rows = spelled.groupBy("day", *LEVELS).agg(F.sum("Hits").alias("Hits"), F.bit_or(F.expr("shiftleft(1, hour(DateHour))")).alias("hours"))
-    for name in LEVELS:
-        names = legit.groupBy(name).agg(F.lit(1)).groupBy(fold(name).alias("key")).agg(F.min(name).alias("shown"))
-        rows = rows.join(names, fold(name) == F.col("key")).withColumn(name, F.col("shown")).drop("key", "shown")
+    rows = respelled(rows, *LEVELS)
     sets = [["day", *kept] for size in range(len(LEVELS) + 1) for kept in combinations(LEVELS, size)]
     daily = rows.groupingSets(sets, "day", *LEVELS).agg(F.grouping_id().alias("level"), F.sum("Hits").alias("Hits"), F.bit_or("hours").alias("hours"))
     daily = daily.withColumn("hours", F.bit_count("hours").cast("long"))

@@ -1,8 +1,8 @@
 """The audit's stored tables and the steps of the hourly collection cycle.
 
 A store has two layers. Its *history* is the raw audit table and the hourly
-summary it was opened over; they are read in place and never copied or
-changed. Everything the store does itself lives as partitioned Parquet under
+summary it was opened over, which it never changes. The raw rows are read in place; the
+summary is copied by day once. Everything the store does itself lives as partitioned Parquet under
 its root folder:
 
 ``audit/TraceCollectBatchID=<b>/attempt=<a>/``
@@ -18,16 +18,15 @@ its root folder:
 ``summary/day=<d>/``
     Every day some batch's counts reached: the history's summary of that day
     merged with all stored counts of the day. Other days are read from the
-    history as they are.
+    base as they are.
 ``base/attempt=<a>/day=<d>/``
-    Once compacted: the history's summary by day, with the counts of old batches
-    added. It then takes the place of the history's summary, and a rebuild of a
-    day reads that day alone.
+    The history's summary by day, copied when the store is created, so that a rebuild of a
+    day reads that day alone. Compaction adds the counts of old batches.
 ``layers/version=<n>/``
-    One row per compaction: which attempt holds each day of the base, and the
-    batch id below which all counts are part of it.
+    Which attempt holds each day of the base, and the batch id below which all
+    counts are part of it; one row at creation and for each compaction.
 ``batch_log/TraceCollectBatchID=<b>/``
-    One row per batch: rows read, loaded, rejected, purged and remaining, the
+    The last row of each batch counts: rows read, loaded, rejected, purged and remaining, the
     ID and time range, whether the batch reached the summary and which days
     its counts touch (so a rebuild reads only those folders), whether its
     rows are still read from the history, and the rows the purge ending its
@@ -103,6 +102,8 @@ BATCH_LOG = StructType(
         StructField(BATCH, LongType()),
     ]
 )
+# A change adds a row; the one with the highest number counts.
+LOG_CHANGES = StructType([StructField("change", LongType()), *BATCH_LOG.fields])
 REJECTS = StructType([*[AUDIT[c] for c in AUDIT_VALUE_COLUMNS], StructField("TraceFile", StringType()),
                       StructField("reason", StringType()), StructField(BATCH, LongType())])
 DELTA = StructType([*SUMMARY.fields, StructField(BATCH, LongType()), StructField("day", DateType())])
@@ -159,6 +160,7 @@ class AuditStore:
         self._log_cache: dict[int, dict] = {}
         self._state: dict | None = None
         self._layers: dict | None = None
+        self._changes: int | None = None
 
     # ---- paths and readers -------------------------------------------------
 
@@ -246,7 +248,7 @@ class AuditStore:
         return self._base_summary(without=self._own_summary_days()).unionByName(own)
 
     def _current_layers(self) -> dict:
-        """The last compaction since the last reset; ``version`` 0 if there was none."""
+        """What the base holds since the last reset; nothing at ``version`` 0."""
         if self._layers is None:
             since = self._read("layers", LAYERS).where(F.col("generation").eqNullSafe(F.lit(self._current_state()["generation"])))
             last = since.orderBy(F.desc("version")).first()
@@ -256,19 +258,17 @@ class AuditStore:
     def _base_summary(self, days: list[dt.date] | None = None, without: list[dt.date] | None = None) -> DataFrame:
         """Summary rows below the open counts, of ``days`` or of all days but ``without``."""
         layers = self._current_layers()
-        if layers["version"]:
-            held = [d for d in layers["days"] if (days is None or d["day"] in days) and d["day"] not in (without or [])]
-            folders = [f"{self.path('base')}/attempt={d['attempt']}/day={d['day'] or NO_VALUE}" for d in held]
-            return self._read_folders("base", SUMMARY, folders)
-        if self.history_summary is None or self._history_hidden():
-            return self.spark.createDataFrame([], SUMMARY)
-        day = day_of("DateHour")
-        if days is not None:
-            return self.history_summary.where(day.isin(days))
-        return self.history_summary.where(~F.coalesce(day.isin(without), F.lit(False))) if without else self.history_summary
+        if not layers["version"] and self.history_summary is not None and not self._history_hidden():
+            raise ValueError(f"the store in {self.root} was not created to its end; create it anew in another folder")
+        held = [d for d in layers["days"] if (days is None or d["day"] in days) and d["day"] not in (without or [])]
+        folders = [f"{self.path('base')}/attempt={d['attempt']}/day={d['day'] or NO_VALUE}" for d in held]
+        return self._read_folders("base", SUMMARY, folders)
 
     def batch_log(self) -> DataFrame:
-        return self._read("batch_log", BATCH_LOG)
+        """The latest log row of each batch."""
+        values = [name for name in BATCH_LOG.names if name != BATCH]
+        latest = self._read("batch_log", LOG_CHANGES).groupBy(BATCH).agg(F.max_by(F.struct(*values), "change").alias("row"))
+        return latest.select("row.*", BATCH)
 
     def archive(self) -> DataFrame:
         """Every archived raw row, purged batches included."""
@@ -291,6 +291,7 @@ class AuditStore:
         The history's batches are logged (one aggregate over its batch id, ID
         and start time) as already summarized, so the retention purge may
         retire them; all but those in ``missed``, whose counts the summary lacks.
+        The history's summary is copied by day, so that a cycle reads only the days it touches.
         A folder that already holds a store is refused.
         """
         store = cls(spark, root, history_audit, history_summary, exclude_app_like)
@@ -317,7 +318,10 @@ class AuditStore:
                 F.lit(True).alias("in_history"),
                 BATCH,
             )
+        log = log.withColumn("change", F.lit(0).cast("long"))
         rebalance(log, BATCH).write.mode("overwrite").partitionBy(BATCH).parquet(store.path("batch_log"))
+        if store.history_summary is not None:
+            store._write_layers(None, store._write_base(store.history_summary))
         return store
 
     # ---- batch log ---------------------------------------------------------
@@ -330,17 +334,15 @@ class AuditStore:
         return {b: dict(self._log_cache[b]) for b in batch_ids if b in self._log_cache}
 
     def _write_logs(self, rows: list[dict]) -> None:
-        """Rewrite the log rows of one or more batches in one job."""
+        """Log new rows for one or more batches. Earlier ones stay, so a stop while writing loses none."""
         if not rows:
             return
+        if self._changes is None:
+            self._changes = self._read("batch_log", LOG_CHANGES).agg(F.max("change")).first()[0] or 0
+        self._changes += 1
         clean = [{f.name: r.get(f.name) for f in BATCH_LOG.fields} for r in rows]
-        (
-            self.spark.createDataFrame(clean, BATCH_LOG)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.path("batch_log"))
-        )
+        changed = self.spark.createDataFrame([{"change": self._changes, **r} for r in clean], LOG_CHANGES).coalesce(1)
+        changed.write.mode("append").partitionBy(BATCH).parquet(self.path("batch_log"))
         self._log_cache |= {r[BATCH]: r for r in clean}
 
     def next_row_id_offset(self, batch_ids: list[int]) -> DataFrame:
@@ -544,29 +546,30 @@ class AuditStore:
     def compact(self, horizon: int) -> None:
         """Add the counts of all batches below ``horizon`` to the base, so that rebuilds read few batches.
 
-        Batches that have not reached the summary yet, and those after them, stay open. The first
-        run writes the history's summary into the base by day; later runs rewrite only
-        the days that receive counts. New files count once the new row of
+        Batches that have not reached the summary yet, and those after them, stay open. Only
+        the days that receive counts are rewritten. New files count once the new row of
         ``layers`` is written, so a stop midway changes nothing. The summary stays the same.
         """
         layers = self._current_layers()
         horizon = min([horizon, *self.missed_batches()])
-        if layers["version"] and horizon <= layers["horizon"]:
+        if layers["horizon"] is not None and horizon <= layers["horizon"]:
             return
         folded = [(day, folder) for batch_id, day, folder in self._open_counts() if batch_id < horizon]
         days = {d["day"]: d["attempt"] for d in layers["days"]}
-        if folded or not layers["version"]:
+        if folded:
             counts = self._read_folders("delta", DELTA, [folder for _, folder in folded]).select(*SUMMARY_COLUMNS)
-            base = self._base_summary(sorted({day for day, _ in folded}) if layers["version"] else None)
-            merged = merge_summary(base, counts).withColumn("day", day_of("DateHour"))
-            attempt = uuid.uuid4().hex
-            folder = f"{self.path('base')}/attempt={attempt}"
-            rebalance(merged, "day").write.partitionBy("day").parquet(folder)
-            written = self.spark.read.schema(SUMMARY_DAYS).parquet(folder).select("day").distinct().collect()
-            days |= {row["day"]: attempt for row in written}
+            days |= self._write_base(merge_summary(self._base_summary(sorted({day for day, _ in folded})), counts))
         self._write_layers(horizon, days)
 
-    def _write_layers(self, horizon: int, days: dict[dt.date, str]) -> None:
+    def _write_base(self, summary: DataFrame) -> dict[dt.date, str]:
+        """Store ``summary`` by day as a new attempt; returns its days with the attempt."""
+        attempt = uuid.uuid4().hex
+        folder = f"{self.path('base')}/attempt={attempt}"
+        rebalance(summary.withColumn("day", day_of("DateHour")), "day").write.partitionBy("day").parquet(folder)
+        written = self.spark.read.schema(SUMMARY_DAYS).parquet(folder).select("day").distinct().collect()
+        return {row["day"]: attempt for row in written}
+
+    def _write_layers(self, horizon: int | None, days: dict[dt.date, str]) -> None:
         row = {
             "generation": self._current_state()["generation"],
             "horizon": horizon,
@@ -693,6 +696,6 @@ class AuditStore:
             ("delta", DELTA, [BATCH, "day"]),
             ("summary", SUMMARY_DAYS, ["day"]),
             ("base", SUMMARY_DAYS, ["day"]),
-            ("batch_log", BATCH_LOG, [BATCH]),
+            ("batch_log", LOG_CHANGES, [BATCH]),
         ]:
             empty([], schema).write.mode("overwrite").partitionBy(*parts).parquet(self.path(table))

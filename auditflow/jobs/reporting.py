@@ -18,6 +18,7 @@ from auditflow.operators import (
     hops,
     lifetimes,
     noise,
+    objects,
     paths,
     patterns,
     ranks,
@@ -317,3 +318,8 @@ def trailing_active_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     trailing.store_digests(_legit(spark, tables_dir), folder)
     schema = "database string, DatabaseName string, digest binary, day date"
     return trailing.trailing_active_logins(spark.read.schema(schema).parquet(folder))
+
+
+def object_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tables and procedures of each database are used, by how many logins and when last."""
+    return objects.object_usage(trans_audit(spark, tables_dir))

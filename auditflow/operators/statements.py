@@ -15,13 +15,18 @@ PREPARED = rf"(?i)^exec sp_executesql N{QUOTED}"
 NUMBER = r"(?<![0-9.\p{L}_@#$])[0-9][0-9.]*+(?![\p{L}_@#$])"
 
 
+def executed(text: Column) -> Column:
+    """The statement inside an ``sp_executesql`` call; any other text as it is."""
+    inner = F.replace(F.regexp_extract(text, PREPARED, 1), F.lit("''"), F.lit("'"))
+    return F.when(text.rlike(PREPARED), inner).otherwise(text)
+
+
 def statement_pattern(text: Column) -> Column:
     """``text`` in lower case with ``?`` for each literal, number and list of them, and single spaces.
 
     A statement sent through ``sp_executesql`` counts as the statement inside.
     """
-    inner = F.replace(F.regexp_extract(text, PREPARED, 1), F.lit("''"), F.lit("'"))
-    out = F.when(text.rlike(PREPARED), inner).otherwise(text)
+    out = executed(text)
     for found, shown in [(QUOTED, "?"), (NUMBER, "?"), (r"[ \t\r\n]+", " ")]:
         out = F.regexp_replace(out, found, shown)
     return F.regexp_replace(F.lower(F.trim(out)), r"\?(?: *, *\?)++", "?")

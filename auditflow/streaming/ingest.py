@@ -38,16 +38,19 @@ PAIR = "lk string, dk string"
 
 
 def trace_stream(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, fmt: str = "parquet", archive: str | None = None
 ) -> DataFrame:
     """A stream of trace rows from the export files landing under ``landing`` (a path or glob).
 
     ``max_files_per_trigger`` only spreads a backlog over several micro-batches;
-    every file is still read exactly once.
+    every file is still read exactly once. With ``archive``, a folder outside ``landing``, files move there once the
+    micro-batch that read them is committed, so the landing folder and its listing stay small.
     """
     reader = trace_reader(spark.readStream, fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
     return reader.load(landing).select(*TRACE_COLUMNS)
 
 

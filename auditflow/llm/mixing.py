@@ -35,7 +35,12 @@ def count_words(text: Column) -> Column:
 
 def draw(seed: int) -> Column:
     """The place of a document in the seeded order."""
-    return F.xxhash64(F.lit(seed), F.col("doc_id"))
+    return F.xxhash64(F.lit(seed), "doc_id", "text_key")
+
+
+def text_key() -> Column:
+    """Tells documents without a ``doc_id`` apart by their texts; null for all others."""
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key")
 
 
 def water_fill(sources: DataFrame, total: Column, most_epochs: float = MOST_EPOCHS) -> DataFrame:
@@ -58,7 +63,7 @@ def water_fill(sources: DataFrame, total: Column, most_epochs: float = MOST_EPOC
 def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = TOTAL, most_epochs: float = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
     """One row per source: ``source_size``, ``target``, ``whole`` repetitions, and ``last_draw``.
 
-    ``sizes`` holds ``doc_id``, ``source`` and ``size``. Documents whose draw is at
+    ``sizes`` holds ``doc_id``, ``text_key``, ``source`` and ``size``. Documents whose draw is at
     most ``last_draw`` are taken once more than ``whole``; null takes none of them.
     """
     places = sizes.groupBy("source", draw(seed).alias("at")).agg(F.sum("size").alias("size"))
@@ -104,11 +109,12 @@ def mix(docs: DataFrame, seed: int = SEED, **options) -> DataFrame:
     """``doc`` (each row of ``docs`` as a struct), ``size``, its source's ``source_size`` and ``target``, and ``repeats``.
 
     ``repeats`` is how often the document is read. A null text has no words; a null
-    ``source`` is a source of its own. Rows with one ``doc_id`` share one draw.
+    ``source`` is a source of its own. Rows with one ``doc_id`` share one draw, as do those without an
+    id that have the same text.
     """
-    sizes = reliable_checkpoint(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")))
+    sizes = reliable_checkpoint(docs.select("doc_id", text_key(), "source", count_words(F.col("text")).alias("size")))
     plan = reliable_checkpoint(plan_mix(sizes, seed=seed, **options)).withColumnRenamed("source", "of")
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", count_words(F.col("text")).alias("size"))
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", text_key(), "source", count_words(F.col("text")).alias("size"))
     more = F.coalesce(draw(seed) <= F.col("last_draw"), F.lit(False)).cast("long")
     return rows.join(broadcast_up_to(plan, MOST_BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc", "size", "source_size", "target", (F.col("whole") + more).alias("repeats")

@@ -74,7 +74,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document. A quarter of the documents, by id, never lends its labels to the fit."""
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     model = quality.fit_quality(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -59,3 +59,10 @@ def test_stages_keep_columns_and_take_effect(spark, tables):
     ids = {row["doc_id"] for row in final.select("doc_id").collect()}
     # Document 30 is a benchmark item; of the texts without words one at most stays.
     assert 30 not in ids and len(ids & {2, 3, 4}) <= 1
+
+
+def test_documents_without_ids_are_drawn_apart(spark):
+    docs = documents(spark, [(None, prose(seed, 20)) for seed in range(100, 400)], source=lambda _: "a")
+    rows = mixing.mix(docs, share=1.5).collect()
+    taken = sum(r["size"] * r["repeats"] for r in rows)
+    assert abs(taken - rows[0]["target"]) <= 20 and {r["repeats"] for r in rows} == {1, 2}

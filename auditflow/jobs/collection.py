@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from auditflow.functions.session import scratch_dir
 from auditflow.operators.quality import BATCHES_PER_DAY
-from auditflow.plans.cycle import SCHEDULED_DAYS_TO_KEEP, backfill, cycle_files, run_cycle
+from auditflow.plans.cycle import SCHEDULED_DAYS_TO_KEEP, backfill, cycle_files, reload_rejects, run_cycle
 from auditflow.plans.store import AuditStore
 from auditflow.sources.tables import audit_params, trace_events, trans_audit, trans_summary
 
@@ -94,6 +94,14 @@ def catch_up_missed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.summary()
 
 
+def reload_quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary after the 24 pending cycles and the repair of the rows they refused for a long host name."""
+    store = open_store(spark, tables_dir, "reload")
+    backfill(store, trace_events(spark, tables_dir), FIRST_PENDING_BATCH)
+    reload_rejects(store)
+    return store.summary()
+
+
 def summary_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base summary and open counts after adding every batch older than a day to the base.
 

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.operators.capture import file_hour_of_day
+from auditflow.functions.names import left
+from auditflow.operators.capture import OBJECT_ACCESS_EVENT, file_hour_of_day
 from auditflow.plans.store import BATCH, AuditStore, ImportCounts, PurgeCounts
+from auditflow.schemas import AUDIT_HOST_WIDTH
 
 # Raw retention of the hourly schedule, in days of 24 batches.
 SCHEDULED_DAYS_TO_KEEP = 1
@@ -94,3 +96,27 @@ def backfill(
         raise
     purges = store.purge_cycles(batch_ids, days_to_keep)
     return [CycleCounts(b, imported.get(b), added.get(b), purges[b]) for b in purges]
+
+
+def reload_rejects(store: AuditStore, batch_id: int | None = None) -> ImportCounts | None:
+    """Load the rows that imports refused for a long host name alone, with the name cut, as one new batch.
+
+    The batch is ``batch_id``, or the next free one; where a stream numbers its batches itself, give one that it
+    does not reach. The rows leave the store's rejects in the same write that makes the batch count. So a stop
+    before it changes nothing, and after it the next run only adds the batch to the summary. Returns the import's
+    counts, or ``None`` if there was nothing to repair.
+    """
+    refused = store.repairable_rejects()
+    sources = sorted(row[BATCH] for row in refused.select(BATCH).distinct().collect())
+    counts = None
+    if sources:
+        batch_id = store.next_batch_id() if batch_id is None else batch_id
+        repaired = (
+            refused.withColumn("HostName", left("HostName", AUDIT_HOST_WIDTH))
+            .withColumn("EventClass", F.lit(OBJECT_ACCESS_EVENT))
+            .withColumn("SPID", F.lit(None).cast("int"))
+            .withColumn(BATCH, F.lit(batch_id).cast("long"))
+        )
+        counts = store.import_batches(repaired, [batch_id], repairs=sources)[0]
+    store.summarize_missed()
+    return counts

@@ -9,7 +9,8 @@ its root folder:
     Raw events of the batches the store imported. Each attempt at an import
     writes a folder of its own; the batch log names the one that counts.
 ``rejects/TraceCollectBatchID=<b>/``
-    Rows that break a constraint of the raw table, with each reason.
+    Rows that break a constraint of the raw table, with each reason. Those that a later batch
+    holds repaired, as its log row says, no longer count.
 ``archive/TraceCollectBatchID=<b>/``
     On request, a copy of an imported batch that purges never touch.
 ``delta/attempt=<a>/TraceCollectBatchID=<b>/day=<d>/``
@@ -99,13 +100,15 @@ BATCH_LOG = StructType(
         StructField("delta_attempt", StringType()),
         StructField("cycle_rows_purged", LongType()),
         StructField("cycle_rows_remaining", LongType()),
+        # Batches whose rejects this one holds repaired.
+        StructField("repairs", ArrayType(LongType())),
         StructField(BATCH, LongType()),
     ]
 )
 # A change adds a row; the one with the highest number counts.
 LOG_CHANGES = StructType([StructField("change", LongType()), *BATCH_LOG.fields])
 REJECTS = StructType([*[AUDIT[c] for c in AUDIT_VALUE_COLUMNS], StructField("TraceFile", StringType()),
-                      StructField("reason", StringType()), StructField(BATCH, LongType())])
+                      StructField("reason", StringType()), StructField("repairable", BooleanType()), StructField(BATCH, LongType())])
 DELTA = StructType([*SUMMARY.fields, StructField(BATCH, LongType()), StructField("day", DateType())])
 SUMMARY_DAYS = StructType([*SUMMARY.fields, StructField("day", DateType())])
 STATE = StructType([StructField("history_hidden", BooleanType()), StructField("generation", StringType())])
@@ -237,7 +240,17 @@ class AuditStore:
         return self.history_audit.where(keep).unionByName(own)
 
     def rejects(self) -> DataFrame:
-        return self._read("rejects", REJECTS)
+        """Rejected rows, one for each broken constraint, without those that were loaded after a repair."""
+        return self._open_rejects().drop("repairable")
+
+    def repairable_rejects(self) -> DataFrame:
+        """Rejected rows that pass the capture rules and are complete, so only their host name is too long."""
+        return self._open_rejects().where("repairable").drop("repairable")
+
+    def _open_rejects(self) -> DataFrame:
+        rows = self._read("rejects", REJECTS)
+        repaired = self.batch_log().select(F.explode("repairs").alias("source"))
+        return rows.join(repaired, F.col("repairable") & (F.col(BATCH) == F.col("source")), "left_anti")
 
     def _own_summary_days(self) -> list[dt.date]:
         return [r["day"] for r in self._read("summary", SUMMARY_DAYS).select("day").distinct().collect()]
@@ -368,27 +381,34 @@ class AuditStore:
         """Load ``trace`` as batch ``batch_id``; see ``import_batches``."""
         return self.import_batches(trace.withColumn(BATCH, F.lit(batch_id).cast("long")), [batch_id])[0]
 
-    def import_batches(self, trace: DataFrame, batch_ids: list[int]) -> list[ImportCounts]:
+    def import_batches(self, trace: DataFrame, batch_ids: list[int], repairs: list[int] | None = None) -> list[ImportCounts]:
         """Load each row of ``trace`` into the batch its ``TraceCollectBatchID`` names, one of ``batch_ids``.
 
         Accepted rows go to ``audit``, refused ones to ``rejects``. Rows are
         classified once for all batches; accepted rows are cut to the audit widths and
         numbered by batch and start time after the largest logged ID. Re-running a
         batch replaces its rows. NULL logins and applications stay NULL.
+
+        ``repairs`` names the batches whose repaired rejects ``trace`` holds. They passed the
+        capture rules before. The log row that makes them count also takes them out of ``rejects``.
         """
         self._refuse_folded(batch_ids)
         attempt = uuid.uuid4().hex
         earlier = self.log_rows(batch_ids)
+        taken = [b for b, row in earlier.items() if row.get("repairs")]
+        if taken:
+            raise ValueError(f"batch {taken[0]} holds repaired rows and cannot be loaded again")
         with staged_tables(self.spark, self.root) as stage:
             # The files are read once; loads, rejects and counts come from this copy.
-            read = stage(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), self.exclude_app_like))
+            read = stage(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), None if repairs else self.exclude_app_like))
             refused = F.count_if(F.col("reason") == HOST_TOO_LONG)
             per_batch = read.groupBy(BATCH).agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("loaded"), refused.alias("rejected"))
             counts = {row[BATCH]: row for row in per_batch.collect()}
             accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
             numbered = assign_ids(accepted, self.next_row_id_offset(batch_ids), store=stage)
             numbered.select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt")).write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
-            self._write_rejects(reject_invalid_events(read.drop("reason"), keep=[BATCH]), emptied=list(earlier))
+            flagged = read.withColumn("repairable", F.col("reason").eqNullSafe(HOST_TOO_LONG)).drop("reason")
+            self._write_rejects(reject_invalid_events(flagged, keep=["repairable", BATCH]), emptied=list(earlier))
         loaded = [b for b in batch_ids if b in counts and counts[b]["loaded"]]
         written = self._read_folders("audit", AUDIT, [self.attempt_path("audit", b, attempt) for b in loaded])
         stats = written.groupBy(BATCH).agg(
@@ -414,6 +434,7 @@ class AuditStore:
                     "summarized": False,
                     "in_history": False,
                     "audit_attempt": attempt,
+                    "repairs": repairs,
                 }
                 for c in result
             ]
@@ -693,6 +714,7 @@ class AuditStore:
             ("audit", AUDIT, [BATCH]),
             ("archive", AUDIT, [BATCH]),
             ("rejects", REJECTS, [BATCH]),
+            ("rejects", REJECTS, [BATCH]),
             ("delta", DELTA, [BATCH, "day"]),
             ("summary", SUMMARY_DAYS, ["day"]),
             ("base", SUMMARY_DAYS, ["day"]),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from auditflow.functions.session import scratch_dir
 from auditflow.operators.capture import loadable_events, reject_invalid_events
-from auditflow.plans.cycle import backfill, cycle_files, run_cycle
+from auditflow.plans.cycle import backfill, cycle_files, reload_rejects, run_cycle
 from auditflow.plans.store import AuditStore
 from auditflow.sources.tables import trace_events, trans_audit, trans_summary
 from compare import rows_of_spark
@@ -240,3 +240,28 @@ def test_compaction_keeps_the_summary_and_a_rebuild_reads_its_own_day(spark, mon
     assert total_hits(store.summary()) == total_hits(store.summary_layers()) == 15 + 5
     store.reset()
     assert store.summary().count() == store.summary_layers().count() == 0
+
+
+def test_repaired_rejects_are_loaded_once(spark, monkeypatch):
+    long_host = F.concat(F.lit("build-agent-with-a-rather-long-name-"), "SPID")
+    refused = small_trace(spark, [0, 0, 25]).withColumn("HostName", long_host)
+    # Neither an event of another class nor one without a start is ever accepted.
+    others = refused.limit(1).withColumn("EventClass", F.lit(15)).unionByName(refused.limit(1).withColumn("StartTime", F.lit(None).cast("timestamp_ntz")))
+    store = AuditStore.create(spark, scratch_dir(spark, "test-store"))
+    run_cycle(store, small_trace(spark, [0]).unionByName(refused).unionByName(others), 1)
+    assert total_hits(store.summary()) == 1 and store.repairable_rejects().count() == 3
+    kept = store.rejects().count() - 3
+    for step, loaded in [("_write_logs", 1), ("write_counts", 4)]:
+        with monkeypatch.context() as patch:
+            stop_at(patch, store, step)
+            with pytest.raises(RuntimeError, match="stopped"):
+                reload_rejects(store)
+        assert store.audit().count() == loaded and total_hits(store.summary()) == 1
+    for _ in range(2):
+        assert reload_rejects(store) is None
+        assert total_hits(store.summary()) == 4 and store.rejects().count() == kept
+    assert {len(row["HostName"]) for row in store.audit().where("TraceCollectBatchID = 2").collect()} == {30}
+    with pytest.raises(ValueError, match="repaired"):
+        store.import_batch(small_trace(spark, [0]), 2)
+    store.reset()
+    assert store.rejects().count() == 0

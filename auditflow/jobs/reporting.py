@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from auditflow.functions.session import scratch_dir
 from auditflow.operators import (
@@ -17,6 +18,7 @@ from auditflow.operators import (
     graph,
     hops,
     lifetimes,
+    load,
     noise,
     objects,
     paths,
@@ -320,6 +322,15 @@ def trailing_active_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trailing.trailing_active_logins(spark.read.schema(schema).parquet(folder))
 
 
+def monthly_load_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of each database's hourly load by month, from the stored digests of its days."""
+    folder = scratch_dir(spark, "load-digests")
+    load.store_load_digests(_legit(spark, tables_dir), folder)
+    schema = "database string, DatabaseName string, digest binary, day date"
+    month = F.trunc("day", "month")
+    return load.load_quantiles(spark.read.schema(schema).parquet(folder), month).withColumnRenamed("period", "month")
+
+
 def object_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which tables and procedures of each database are used, by how many logins and when last."""
     return objects.object_usage(trans_audit(spark, tables_dir))

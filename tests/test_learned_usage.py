@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditflow.operators.lifetimes import database_load_periods, period_starts
+from auditflow.operators.load import load_quantiles, store_load_digests
 from auditflow.operators.ranks import key_logins_and_databases
 from auditflow.operators.together import databases_used_together
 from auditflow.operators.trailing import store_digests, trailing_active_logins
@@ -121,3 +122,23 @@ def test_trailing_logins_add_a_day_at_a_time(spark, tmp_path):
     for key, exact in want.items():
         for got, count in zip(found[key], exact):
             assert got == count if count <= 10 else abs(got - count) <= 0.05 * count
+
+
+def test_load_quantiles_of_any_days_join_stored_digests(spark, tmp_path):
+    draw = random.Random(4)
+    rows = [(hour, draw.choice(["a", "A "]), login, draw.randrange(1, 10**6)) for hour in range(6000) for login in "xy"[: draw.randint(1, 2)]]
+    frame, folder = summary(spark, rows), str(tmp_path / "digests")
+    late = F.to_date("DateHour") >= FIRST.date() + dt.timedelta(days=200)
+    for part in (frame.where(~late), frame.where(late), frame.where(late)):
+        store_load_digests(part, folder)
+    hourly: dict = {}
+    for hour, _, _, hits in rows:
+        hourly[hour] = hourly.get(hour, 0) + hits
+    digests = spark.read.parquet(folder)
+    ten_days = load_quantiles(digests.where(F.col("day") < FIRST.date() + dt.timedelta(days=10)), F.lit(0)).first()
+    first = sorted(hourly[hour] for hour in range(240))
+    assert tuple(ten_days) == ("A ", 0, 240, first[119], first[215], first[237])
+    everything, loads = load_quantiles(digests, F.lit(0)).first(), np.sort(list(hourly.values()))
+    assert everything["hours"] == 6000
+    for share, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
+        assert abs(np.searchsorted(loads, everything[name]) / 6000 - share) < 0.005

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auditflow.functions.session import scratch_dir
 from auditflow.llm import decontamination, lines, mixing, packing, pii, prefix_trie, quality, sharding, simhash, topk, toxicity, whitening
 
 
@@ -27,7 +28,7 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place of every document, with shards near equal in bytes."""
-    found = sharding.shard_documents(table(spark, tables_dir, "documents"))
+    found = sharding.shard_documents(table(spark, tables_dir, "documents"), scratch_dir(spark, "slot-maps"))
     return found.select(
         "doc_id",
         "size",

@@ -11,7 +11,8 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.session import reliable_checkpoint
@@ -86,17 +87,50 @@ def rebalanced(old: SlotMap, sizes: list[int], shards: int) -> SlotMap:
         held[empty] += sizes[slot]
 
 
-def write_map(spark, slot_map: SlotMap, folder: str) -> None:
+def stored_maps(spark: SparkSession, folder: str) -> DataFrame:
+    """``slot``, ``shard`` and ``version`` of every map in ``folder``; no rows if there is none yet."""
+    schema = "slot int, shard int, version int"
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_map(spark: SparkSession, slot_map: SlotMap, folder: str) -> None:
     """Store a version of the map in a folder of its own; a stored version never changes."""
+    if not stored_maps(spark, folder).where(F.col("version") == slot_map.version).isEmpty():
+        raise ValueError(f"version {slot_map.version} of the map already exists in {folder}")
     rows = [(slot, shard) for slot, shard in enumerate(slot_map.shards)]
-    spark.createDataFrame(rows, "slot int, shard int").coalesce(1).write.parquet(f"{folder}/version={slot_map.version}")
+    # A write that stopped midway leaves its folder without rows, which the next one fills.
+    spark.createDataFrame(rows, "slot int, shard int").coalesce(1).write.mode("append").parquet(f"{folder}/version={slot_map.version}")
 
 
-def read_map(spark, folder: str, version: int) -> SlotMap:
-    rows = spark.read.parquet(f"{folder}/version={version}").collect()
+def read_map(spark: SparkSession, folder: str, version: int) -> SlotMap:
+    rows = stored_maps(spark, folder).where(F.col("version") == version).collect()
     return SlotMap(version, tuple(row["shard"] for row in sorted(rows, key=lambda row: row["slot"])))
 
 
+def current_map(spark: SparkSession, folder: str, sizes: list[int], shards: int = SHARDS) -> SlotMap:
+    """The map for slots of these ``sizes``: the last one in ``folder``, edited where they call for it, or else a first one.
+
+    An edited or first map is stored as the next version.
+    """
+    last = stored_maps(spark, folder).agg(F.max("version")).first()[0]
+    if last is None:
+        found = new_map(sizes, shards)
+    else:
+        old = read_map(spark, folder, last)
+        if len(old.shards) != len(sizes):
+            raise ValueError(f"the map in {folder} has {len(old.shards)} slots, not {len(sizes)}")
+        found = rebalanced(old, sizes, shards)
+        if found.shards == old.shards:
+            return old
+    write_map(spark, found, folder)
+    return found
+
+
 def number_in_shards(rows: DataFrame, slot_map: SlotMap) -> DataFrame:
     """``rows`` (with a ``virtual_slot``) with their ``shard`` and gapless ``position`` in it, from 0.
 
@@ -115,9 +149,12 @@ def number_in_shards(rows: DataFrame, slot_map: SlotMap) -> DataFrame:
     return rows.withColumn("own", own).join(F.broadcast(starts), "virtual_slot").withColumn("position", F.col("start") + F.col("own")).drop("own", "start")
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
+def shard_documents(docs: DataFrame, maps: str, shards: int = SHARDS, slots: int = SLOTS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard``, ``position`` in the shard, ``virtual_slot`` and ``map_version``.
 
+    ``maps`` is the folder with the versions of the slot map. A later run on a grown table, or with another number of
+    shards, edits the last version, so most documents stay where they are.
+
     The map levels bytes: shards differ by little more than their smallest slots, unless
     one slot holds more than a shard's part. Every row is placed, repeated rows and null
     texts (no bytes) too.
@@ -131,7 +168,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) -
     sizes = [0] * slots
     for slot, size in rows.groupBy("virtual_slot").agg(F.sum("size")).collect():
         sizes[slot] = size
-    slot_map = new_map(sizes, shards)
+    slot_map = current_map(docs.sparkSession, maps, sizes, shards)
     return number_in_shards(rows, slot_map).withColumn("map_version", F.lit(slot_map.version))
 
 

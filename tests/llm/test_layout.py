@@ -11,9 +11,9 @@ from auditflow.llm import mixing, sharding
 from llm.rows import ODD, documents, prose
 
 
-def test_every_row_has_one_place(spark):
+def test_every_row_has_one_place(spark, tmp_path):
     texts = [(doc, prose(doc, 5 + doc % 40)) for doc in range(500)] + ODD
-    rows = sharding.shard_documents(documents(spark, texts)).collect()
+    rows = sharding.shard_documents(documents(spark, texts), str(tmp_path / "maps")).collect()
     assert len(rows) == len(texts)
     places = defaultdict(list)
     for row in rows:
@@ -41,6 +41,25 @@ def test_maps_level_bytes_and_edits_move_little(spark, tmp_path):
         sharding.write_map(spark, first, str(tmp_path / "maps"))
 
 
+def test_a_grown_table_keeps_most_documents_in_their_shards(spark, tmp_path):
+    texts, maps = [(doc, prose(doc, 5 + doc % 40)) for doc in range(3000)], str(tmp_path / "maps")
+
+    def run(count: int, shards: int) -> tuple[dict, list, int]:
+        rows = sharding.shard_documents(documents(spark, texts[:count]), maps, shards, 1024).collect()
+        held = [sum(row["size"] for row in rows if row["shard"] == shard) for shard in range(shards)]
+        return {row["doc_id"]: row["shard"] for row in rows}, held, rows[0]["map_version"]
+
+    before, _, first = run(2400, 8)
+    assert run(2400, 8)[::2] == (before, first) == (before, 1)
+    for count, shards, version, most in [(3000, 8, 2, 0.1), (3000, 9, 3, 0.15)]:
+        after, held, found = run(count, shards)
+        assert found == version and max(held) - min(held) < 0.02 * max(held)
+        assert sum(after[doc] != shard for doc, shard in before.items()) < most * len(before)
+        before = after
+    with pytest.raises(ValueError, match="1024 slots"):
+        sharding.shard_documents(documents(spark, texts), maps, 8, 512)
+
+
 def slow_targets(sizes: dict, weights: dict, total: float) -> dict:
     held: dict = {}
     while True:

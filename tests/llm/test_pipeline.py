@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from auditflow.functions.session import scratch_dir
 from auditflow.llm import decontamination, lines, mixing, pii, quality, sharding, simhash, toxicity
 from llm.rows import ODD, documents, prose
 
@@ -31,7 +32,7 @@ def per_row(docs, labels, benchmark):
     return {
         "toxicity": toxicity.score_toxicity(docs, labels),
         "near-duplicates": simhash.near_duplicates(docs),
-        "shards": sharding.shard_documents(docs),
+        "shards": sharding.shard_documents(docs, scratch_dir(docs.sparkSession, "maps")),
         "mix": mixing.mix(docs),
         "lines": lines.drop_repeated_lines(docs),
         "benchmark": decontamination.benchmark_overlap(docs, benchmark),

@@ -1,9 +1,9 @@
 """What logins do, kept current from the trace stream: their sessions, and what surrounds rejected rows.
 
 Neither uses a watermark: a late row changes the past however late it is, and a row from a wrong clock ends nothing
-else. Each micro-batch stores its rows, counted, by day and epoch, and then rebuilds the results of the days they
-touch from what all epochs stored there. A replayed epoch replaces its own
-rows, so stops and restarts change nothing.
+else. Each micro-batch stores its rows, counted, by day and epoch. Sessions of the days they touch are then rebuilt
+from what all epochs stored there; the context of rejected rows is worked out when it is read. A replayed epoch
+replaces its own rows, so stops and restarts change nothing.
 """
 
 from __future__ import annotations
@@ -96,13 +96,16 @@ REJECT = ", ".join(f"{name} {TRACE_EVENTS[name].dataType.simpleString()}" for na
 
 
 class RejectsInContext:
-    """Rows that an import would not load, each with what its login did within ``minutes`` (less than a day)."""
+    """Rows that an import would not load, each with what its login did within ``minutes`` (less than a day).
+
+    Micro-batches store rejected rows and counted uses. The context is worked out when it is read, once for all of
+    them, since any later file may add to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, minutes: int = CONTEXT_MINUTES):
         self.minutes = minutes
         self.rejects = DayTable(spark, f"{root}/rejects", REJECT, by_epoch=True)
         self.uses = DayTable(spark, f"{root}/uses", "login string, at long, database string, events long, day date", by_epoch=True)
-        self.stored = DayTable(spark, f"{root}/context", REJECT + "".join(f", {name} long" for name in MEASURES))
 
     def add(self, epoch: int, trace: DataFrame) -> None:
         day, number = day_of("StartTime").alias("day"), F.lit(epoch).cast("long").alias("epoch")
@@ -110,21 +113,15 @@ class RejectsInContext:
         keys = [fold("LoginName").alias("login"), micros_of(F.col("StartTime")).alias("at"), fold("DatabaseName").alias("database")]
         uses = loadable_events(trace).where(fold("LoginName") != "").groupBy(day, *keys).agg(F.count("*").alias("events"))
         self.uses.write(uses.withColumn("epoch", number))
-        # A use just after midnight is context of the day before, and the other way round.
-        used = near(self.uses.days_of(epoch))
-        self.rebuild(sorted({*self.rejects.days_of(epoch), *used}, key=str))
 
-    def rebuild(self, days: Days) -> None:
-        rejects = self.rejects.read(days).drop("epoch")
-        keyed = rejects.withColumns({"login": fold(left("LoginName", AUDIT_WIDTHS["LoginName"])), "at": micros_of(F.col("StartTime"))})
+    def table(self, days: Days | None = None) -> DataFrame:
+        """One row per rejected row so far, of ``days`` or of all, with its context as it is known now."""
+        keyed = self.rejects.read(days).withColumns({"login": fold(left("LoginName", AUDIT_WIDTHS["LoginName"])), "at": micros_of(F.col("StartTime"))})
         moments = keyed.where("login != '' and at is not null").select("login", "at").distinct()
-        found = context_of(moments, self.uses.read(near(days)), self.minutes)
+        # A use just after midnight is context of the day before, and the other way round.
+        found = context_of(moments, self.uses.read(None if days is None else near(days)), self.minutes)
         counts = [F.coalesce(name, F.lit(0)).alias(name) for name in MEASURES]
-        self.stored.write(keyed.join(found, ["login", "at"], "left").select(*REJECT_COLUMNS, *counts, "day"))
-
-    def table(self) -> DataFrame:
-        """One row per rejected row so far."""
-        return self.stored.read().select(*REJECT_COLUMNS, *MEASURES)
+        return keyed.join(found, ["login", "at"], "left").select(*REJECT_COLUMNS, *counts)
 
 
 def near(days: Days) -> Days:

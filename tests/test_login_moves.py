@@ -99,3 +99,13 @@ def test_context_arrives_in_later_files(spark, tmp_path):
     for _ in range(2):
         context.add(1, later)
         assert [row for row in now() if row[0] == "ann"] == [("ann", 1, 2, 2)] * 2
+
+
+def test_context_of_a_day_is_worked_out_when_read(spark, tmp_path):
+    context = RejectsInContext(spark, str(tmp_path))
+    context.add(0, trace(spark, [("ann", 719, "x", "h" * 31, 12), ("ann", 20, "x", "h", 12)]))
+    context.add(1, trace(spark, [("ann", 721, "x", "h", 13)]))
+    # Nothing is stored but what the files held, so a batch costs the same however many came before.
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["rejects", "uses"]
+    day = context.rejects.days_of(0)
+    assert [r["events_after"] for r in context.table(day).collect()] == [1] == [r["events_after"] for r in context.table().collect()]

@@ -82,9 +82,15 @@ def name_spelling_variants(tables: dict[str, DataFrame], columns: Sequence[str]
 
 
 def duplicate_trace_events(trace: DataFrame) -> DataFrame:
-    """Trace rows identical in all ten columns (NULL equals NULL), with their count."""
+    """Trace rows identical in all ten columns (NULL equals NULL), with their count.
+
+    Rows are counted by a hash first, so that only those whose hash occurs again are held with their texts.
+    """
+    hashed = trace.withColumn("__hash", F.xxhash64(*TRACE_COLUMNS))
+    again = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("__hash")
     return (
-        trace.groupBy(*TRACE_COLUMNS)
+        hashed.join(again.hint("shuffle_hash"), "__hash", "left_semi")
+        .groupBy(*TRACE_COLUMNS)
         .agg(F.count(F.lit(1)).cast("long").alias("copies"))
         .where(F.col("copies") > 1)
     )

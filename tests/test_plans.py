@@ -55,3 +55,15 @@ def test_counts_combine_before_the_shuffle(spark, small_dir, job):
 def test_duplicate_key_check_uses_no_window(spark, small_dir):
     text = plan(checks.check_summary_constraints(spark, small_dir))
     assert "Window" not in text and "partial_count(1)" in text
+
+
+def test_repeated_rows_are_counted_without_holding_all_texts(spark):
+    from auditflow.operators.quality import duplicate_trace_events
+    from auditflow.schemas import TRACE_EVENTS
+
+    one = (114, None, "app", "ann", None, "Sales", 7, "select 1", 1, "f.trc")
+    rows = spark.createDataFrame([one, one, (*one[:3], "Ann", *one[4:])], TRACE_EVENTS)
+    found = duplicate_trace_events(rows)
+    assert [tuple(r) for r in found.collect()] == [(*one, 2)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan

@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,8 +43,6 @@ PROPOSED = {
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]", "phone": "[0-9]{3}|\\+[0-9]"}
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(?:\.|$)){4}$"
 
-# Proposals the trees are fitted on, at most; every fifth of them calibrates the threshold.
-SAMPLE_ROWS = 20_000
 # Share of true finds asked of the spans above the threshold.
 PRECISION = 0.95
 SPAN = "array<struct<start: int, stop: int, found: string>>"
@@ -138,8 +136,11 @@ def proposals(scanned: DataFrame) -> DataFrame:
 
 
 def calibrated_threshold(judged: DataFrame, precision: float) -> float:
-    """The lowest hundredth of ``chance`` from which at least ``precision`` of the spans are strict finds; above 1 if none is."""
-    counts = judged.groupBy(F.floor(F.col("chance") * 100).alias("level")).agg(F.count("*"), F.sum("strict")).collect()
+    """The lowest hundredth of ``chance`` from which at least ``precision`` of the spans, ``held`` in each row, are strict finds.
+
+    Above 1 if there is none.
+    """
+    counts = judged.groupBy(F.floor(F.col("chance") * 100).alias("level")).agg(F.sum("held"), F.sum(F.col("strict") * F.col("held"))).collect()
     best, spans, true = 1.01, 0, 0.0
     for level, n, strict in sorted(counts, reverse=True):
         spans, true = spans + n, true + strict
@@ -148,22 +149,34 @@ def calibrated_threshold(judged: DataFrame, precision: float) -> float:
     return best
 
 
-def added_spans(scanned: DataFrame, sample_rows: int = SAMPLE_ROWS, precision: float = PRECISION) -> DataFrame:
+def known_spans(rows: DataFrame) -> DataFrame:
+    """All spans of ``proposals`` with a known answer, counted by ``features`` and ``strict``.
+
+    Every fifth one is ``held`` back to calibrate the threshold; the trees are fitted on the others, ``fitted``.
+    Spans of one format and surrounding share a row, so there are few rows however many spans.
+    """
+    held = F.pmod(F.xxhash64("row", "span"), F.lit(5)) == 0
+    known = rows.where("strict is not null").select(vector_to_array("features").alias("values"), "strict", held.alias("back"))
+    counted = known.groupBy("values", "strict").agg(F.count_if(~F.col("back")).alias("fitted"), F.count_if("back").alias("held"))
+    return counted.select(array_to_vector("values").alias("features"), "strict", F.col("fitted").cast("double").alias("fitted"), "held")
+
+
+def added_spans(scanned: DataFrame, precision: float = PRECISION) -> DataFrame:
     """``row`` and the proposed spans ``added`` to its strict ones.
 
     Where no proposal is a strict find, or none breaks a rule, there is nothing to learn from and none is added.
     """
     rows = proposals(scanned)
-    sample = reliable_checkpoint(rows.where("strict is not null").withColumn("draw", F.xxhash64("row", "span")).orderBy("draw", "row").limit(sample_rows))
-    fitting = sample.where(F.pmod("draw", F.lit(5)) != 0)
+    known = reliable_checkpoint(known_spans(rows))
+    fitting = known.where("fitted > 0")
     if fitting.select("strict").distinct().count() < 2:
         return rows.limit(0).select("row", F.array("span").alias("added"))
-    trees = GBTClassifier(labelCol="strict", maxIter=8, maxDepth=4, maxBins=16, seed=1).fit(fitting)
+    trees = GBTClassifier(labelCol="strict", weightCol="fitted", maxIter=8, maxDepth=4, maxBins=16, seed=1).fit(fitting)
 
     def judged(some: DataFrame) -> DataFrame:
         return trees.transform(some).withColumn("chance", vector_to_array("probability")[1])
 
-    threshold = calibrated_threshold(judged(sample.where(F.pmod("draw", F.lit(5)) == 0)), precision)
+    threshold = calibrated_threshold(judged(known.where("held > 0")), precision)
     chosen = judged(rows.where("strict is null")).where(F.col("chance") >= threshold)
     return chosen.groupBy("row").agg(F.collect_list("span").alias("added"))
 

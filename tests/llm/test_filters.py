@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from auditflow.llm import decontamination, licenses, pii, quality, toxicity
@@ -199,3 +200,13 @@ def test_toxic_and_poor_texts_are_told_apart_on_held_out_rows(spark):
     model = quality.fit_quality(docs, known)
     scores = dict(docs.select("doc_id", quality.quality(model, F.col("text"))).collect())
     assert all((scores[doc] >= 0.7) == bool(good) for doc, good, _ in labels[300:])
+
+
+def test_trees_learn_from_every_known_span(spark):
+    rows = spark.range(45_000).selectExpr(
+        "id as row", "named_struct('start', 0, 'kind', 2, 'stop', 16) as span", "if(id % 3 = 2, null, double(id % 3)) as strict", "array(double(id % 7)) as values"
+    )
+    known = pii.known_spans(rows.withColumn("features", array_to_vector("values"))).collect()
+    assert len(known) == 14
+    assert sum(r["fitted"] + r["held"] for r in known) == 30_000
+    assert 5_500 < sum(r["held"] for r in known) < 6_500

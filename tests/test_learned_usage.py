@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auditflow.operators.lifetimes import database_load_periods, period_starts
 from auditflow.operators.load import load_quantiles, store_load_digests
 from auditflow.operators.ranks import key_logins_and_databases
-from auditflow.operators.together import databases_used_together
+from auditflow.operators.together import closed_sets, databases_used_together
 from auditflow.operators.trailing import store_digests, trailing_active_logins
 
 FIRST = dt.datetime(2024, 1, 1)
@@ -142,3 +142,16 @@ def test_load_quantiles_of_any_days_join_stored_digests(spark, tmp_path):
     assert everything["hours"] == 6000
     for share, name in [(0.5, "p50"), (0.9, "p90"), (0.99, "p99")]:
         assert abs(np.searchsorted(loads, everything[name]) / 6000 - share) < 0.005
+
+
+def test_many_rare_databases_beside_a_common_one_cost_one_look_each():
+    class Basket(frozenset):
+        looks = 0
+
+        def __contains__(self, name):
+            Basket.looks += 1
+            return super().__contains__(name)
+
+    baskets = [Basket({"a", "b", f"c{n}"}) for n in range(500)]
+    assert closed_sets(baskets, [1] * 500, "a", 10) == [(["a", "b"], 500)]
+    assert Basket.looks <= 3 * 500

@@ -234,14 +234,15 @@ class AccessPairs:
             F.min("StartTime").alias("first_seen"),
             F.count(F.lit(1)).cast("long").alias("events"),
         )
-        fresh = per_host.join(history, ["lk", "dk"], "left_anti")
+        # Pairs are many, and small files of them large in memory, so both joins shuffle instead of broadcasting.
+        fresh = per_host.join(history.hint("merge"), ["lk", "dk"], "left_anti")
         fresh.write.mode("overwrite").parquet(f"{self.root}/stats/epoch={int(epoch)}")
         pairs = fresh.groupBy("lk", "dk").agg(
             F.min("LoginName").alias("LoginName"),
             F.min("DatabaseName").alias("DatabaseName"),
             F.min("first_seen").alias("first_seen"),
         )
-        pairs = pairs.join(self.alerted_before(int(epoch)), ["lk", "dk"], "left_anti")
+        pairs = pairs.join(self.alerted_before(int(epoch)).hint("merge"), ["lk", "dk"], "left_anti")
         pairs.write.mode("overwrite").parquet(f"{self.root}/alerts/epoch={int(epoch)}")
 
     def alerts(self) -> DataFrame:

@@ -39,3 +39,12 @@ def test_a_pair_is_alerted_once_however_many_epochs_passed(spark, monkeypatch):
             pairs.add(epoch, rows, history)
     assert sorted((r["dk"], r["epoch"]) for r in pairs.alerts().collect()) == [("b", 2), ("c", 4), ("sales", 0)]
     assert sorted((r["DatabaseName"], r["events"]) for r in pairs.table().collect()) == [("SALES", 4), ("b", 3), ("c", 2)]
+
+
+def test_pairs_of_the_history_are_not_broadcast(spark, monkeypatch):
+    pairs = ingest.AccessPairs(spark, scratch_dir(spark, "pairs"))
+    history = spark.createDataFrame([("ann", "hr")], ingest.PAIR)
+    asked = []
+    monkeypatch.setattr(type(history), "hint", lambda frame, name, *_, hint=type(history).hint: asked.append(name) or hint(frame, name))
+    pairs.add(0, spark.createDataFrame([("Ann", "Sales", "web01", "2024-04-01 05:00:00")], "LoginName string, DatabaseName string, HostName string, StartTime string"), history)
+    assert asked == ["merge", "merge"]

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditflow.functions.grouping import fold_group
 from auditflow.functions.names import day_of, fold, summary_login
-from auditflow.functions.session import rebalance
+from auditflow.functions.session import list_in_few_tasks, rebalance
 from auditflow.operators.capture import TRACE_COLUMNS, loadable_events, quarantine
 from auditflow.operators.noise import ADMIN_DATABASES, exclude_databases, exclude_noise_hosts
 from auditflow.operators.rollup import live_hourly_calls, rollup_events
@@ -46,6 +46,7 @@ def trace_stream(
     every file is still read exactly once. With ``archive``, a folder outside ``landing``, files move there once the
     micro-batch that read them is committed, so the landing folder and its listing stay small.
     """
+    list_in_few_tasks(spark)
     reader = trace_reader(spark.readStream, fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

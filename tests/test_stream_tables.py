@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from auditflow.functions.session import scratch_dir
+from auditflow.functions.session import LISTING_SETTING, scratch_dir
+from auditflow.plans.store import AuditStore
 from auditflow.streaming import ingest
 
 
@@ -48,3 +49,13 @@ def test_pairs_of_the_history_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(type(history), "hint", lambda frame, name, *_, hint=type(history).hint: asked.append(name) or hint(frame, name))
     pairs.add(0, spark.createDataFrame([("Ann", "Sales", "web01", "2024-04-01 05:00:00")], "LoginName string, DatabaseName string, HostName string, StartTime string"), history)
     assert asked == ["merge", "merge"]
+
+
+def test_files_are_listed_in_few_tasks_unless_the_session_says_otherwise(spark, tmp_path):
+    spark.conf.unset(LISTING_SETTING)
+    ingest.trace_stream(spark, str(tmp_path))
+    assert int(spark.conf.get(LISTING_SETTING)) <= 64
+    spark.conf.set(LISTING_SETTING, "7")
+    AuditStore(spark, str(tmp_path))
+    assert spark.conf.get(LISTING_SETTING) == "7"
+    spark.conf.unset(LISTING_SETTING)

@@ -60,7 +60,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from auditflow.functions.names import day_of
-from auditflow.functions.session import rebalance, staged_tables
+from auditflow.functions.session import list_in_few_tasks, rebalance, staged_tables
 from auditflow.operators.capture import (
     AUDIT_VALUE_COLUMNS,
     EXCLUDED_PROFILER,
@@ -155,6 +155,7 @@ class AuditStore:
         history_summary: DataFrame | None = None,
         exclude_app_like: str | None = EXCLUDED_PROFILER,
     ):
+        list_in_few_tasks(spark)
         self.spark = spark
         self.exclude_app_like = exclude_app_like
         self.root = root.rstrip("/")

@@ -13,9 +13,11 @@ at most a few sequences part empty.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -165,6 +167,16 @@ class WordTokenizer:
         return found
 
 
+@lru_cache(maxsize=1)
+def task_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a worker process, loaded once for all its tasks.
+
+    A task has one core. Threads of the tokenizer's own would each keep memory of the largest texts, without being faster.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, path: str, most: int = Limits.tokens) -> DataFrame:
     """Each document's token ids, closed by ``END_OF_TEXT``, cut into pieces of at most ``most``.
 
@@ -175,7 +187,7 @@ def token_pieces(docs: DataFrame, path: str, most: int = Limits.tokens) -> DataF
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = task_tokenizer(path)
         for batch in batches:
             sizes = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
             bounds = np.searchsorted(sizes, np.arange(TEXT_AT_ONCE, sizes[-1] if len(sizes) else 0, TEXT_AT_ONCE), side="right")

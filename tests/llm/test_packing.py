@@ -78,3 +78,20 @@ def test_too_large_pieces_stand_alone():
 def test_empty_table(spark, tmp_path):
     documents(spark, [(1, "x")]).limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.packed_documents(spark, str(tmp_path)).count() == 0
+
+
+def test_a_worker_loads_the_tokenizer_once_and_starts_no_threads_for_it(path):
+    """In a process of its own, as threads and settings stay with a process."""
+    import subprocess
+    import sys
+
+    code = """
+import os, sys
+from auditflow.llm.packing import task_tokenizer
+tokenizer = task_tokenizer(sys.argv[1])
+before = len(os.listdir("/proc/self/task"))
+tokenizer.encode(["some words"] * 500)
+assert task_tokenizer(sys.argv[1]) is tokenizer
+assert len(os.listdir("/proc/self/task")) == before
+"""
+    subprocess.run([sys.executable, "-c", code, path], check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditflow.functions.grouping import fold_count, fold_sum
+from auditflow.functions.grouping import fold_count, fold_stored
 from auditflow.functions.names import hour_bucket, left, summary_application, summary_login
 from auditflow.schemas import NAME_COLUMNS, SUMMARY_COLUMNS, SUMMARY_WIDTHS
 
@@ -98,7 +98,8 @@ def merge_summary(summary: DataFrame, delta: DataFrame) -> DataFrame:
     does not depend on the order or grouping of merged deltas.
     """
     both = summary.select(*SUMMARY_COLUMNS).unionByName(delta.select(*SUMMARY_COLUMNS))
-    return fold_sum(both, NAME_COLUMNS, keys=["DateHour"], measure="Hits").select(*SUMMARY_COLUMNS)
+    # Both sides are counted already, so there is little to add up before the rows of a key meet.
+    return fold_stored(both, NAME_COLUMNS, keys=["DateHour"], measure="Hits").select(*SUMMARY_COLUMNS)
 
 
 def live_hourly_calls(events: DataFrame) -> DataFrame:

@@ -408,7 +408,8 @@ class AuditStore:
             accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
             numbered = assign_ids(accepted, self.next_row_id_offset(batch_ids), store=stage)
             numbered.select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt")).write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
-            flagged = read.withColumn("repairable", F.col("reason").eqNullSafe(HOST_TOO_LONG)).drop("reason")
+            # Rows that load break no constraint.
+            flagged = read.where(F.col("reason").isNotNull()).withColumn("repairable", F.col("reason").eqNullSafe(HOST_TOO_LONG)).drop("reason")
             self._write_rejects(reject_invalid_events(flagged, keep=["repairable", BATCH]), emptied=list(earlier))
         loaded = [b for b in batch_ids if b in counts and counts[b]["loaded"]]
         written = self._read_folders("audit", AUDIT, [self.attempt_path("audit", b, attempt) for b in loaded])

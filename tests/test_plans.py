@@ -67,3 +67,11 @@ def test_repeated_rows_are_counted_without_holding_all_texts(spark):
     assert [tuple(r) for r in found.collect()] == [(*one, 2)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_summary_merge_shuffles_and_sorts_rows_once(spark, small_dir):
+    from auditflow.operators.rollup import merge_summary
+
+    summary = trans_summary(spark, small_dir)
+    text = merge_summary(summary, summary)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert text.count("Exchange hashpartitioning") == 1 and text.count("Sort [") == 1

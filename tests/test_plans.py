@@ -75,3 +75,11 @@ def test_summary_merge_shuffles_and_sorts_rows_once(spark, small_dir):
     summary = trans_summary(spark, small_dir)
     text = merge_summary(summary, summary)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
     assert text.count("Exchange hashpartitioning") == 1 and text.count("Sort [") == 1
+
+
+def test_live_view_counts_raw_rows_without_sorting_them(spark, small_dir):
+    from auditflow.jobs.views import create_report_views
+
+    create_report_views(spark, small_dir)
+    text = plan(spark.table("live_transaction_summary"))
+    assert "functions=[partial_count(1)]" in text

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from auditflow.functions.session import scratch_dir
@@ -83,3 +85,12 @@ def test_live_view_counts_raw_rows_without_sorting_them(spark, small_dir):
     create_report_views(spark, small_dir)
     text = plan(spark.table("live_transaction_summary"))
     assert "functions=[partial_count(1)]" in text
+
+
+def test_each_task_of_database_paths_holds_a_bounded_share_of_the_events(spark, small_dir, monkeypatch):
+    from auditflow.operators import paths
+
+    monkeypatch.setattr(paths, "TASK_EVENTS", 20)
+    events = trace_events(spark, small_dir).count() + trans_audit(spark, small_dir).count()
+    tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan(reporting.database_paths(spark, small_dir)))
+    assert tasks and all(events / 40 < int(n) <= events / 20 + 1 for n in tasks)

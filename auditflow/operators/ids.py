@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditflow.functions.session import reliable_checkpoint
@@ -29,6 +29,7 @@ from auditflow.functions.session import reliable_checkpoint
 # Sort key of an import, after StartTime: every remaining audit column.
 TIE_BREAK_COLUMNS = ["HostName", "ApplicationName", "LoginName", "DatabaseName", "DatabaseID", "TextData"]
 _POSITION_BITS = 33
+_PLACE = ("__part", "__pos")
 
 
 def id_order(df: DataFrame) -> list:
@@ -48,17 +49,27 @@ def assign_ids(
     example the largest stored ID), which is read inside the plan. ``store``
     writes the positions and reads them back.
     """
-    spark = events.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = id_order(events)
+    return numbered(store(positioned(events, partitions)), id_offset)
+
+
+def positioned(events: DataFrame, partitions: int | None = None, last: Column | None = None) -> DataFrame:
+    """``events`` in the order of their identities, with their places; store them before they are ``numbered``.
+
+    Rows for which ``last`` is true come after all others, which can then be numbered alone.
+    """
+    n = partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [*([] if last is None else [last.asc()]), *id_order(events)]
     ranged = events.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mono = F.monotonically_increasing_id()
-    positioned = ranged.select(
+    return ranged.select(
         F.spark_partition_id().alias("__part"),
         (mono - F.shiftleft(F.spark_partition_id().cast("long"), _POSITION_BITS)).alias("__pos"),
         *events.columns,
     )
-    fixed = store(positioned)
+
+
+def numbered(fixed: DataFrame, id_offset: int | DataFrame = 0) -> DataFrame:
+    """Stored ``positioned`` rows, or the first of them, with a first column ``ID`` instead of their places."""
     sizes = fixed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",
@@ -70,6 +81,6 @@ def assign_ids(
         base = F.lit(int(id_offset)).cast("long")
     offsets = offsets.withColumn("__base", base)
     # One offset row per partition: the broadcast is bounded by the partition count.
-    numbered = fixed.join(F.broadcast(offsets), "__part")
+    placed = fixed.join(F.broadcast(offsets), "__part")
     ident = (F.col("__base") + F.col("__before") + F.col("__pos") + 1).cast("long")
-    return numbered.select(ident.alias("ID"), *events.columns)
+    return placed.select(ident.alias("ID"), *[name for name in fixed.columns if name not in _PLACE])

@@ -46,15 +46,12 @@ def run_cycle(
     """Import ``trace`` as ``batch_id``, summarize it and any batch missed before, then purge.
 
     The purge keeps batch ids from ``batch_id + 1 - 24 * days_to_keep`` up, and
-    NULL batch ids. With ``archive`` the imported rows are also copied to the
-    store's archive, which keeps them after the purge.
+    NULL batch ids. With ``archive`` the store's archive keeps the imported rows after the purge.
     """
     imported = added = None
     failure: BaseException | None = None
     try:
-        imported = store.import_batch(trace, batch_id)
-        if archive:
-            store.archive_batch(batch_id)
+        imported = store.import_batch(trace, batch_id, archive)
         added = store.summarize_batch(batch_id)
         store.summarize_missed()
     except Exception as exc:  # the purge below still runs, as the schedule requires

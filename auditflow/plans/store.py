@@ -7,12 +7,11 @@ its root folder:
 
 ``audit/TraceCollectBatchID=<b>/attempt=<a>/``
     Raw events of the batches the store imported. Each attempt at an import
-    writes a folder of its own; the batch log names the one that counts.
+    writes a folder of its own; the batch log names the one that counts. On request a batch is
+    archived: purges then take it out of the raw table but leave its folder, which ``archive`` reads.
 ``rejects/TraceCollectBatchID=<b>/``
     Rows that break a constraint of the raw table, with each reason. Those that a later batch
     holds repaired, as its log row says, no longer count.
-``archive/TraceCollectBatchID=<b>/``
-    On request, a copy of an imported batch that purges never touch.
 ``delta/attempt=<a>/TraceCollectBatchID=<b>/day=<d>/``
     Each batch's hourly counts, kept so that re-running a batch replaces its
     counts instead of adding them twice. Again the batch log names the attempt.
@@ -69,7 +68,7 @@ from auditflow.operators.capture import (
     cut_to_audit_widths,
     reject_invalid_events,
 )
-from auditflow.operators.ids import assign_ids
+from auditflow.operators.ids import numbered, positioned
 from auditflow.operators.quality import BATCHES_PER_DAY, retention_cutoff
 from auditflow.operators.rollup import merge_summary, rollup_batches
 from auditflow.schemas import AUDIT, AUDIT_COLUMNS, SUMMARY, SUMMARY_COLUMNS, TRACE_COLUMNS
@@ -102,6 +101,8 @@ BATCH_LOG = StructType(
         StructField("cycle_rows_remaining", LongType()),
         # Batches whose rejects this one holds repaired.
         StructField("repairs", ArrayType(LongType())),
+        # Attempt whose rows stay readable after a purge.
+        StructField("archive_attempt", StringType()),
         StructField(BATCH, LongType()),
     ]
 )
@@ -286,7 +287,9 @@ class AuditStore:
 
     def archive(self) -> DataFrame:
         """Every archived raw row, purged batches included."""
-        return self._read("archive", AUDIT).select(*AUDIT_COLUMNS)
+        kept = self.batch_log().where("archive_attempt is not null").select(BATCH, "archive_attempt")
+        folders = [self.attempt_path("audit", row[BATCH], row["archive_attempt"]) for row in kept.collect()]
+        return self._read_folders("audit", AUDIT, folders).select(*AUDIT_COLUMNS)
 
     # ---- creation ----------------------------------------------------------
 
@@ -378,11 +381,13 @@ class AuditStore:
 
     # ---- step 1: import ----------------------------------------------------
 
-    def import_batch(self, trace: DataFrame, batch_id: int) -> ImportCounts:
+    def import_batch(self, trace: DataFrame, batch_id: int, archive: bool = False) -> ImportCounts:
         """Load ``trace`` as batch ``batch_id``; see ``import_batches``."""
-        return self.import_batches(trace.withColumn(BATCH, F.lit(batch_id).cast("long")), [batch_id])[0]
+        return self.import_batches(trace.withColumn(BATCH, F.lit(batch_id).cast("long")), [batch_id], archive=archive)[0]
 
-    def import_batches(self, trace: DataFrame, batch_ids: list[int], repairs: list[int] | None = None) -> list[ImportCounts]:
+    def import_batches(
+        self, trace: DataFrame, batch_ids: list[int], repairs: list[int] | None = None, archive: bool = False
+    ) -> list[ImportCounts]:
         """Load each row of ``trace`` into the batch its ``TraceCollectBatchID`` names, one of ``batch_ids``.
 
         Accepted rows go to ``audit``, refused ones to ``rejects``. Rows are
@@ -392,6 +397,7 @@ class AuditStore:
 
         ``repairs`` names the batches whose repaired rejects ``trace`` holds. They passed the
         capture rules before. The log row that makes them count also takes them out of ``rejects``.
+        With ``archive`` the loaded rows stay in ``archive`` when a purge takes them out of the raw table.
         """
         self._refuse_folded(batch_ids)
         attempt = uuid.uuid4().hex
@@ -400,32 +406,34 @@ class AuditStore:
         if taken:
             raise ValueError(f"batch {taken[0]} holds repaired rows and cannot be loaded again")
         with staged_tables(self.spark, self.root) as stage:
-            # The files are read once; loads, rejects and counts come from this copy.
-            read = stage(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), None if repairs else self.exclude_app_like))
-            refused = F.count_if(F.col("reason") == HOST_TOO_LONG)
-            per_batch = read.groupBy(BATCH).agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("loaded"), refused.alias("rejected"))
+            # One copy serves loads, rejects and counts. It is in the order of the IDs, with refused rows at its end.
+            read = cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), None if repairs else self.exclude_app_like))
+            rows = stage(positioned(read.select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason", BATCH), last=F.col("reason").isNotNull()))
+            loads, start = F.col("reason").isNull(), F.when(F.col("reason").isNull(), F.col("StartTime"))
+            per_batch = rows.groupBy(BATCH).agg(
+                F.count(F.lit(1)).alias("read"),
+                F.count_if(loads).alias("loaded"),
+                F.count_if(F.col("reason") == HOST_TOO_LONG).alias("rejected"),
+                F.min(start).alias("first_start"),
+                F.max(start).alias("last_start"),
+            )
             counts = {row[BATCH]: row for row in per_batch.collect()}
-            accepted = cut_to_audit_widths(read.where(F.col("reason").isNull())).select(*AUDIT_VALUE_COLUMNS, BATCH)
-            numbered = assign_ids(accepted, self.next_row_id_offset(batch_ids), store=stage)
-            numbered.select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt")).write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
+            last_id = self.next_row_id_offset(batch_ids).first()[0]
+            accepted = numbered(rows.where(loads), last_id).select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt"))
+            accepted.write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
             # Rows that load break no constraint.
-            flagged = read.where(F.col("reason").isNotNull()).withColumn("repairable", F.col("reason").eqNullSafe(HOST_TOO_LONG)).drop("reason")
+            flagged = rows.where(~loads).withColumn("repairable", F.col("reason").eqNullSafe(HOST_TOO_LONG)).drop("reason")
             self._write_rejects(reject_invalid_events(flagged, keep=["repairable", BATCH]), emptied=list(earlier))
-        loaded = [b for b in batch_ids if b in counts and counts[b]["loaded"]]
-        written = self._read_folders("audit", AUDIT, [self.attempt_path("audit", b, attempt) for b in loaded])
-        stats = written.groupBy(BATCH).agg(
-            F.min("ID").alias("first_id"),
-            F.max("ID").alias("last_id"),
-            F.min("StartTime").alias("first_start"),
-            F.max("StartTime").alias("last_start"),
-        )
-        ranges = {row[BATCH]: row.asDict() for row in stats.collect()}
+        ranges = {}
+        for b in sorted(b for b in counts if counts[b]["loaded"]):
+            first_id, last_id = last_id + 1, last_id + counts[b]["loaded"]
+            ranges[b] = {"first_id": first_id, "last_id": last_id, **{name: counts[b][name] for name in ("first_start", "last_start")}}
         result = [ImportCounts(b, *([counts[b][n] for n in ("read", "loaded", "rejected")] if b in counts else [0, 0, 0])) for b in batch_ids]
         # The counts of an earlier run stay in the summary until this run's replace them.
         self._write_logs(
             [
                 {
-                    **{name: earlier.get(c.batch_id, {}).get(name) for name in ("delta_days", "stale_days", "delta_attempt")},
+                    **{name: earlier.get(c.batch_id, {}).get(name) for name in ("delta_days", "stale_days", "delta_attempt", "archive_attempt")},
                     **ranges.get(c.batch_id, {}),
                     BATCH: c.batch_id,
                     "rows_read": c.rows_read,
@@ -437,6 +445,7 @@ class AuditStore:
                     "in_history": False,
                     "audit_attempt": attempt,
                     "repairs": repairs,
+                    **({"archive_attempt": attempt if c.rows_loaded else None} if archive else {}),
                 }
                 for c in result
             ]
@@ -455,10 +464,6 @@ class AuditStore:
             .parquet(self.path("rejects"))
         )
 
-    def archive_batch(self, batch_id: int) -> None:
-        """Copy batch ``batch_id``'s imported rows to ``archive``, which purges never touch."""
-        self.batch_rows([batch_id]).select(*_ROW_COLUMNS).write.mode("overwrite").parquet(self.batch_path("archive", batch_id))
-
     # ---- step 2: summarize -------------------------------------------------
 
     def summarize_batch(self, batch_id: int) -> int:
@@ -626,7 +631,7 @@ class AuditStore:
 
         Age is counted in batch ids only; NULL batch ids and the summary are
         never touched. With ``spare_unsummarized`` a batch whose counts have
-        not reached the summary is kept. An imported batch's folder is emptied;
+        not reached the summary is kept. An imported batch's folder is emptied, unless it is archived;
         a history batch is marked as gone in the log, so it is no longer read.
         """
         cutoff = retention_cutoff(current_batch_id, days_to_keep, batches_per_day)
@@ -650,6 +655,8 @@ class AuditStore:
             row["rows_purged"] = int(row.get("rows_purged") or 0) + n
             row["rows_remaining"] = 0
             row["in_history"] = False
+            if row.get("archive_attempt"):
+                row["audit_attempt"] = None
         self._write_logs(expired)
         # Normally one batch expires per cycle; a catch-up purge empties many
         # folders, which are independent small jobs.
@@ -714,8 +721,6 @@ class AuditStore:
         self._write_state(True, "overwrite")
         for table, schema, parts in [
             ("audit", AUDIT, [BATCH]),
-            ("archive", AUDIT, [BATCH]),
-            ("rejects", REJECTS, [BATCH]),
             ("rejects", REJECTS, [BATCH]),
             ("delta", DELTA, [BATCH, "day"]),
             ("summary", SUMMARY_DAYS, ["day"]),

@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from auditflow.functions.session import LISTING_SETTING, scratch_dir
+from auditflow.plans.cycle import cycle_files
 from auditflow.plans.store import AuditStore
+from auditflow.sources.tables import trace_events
 from auditflow.streaming import ingest
 
 
@@ -59,3 +61,16 @@ def test_files_are_listed_in_few_tasks_unless_the_session_says_otherwise(spark,
     AuditStore(spark, str(tmp_path))
     assert spark.conf.get(LISTING_SETTING) == "7"
     spark.conf.unset(LISTING_SETTING)
+
+
+def test_purged_batches_stay_in_the_archive_without_a_copy(spark, small_dir):
+    store = AuditStore.create(spark, scratch_dir(spark, "archived"))
+    files = cycle_files(trace_events(spark, small_dir), 0)
+    loaded = store.import_batch(files, 1, archive=True).rows_loaded
+    store.import_batch(files, 2)
+    store.summarize_batches([1, 2])
+    assert store.purge(100, 1).rows_purged == 2 * loaded
+    assert store.audit().count() == 0
+    kept = store.archive()
+    assert {row[0] for row in kept.select("TraceCollectBatchID").distinct().collect()} == {1} and kept.count() == loaded
+    assert all("/audit/" in file for file in kept.inputFiles())

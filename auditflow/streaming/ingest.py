@@ -55,6 +55,14 @@ def trace_stream(
     return reader.load(landing).select(*TRACE_COLUMNS)
 
 
+def without_statements(trace: DataFrame) -> DataFrame:
+    """Trace rows without their statement texts, for streams that do not use them.
+
+    Micro-batches read every column of their stream, used or not, and the texts are most of a trace file.
+    """
+    return trace.withColumn("TextData", F.lit(None).cast("string"))
+
+
 def start_stream(writer, checkpoint: str, drain: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
@@ -77,7 +85,7 @@ def stream_ingest(
     consumes every landed file and stops; otherwise a cycle runs every
     ``interval``. One checkpoint belongs to one store: a new checkpoint
     restarts at micro-batch 0 and would replace earlier batches. A checkpoint from
-    before a reset of the store is refused. ``archive`` keeps a copy of every loaded row
+    before a reset of the store is refused. ``archive`` keeps every loaded row
     beyond the retention; leave it off in production.
     """
     store.bind_checkpoint(checkpoint)
@@ -107,7 +115,7 @@ def stream_summary(
     def add(batch: DataFrame, epoch: int) -> None:
         store.add_counts(first_batch_id + int(epoch), rollup_events(loadable_events(batch)))
 
-    return start_stream(trace.writeStream.foreachBatch(add), checkpoint, drain, interval)
+    return start_stream(without_statements(trace).writeStream.foreachBatch(add), checkpoint, drain, interval)
 
 
 def stream_rejects_quarantine(
@@ -184,7 +192,7 @@ def stream_live_calls(
     def add(batch: DataFrame, epoch: int) -> None:
         table.add(epoch, live_hourly_calls(exclude_noise_hosts(loadable_events(batch), params)))
 
-    return start_stream(trace.writeStream.foreachBatch(add), checkpoint, drain, interval), table
+    return start_stream(without_statements(trace).writeStream.foreachBatch(add), checkpoint, drain, interval), table
 
 
 class AccessPairs:
@@ -297,5 +305,5 @@ def stream_new_access_alerts(
         rows = rows.withColumn("LoginName", summary_login("LoginName"))
         pairs.add(epoch, rows, history)
 
-    return start_stream(trace.writeStream.foreachBatch(add), checkpoint, drain, interval), pairs
+    return start_stream(without_statements(trace).writeStream.foreachBatch(add), checkpoint, drain, interval), pairs
 

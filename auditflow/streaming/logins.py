@@ -22,7 +22,7 @@ from auditflow.operators.context import CONTEXT_MINUTES, MEASURES, context_of
 from auditflow.operators.sessions import GAP_MINUTES, PIECE, joined_sessions, session_pieces
 from auditflow.operators.sweeps import micros_of
 from auditflow.schemas import AUDIT_WIDTHS, TRACE_EVENTS
-from auditflow.streaming.ingest import HOURLY, start_stream
+from auditflow.streaming.ingest import HOURLY, start_stream, without_statements
 
 Days = list[dt.date | None]
 
@@ -65,7 +65,7 @@ class LoginSessions:
 
     def add(self, epoch: int, trace: DataFrame) -> None:
         # The clock is that of the trace files, which no wrong StartTime moves.
-        clock = trace.agg((F.max(cycle_hour()) + F.make_dt_interval(hours=F.lit(1))).alias("read_until")).first()[0]
+        clock = trace.select("TraceFile").distinct().agg((F.max(cycle_hour()) + F.make_dt_interval(hours=F.lit(1))).alias("read_until")).first()[0]
         until = F.lit(clock and clock.isoformat(sep=" ")).cast("timestamp_ntz")
         self.pieces.write(session_pieces(loadable_events(trace), self.minutes).withColumns({"read_until": until, "epoch": F.lit(epoch).cast("long")}))
         days = self.pieces.days_of(epoch)
@@ -88,7 +88,7 @@ def stream_login_sessions(
 ) -> tuple[StreamingQuery, LoginSessions]:
     """Keep the sessions of all logins current from loadable trace rows."""
     sessions = LoginSessions(trace.sparkSession, root, minutes)
-    return start_stream(trace.writeStream.foreachBatch(lambda batch, epoch: sessions.add(int(epoch), batch)), checkpoint, drain, interval), sessions
+    return start_stream(without_statements(trace).writeStream.foreachBatch(lambda batch, epoch: sessions.add(int(epoch), batch)), checkpoint, drain, interval), sessions
 
 
 REJECT_COLUMNS = ["EventClass", "LoginName", "HostName", "StartTime", "DatabaseName", "TraceFile", "reason"]
@@ -134,4 +134,4 @@ def stream_rejects_in_context(
 ) -> tuple[StreamingQuery, RejectsInContext]:
     """Quarantine every trace row an import would not load, with the loaded rows of its login around it."""
     context = RejectsInContext(trace.sparkSession, root, minutes)
-    return start_stream(trace.writeStream.foreachBatch(lambda batch, epoch: context.add(int(epoch), batch)), checkpoint, drain, interval), context
+    return start_stream(without_statements(trace).writeStream.foreachBatch(lambda batch, epoch: context.add(int(epoch), batch)), checkpoint, drain, interval), context

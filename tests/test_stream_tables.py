@@ -74,3 +74,8 @@ def test_purged_batches_stay_in_the_archive_without_a_copy(spark, small_dir):
     kept = store.archive()
     assert {row[0] for row in kept.select("TraceCollectBatchID").distinct().collect()} == {1} and kept.count() == loaded
     assert all("/audit/" in file for file in kept.inputFiles())
+
+
+def test_streams_that_use_no_statements_do_not_read_them(spark, small_dir):
+    text = ingest.without_statements(trace_events(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "LoginName:string" in text and "TextData:string" not in text

@@ -36,6 +36,16 @@ def cycle_files(trace: DataFrame, hour: int) -> DataFrame:
     return trace.where(file_hour_of_day("TraceFile") == F.lit(int(hour)))
 
 
+def pending_rows(trace: DataFrame, first_batch_id: int, batch_ids: list[int]) -> DataFrame:
+    """Trace rows of those ``batch_ids``, the cycle of hour 0 being ``first_batch_id``, each with its batch."""
+    batch = (F.lit(first_batch_id) + file_hour_of_day("TraceFile")).cast("long")
+    # Files are few next to their rows, so each name is taken apart once. As this needs the count of a file's
+    # rows, Spark does not move it to every row.
+    files = trace.groupBy("TraceFile").agg(F.count("*").alias("rows")).withColumn(BATCH, F.when(F.col("rows") > 0, batch))
+    files = files.where(F.col(BATCH).isin(batch_ids)).drop("rows")
+    return trace.join(F.broadcast(files), "TraceFile")
+
+
 def run_cycle(
     store: AuditStore,
     trace: DataFrame,
@@ -83,8 +93,7 @@ def backfill(
     try:
         known = store.log_rows(batch_ids)
         fresh = [b for b in batch_ids if b not in known]
-        batch = (F.lit(first_batch_id) + file_hour_of_day("TraceFile")).cast("long")
-        pending = trace.withColumn(BATCH, batch).where(F.col(BATCH).isin(fresh))
+        pending = pending_rows(trace, first_batch_id, fresh)
         imported = {counts.batch_id: counts for counts in store.import_batches(pending, fresh)} if fresh else {}
         missed = store.missed_batches()
         added = store.summarize_batches(missed) if missed else {}

@@ -10,7 +10,7 @@ from auditflow.functions.session import scratch_dir
 from auditflow.jobs import checks, reporting
 from auditflow.operators.rollup import latest_batch
 from auditflow.plans.store import AuditStore
-from auditflow.plans.cycle import cycle_files
+from auditflow.plans.cycle import cycle_files, pending_rows
 from auditflow.sources.tables import trace_events, trans_audit, trans_summary
 
 
@@ -94,3 +94,12 @@ def test_each_task_of_database_paths_holds_a_bounded_share_of_the_events(spark,
     events = trace_events(spark, small_dir).count() + trans_audit(spark, small_dir).count()
     tasks = re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan(reporting.database_paths(spark, small_dir)))
     assert tasks and all(events / 40 < int(n) <= events / 20 + 1 for n in tasks)
+
+
+def test_backfill_takes_each_file_name_apart_once(spark, small_dir):
+    trace = trace_events(spark, small_dir)
+    pending = pending_rows(trace, 10, [10, 13])
+    assert {row[0] for row in pending.select("TraceCollectBatchID").distinct().collect()} == {10, 13}
+    assert pending.count() == sum(cycle_files(trace, hour).count() for hour in (0, 3))
+    lines = [line for line in pending._jdf.queryExecution().optimizedPlan().toString().splitlines() if "regexp_extract" in line]
+    assert lines and all("rows#" in line for line in lines)

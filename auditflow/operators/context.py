stream_rejects_in_context: count the uses around rejected rows with one shuffle

Symptom: Working out the context of rejected rows spilled several times what it read, and more with every use stored.
Evidence: Each use became up to six steps on the time line of its login, so 21.7 million uses put 99 million rows through a second shuffle and 75 million through the last sort. Event log, 23.2 million trace rows, 8 local cores, 3 GB heap.
Fix: Each use stands on the time line once, a database only where a run of its uses begins or ends, and each rejected row reads the running counts at three places. One shuffle by login and hour serves both windows.
Effect: at 1 GB of input CPU 1729 -> 1016 s, shuffle 10.07 -> 4.89 GB, spill 0.82 -> 0.00 GB, read 1.61 -> 1.43 GB, longest task 52 -> 20 s, peak JVM execution memory of a task 1040 -> 811 MB; at 6 GB of input CPU 8377 -> 3428 s, shuffle 60.14 -> 29.78 GB, spill 8.08 -> 0.00 GB, read 9.79 -> 8.65 GB, longest task 62 -> 24 s, peak JVM execution memory of a task 1321 -> 811 MB; with hot keys, at 1 GB of input CPU 1670 -> 877 s, shuffle 9.76 -> 4.82 GB, spill 0.84 -> 0.00 GB, read 1.61 -> 1.42 GB, longest task 51 -> 15 s, peak JVM execution memory of a task 1040 -> 811 MB.

@@ -1,10 +1,10 @@
 """What the same login did around given moments.
 
-Every use adds to the moments within reach of it, that is over an interval of time. The number of uses around a moment is the
-number of intervals over it. Uses of one database within reach of each other
-share their intervals out, so that a moment meets each database once. Running sums over the ends of all
-intervals then answer all moments at once, in work that grows with the
-number of rows however dense a login's events are. They run within one login and one short part of time.
+Uses and moments of a login stand on one line of time. A running count of the uses gives those around a moment as the
+difference between two places on the line. A database counts from ``minutes`` before its first use until ``minutes`` after its
+last one, with a gap wherever no use is near; how many count at a moment is a running sum as well. So the work grows with the
+number of rows however dense a login's events are. It is done for one login and one short part of time at once, after a
+single shuffle, and each use is held there about once.
 """
 
 from __future__ import annotations
@@ -15,47 +15,49 @@ from pyspark.sql import functions as F
 CONTEXT_MINUTES = 5
 # Length of a part of time, in reaches; more than two.
 PART_REACHES = 12
-# Order of what happens at one microsecond: intervals that hold it open, moments are read, others open or close.
-OPENS, READ, CLOSES = 0, 1, 2
+# Order of what happens at one microsecond: databases start to count, sums are read, uses are counted and databases end, sums are read.
+STARTS, READ_BEFORE, PASSES, READ_AFTER = 0, 1, 2, 3
 MEASURES = ["events_before", "events_after", "databases"]
 
 
 def context_of(moments: DataFrame, uses: DataFrame, minutes: int = CONTEXT_MINUTES) -> DataFrame:
-    """``login``, ``at`` and the uses around it for each of ``moments`` that has any.
+    """``login``, ``at`` and the uses around it for each of ``moments``.
 
     ``uses`` has ``login``, ``at`` in microseconds, ``database`` and its number of ``events``. Uses at most ``minutes`` away count: earlier ones
     in ``events_before``, others in ``events_after``. ``databases`` counts different ones.
     """
     reach = minutes * 60_000_000
     length = PART_REACHES * reach
+    at, moment = F.col("at"), F.col("moment")
 
     def part(at: Column) -> Column:
         return F.floor(at / length)
 
-    def interval(since: Column, phase: int | Column, until: Column, **measures) -> Column:
-        values = [F.coalesce(measures.get(name, F.lit(None)), F.lit(0)).cast("long").alias(name) for name in MEASURES]
-        return F.struct(since.alias("since"), (F.lit(phase) if isinstance(phase, int) else phase).alias("phase"), until.alias("until"), *values)
+    # A part also has the uses within reach of its ends, so a moment finds all that is around it in its own part.
+    placed = uses.select("login", F.explode(F.sequence(part(at - reach), part(at + reach))).alias("part"), "at", "database", "events", F.lit(False).alias("asks"))
+    asked = moments.select("login", part(at).alias("part"), "at", F.lit(True).alias("asks"))
+    rows = placed.unionByName(asked, allowMissingColumns=True).repartition("login", "part")
 
-    at = F.col("at")
-    times = uses.groupBy("login", "at").agg(F.sum("events").alias("events"))
-    counted = times.select(
-        "login",
-        F.inline(F.array(interval(at, CLOSES, at + reach, events_before=F.col("events")), interval(at - reach, OPENS, at, events_after=F.col("events")))),
+    same = Window.partitionBy("login", "part", "asks", "database").orderBy("at")
+    near = rows.withColumns({"last": F.lag("at").over(same), "next": F.lead("at").over(same)})
+    starts, ends = (F.coalesce(gap > 2 * reach, F.lit(True)) for gap in (at - F.col("last"), F.col("next") - at))
+
+    def step(at: Column, phase: int, events: Column | int = 0, databases: int = 0, moment: Column | None = None) -> Column:
+        counts = [F.lit(value).cast("long").alias(name) for name, value in (("events", events), ("databases", databases), ("moment", moment))]
+        return F.struct(at.alias("at"), F.lit(phase).alias("phase"), *counts)
+
+    reads = F.array(step(at - reach, READ_BEFORE, moment=at), step(at, READ_BEFORE, moment=at), step(at + reach, READ_AFTER, moment=at))
+    counted = F.array(
+        step(at, PASSES, events=F.col("events")),
+        F.when(starts, step(at - reach, STARTS, databases=1)),
+        F.when(ends, step(at + reach, PASSES, databases=-1)),
     )
-    # A use is also put into the next part when it may be the one before a use there.
-    placed = uses.select("login", "database", "at").distinct().withColumn("part", F.explode(F.sequence(part(at), part(at + 2 * reach))))
-    last = F.lag("at").over(Window.partitionBy("login", "database", "part").orderBy("at"))
-    fresh = placed.withColumn("last", last).where(F.col("part") == part(at))
-    goes_on = F.coalesce(F.col("last") + reach >= at - reach, F.lit(False))
-    since, phase = F.when(goes_on, F.col("last") + reach).otherwise(at - reach), F.when(goes_on, CLOSES).otherwise(OPENS)
-    met = fresh.select("login", F.inline(F.array(interval(since, phase, at + reach, databases=F.lit(1)))))
-
-    both = counted.unionByName(met).withColumn("part", F.explode(F.sequence(part(F.col("since")), part(F.col("until")))))
-    opened = F.struct(F.col("since").alias("at"), "phase", *MEASURES)
-    closed = F.struct(F.col("until").alias("at"), F.lit(CLOSES).alias("phase"), *[(-F.col(name)).alias(name) for name in MEASURES])
-    steps = both.select("login", "part", F.inline(F.array(opened, closed)))
-    reads = moments.select("login", part(at).alias("part"), "at", F.lit(READ).alias("phase"), *[F.lit(0).cast("long").alias(name) for name in MEASURES])
-    changes = steps.unionByName(reads).groupBy("login", "part", "at", "phase").agg(*[F.sum(name).alias(name) for name in MEASURES])
+    steps = near.select("login", "part", F.inline(F.when(F.col("asks"), reads).otherwise(counted))).where("at is not null")
+
     order = Window.partitionBy("login", "part").orderBy("at", "phase").rowsBetween(Window.unboundedPreceding, 0)
-    sums = changes.select("login", "at", "phase", *[F.sum(name).over(order).alias(name) for name in MEASURES])
-    return sums.where(F.col("phase") == READ).drop("phase")
+    sums = steps.select("login", "part", "at", "moment", *[F.sum(name).over(order).alias(name) for name in ("events", "databases")])
+    before, then, after = (F.max(F.when(place, F.col("events"))) for place in (at < moment, at == moment, at > moment))
+    found = sums.where("moment is not null").groupBy("login", "part", "moment").agg(
+        (then - before).alias("events_before"), (after - then).alias("events_after"), F.max(F.when(at == moment, F.col("databases"))).alias("databases")
+    )
+    return found.select("login", moment.alias("at"), *MEASURES)

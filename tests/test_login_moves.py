@@ -82,6 +82,15 @@ def test_context_counts_uses_around_each_moment(spark):
     assert sorted(map(tuple, found.select("login", "at", "events_before", "events_after", "databases").collect())) == want
 
 
+def test_context_shuffles_its_rows_once(spark):
+    uses = spark.createDataFrame([("a", 0, None, 1), ("a", 0, None, 1), ("a", 0, "x", 2)], "login string, at long, database string, events long")
+    found = context_of(spark.createDataFrame([("a", 0), ("a", 1), ("b", 0)], "login string, at long"), uses)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1
+    # Uses without a database count as those of one database.
+    assert sorted(tuple(row) for row in found.collect()) == [("a", 0, 0, 4, 2), ("a", 1, 4, 0, 2), ("b", 0, 0, 0, 0)]
+
+
 def test_context_arrives_in_later_files(spark, tmp_path):
     context = RejectsInContext(spark, str(tmp_path))
 

@@ -68,9 +68,13 @@ def positioned(events: DataFrame, partitions: int | None = None, last: Column |
     )
 
 
-def numbered(fixed: DataFrame, id_offset: int | DataFrame = 0) -> DataFrame:
-    """Stored ``positioned`` rows, or the first of them, with a first column ``ID`` instead of their places."""
-    sizes = fixed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+def numbered(fixed: DataFrame, id_offset: int | DataFrame = 0, sizes: DataFrame | None = None) -> DataFrame:
+    """Stored ``positioned`` rows, or the first of them, with a first column ``ID`` instead of their places.
+
+    ``sizes`` has the number ``__n`` of these rows in each ``__part``; give it if it is known, or the rows are read once more.
+    """
+    if sizes is None:
+        sizes = fixed.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
         "__part",
         (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__before"),

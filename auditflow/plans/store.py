@@ -50,6 +50,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -410,25 +411,32 @@ class AuditStore:
             read = cut_to_audit_widths(classify_trace(trace.select(*TRACE_COLUMNS, BATCH), None if repairs else self.exclude_app_like))
             rows = stage(positioned(read.select(*AUDIT_VALUE_COLUMNS, "TraceFile", "reason", BATCH), last=F.col("reason").isNotNull()))
             loads, start = F.col("reason").isNull(), F.when(F.col("reason").isNull(), F.col("StartTime"))
-            per_batch = rows.groupBy(BATCH).agg(
+            # The rows are in order, so these counts are about as many as partitions and batches together.
+            counted = rows.groupBy("__part", BATCH).agg(
                 F.count(F.lit(1)).alias("read"),
                 F.count_if(loads).alias("loaded"),
                 F.count_if(F.col("reason") == HOST_TOO_LONG).alias("rejected"),
                 F.min(start).alias("first_start"),
                 F.max(start).alias("last_start"),
             )
-            counts = {row[BATCH]: row for row in per_batch.collect()}
+            counts, sizes = {b: [] for b in batch_ids}, Counter()
+            for row in counted.collect():
+                counts[row[BATCH]].append(row)
+                sizes[row["__part"]] += row["loaded"]
             last_id = self.next_row_id_offset(batch_ids).first()[0]
-            accepted = numbered(rows.where(loads), last_id).select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt"))
+            parts = self.spark.createDataFrame([*sizes.items()], "__part int, __n long").coalesce(1)
+            accepted = numbered(rows.where(loads), last_id, parts).select(*_ROW_COLUMNS, BATCH, F.lit(attempt).alias("attempt"))
             accepted.write.mode("append").partitionBy(BATCH, "attempt").parquet(self.path("audit"))
             # Rows that load break no constraint.
             flagged = rows.where(~loads).withColumn("repairable", F.col("reason").eqNullSafe(HOST_TOO_LONG)).drop("reason")
             self._write_rejects(reject_invalid_events(flagged, keep=["repairable", BATCH]), emptied=list(earlier))
+        result = [ImportCounts(b, *[sum(row[n] for row in counts[b]) for n in ("read", "loaded", "rejected")]) for b in batch_ids]
         ranges = {}
-        for b in sorted(b for b in counts if counts[b]["loaded"]):
-            first_id, last_id = last_id + 1, last_id + counts[b]["loaded"]
-            ranges[b] = {"first_id": first_id, "last_id": last_id, **{name: counts[b][name] for name in ("first_start", "last_start")}}
-        result = [ImportCounts(b, *([counts[b][n] for n in ("read", "loaded", "rejected")] if b in counts else [0, 0, 0])) for b in batch_ids]
+        for c in sorted((c for c in result if c.rows_loaded), key=lambda c: c.batch_id):
+            first_id, last_id = last_id + 1, last_id + c.rows_loaded
+            loaded = [row for row in counts[c.batch_id] if row["loaded"]]
+            first_start, last_start = min(row["first_start"] for row in loaded), max(row["last_start"] for row in loaded)
+            ranges[c.batch_id] = {"first_id": first_id, "last_id": last_id, "first_start": first_start, "last_start": last_start}
         # The counts of an earlier run stay in the summary until this run's replace them.
         self._write_logs(
             [

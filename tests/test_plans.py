@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from auditflow.functions.session import scratch_dir
 from auditflow.jobs import checks, reporting
+from auditflow.operators import ids
 from auditflow.operators.rollup import latest_batch
+from auditflow.plans import store as stores
 from auditflow.plans.store import AuditStore
 from auditflow.plans.cycle import cycle_files, pending_rows
 from auditflow.sources.tables import trace_events, trans_audit, trans_summary
@@ -103,3 +108,33 @@ def test_backfill_takes_each_file_name_apart_once(spark, small_dir):
     assert pending.count() == sum(cycle_files(trace, hour).count() for hour in (0, 3))
     lines = [line for line in pending._jdf.queryExecution().optimizedPlan().toString().splitlines() if "regexp_extract" in line]
     assert lines and all("rows#" in line for line in lines)
+
+
+def test_import_numbers_its_rows_without_counting_them_again(spark, monkeypatch):
+    from auditflow.schemas import AUDIT, TRACE_EVENTS
+
+    plans = []
+
+    def seen(*args):
+        found = ids.numbered(*args)
+        plans.append(plan(found))
+        return found
+
+    monkeypatch.setattr(stores, "numbered", seen)
+
+    def event(minute, login, host="web1", batch=2):
+        values = {"EventClass": 114, "HostName": host, "LoginName": login, "StartTime": minute and dt.datetime(2024, 4, 1, 9, minute), "DatabaseName": "Sales", "DatabaseID": 7}
+        return (*[values.get(name, "f.trc" if name == "TraceFile" else None) for name in TRACE_EVENTS.names], batch)
+
+    # Made up for the test: repeated rows, a missing login, a missing start, a host name too long for the table.
+    rows = [event(5, "ann"), event(5, "ann"), event(5, None), event(1, "bob"), event(None, "ann"), event(2, "ann", "h" * 31), event(9, "eve", batch=1)]
+    store = AuditStore.create(spark, scratch_dir(spark, "counted"))
+    trace = spark.createDataFrame(rows, StructType([*TRACE_EVENTS, AUDIT["TraceCollectBatchID"]]))
+    counts = store.import_batches(trace, [1, 2, 3])
+    assert [tuple(vars(c).values()) for c in counts] == [(1, 1, 1, 0), (2, 6, 4, 1), (3, 0, 0, 0)]
+    loaded = store.audit().orderBy("ID").select("ID", "TraceCollectBatchID", F.minute("StartTime"), "LoginName").collect()
+    assert [tuple(row) for row in loaded] == [(1, 1, 9, "eve"), (2, 2, 1, "bob"), (3, 2, 5, None), (4, 2, 5, "ann"), (5, 2, 5, "ann")]
+    logged = store.log_rows([1, 2, 3])
+    assert [(logged[b]["first_id"], logged[b]["last_id"]) for b in (1, 2, 3)] == [(1, 1), (2, 5), (None, None)]
+    assert [logged[2][name].minute for name in ("first_start", "last_start")] == [1, 5]
+    assert plans[0].count("FileScan parquet") == 1

@@ -33,7 +33,9 @@ class CycleCounts:
 
 def cycle_files(trace: DataFrame, hour: int) -> DataFrame:
     """Trace rows from the rollover files of cycle hour ``hour`` (0-23)."""
-    return trace.where(file_hour_of_day("TraceFile") == F.lit(int(hour)))
+    # The names hold the hour as text. Unlike the parsed hour, that lets a scan skip row groups without such files.
+    named = F.col("TraceFile").contains(f"_{int(hour):02d}_")
+    return trace.where(named & (file_hour_of_day("TraceFile") == F.lit(int(hour))))
 
 
 def pending_rows(trace: DataFrame, first_batch_id: int, batch_ids: list[int]) -> DataFrame:

@@ -138,3 +138,11 @@ def test_import_numbers_its_rows_without_counting_them_again(spark, monkeypatch)
     assert [(logged[b]["first_id"], logged[b]["last_id"]) for b in (1, 2, 3)] == [(1, 1), (2, 5), (None, None)]
     assert [logged[2][name].minute for name in ("first_start", "last_start")] == [1, 5]
     assert plans[0].count("FileScan parquet") == 1
+
+
+def test_cycle_skips_row_groups_without_its_files(spark, tmp_path):
+    names = ["a_20240401_03_1.trc", "a_20240401_13_3.trc", "a_03_20240401_04_1.trc", "a_20240401_03_1.txt", "_03_", "a_20240402_03_12.trc"]
+    spark.createDataFrame([(name,) for name in names], "TraceFile string").write.parquet(str(tmp_path / "trace"))
+    files = cycle_files(spark.read.parquet(str(tmp_path / "trace")), 3)
+    assert sorted(row[0] for row in files.collect()) == [names[0], names[5]]
+    assert "StringContains(TraceFile,_03_)" in plan(files)
